@@ -36,6 +36,14 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 DEFAULT_MAX_BUCKETS = 4096
+# Session settings that override the defaults for every scan of a session.
+ROWS_PER_BUCKET_CONF = "streamkeel.scan.rowsPerBucket"
+MAX_BUCKETS_CONF = "streamkeel.scan.maxBuckets"
+
+
+def _setting(df: DataFrame, key: str, default: int) -> int:
+    value = df.sparkSession.conf.get(key, None)
+    return int(value) if value else default
 
 
 @dataclass(frozen=True)
@@ -61,8 +69,8 @@ class Running:
 def bucket_bounds(
     df: DataFrame,
     order_col: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
+    rows_per_bucket: int | None = None,
+    max_buckets: int | None = None,
 ) -> list[float]:
     """Equi-depth split points of ``order_col`` so each bucket holds about ``rows_per_bucket`` rows.
 
@@ -70,6 +78,10 @@ def bucket_bounds(
     one bucket is needed does a second job find the split points with
     ``percentile_approx``.  Returns an empty list when one bucket suffices.
     """
+    if rows_per_bucket is None:
+        rows_per_bucket = _setting(df, ROWS_PER_BUCKET_CONF, DEFAULT_ROWS_PER_BUCKET)
+    if max_buckets is None:
+        max_buckets = _setting(df, MAX_BUCKETS_CONF, DEFAULT_MAX_BUCKETS)
     n = df.select(order_col).count()
     if n <= rows_per_bucket:
         return []
@@ -110,8 +122,8 @@ def ordered_scan(
     order: list[str],
     aggregates: list[Running],
     *,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
+    rows_per_bucket: int | None = None,
+    max_buckets: int | None = None,
     bounds: list[float] | None = None,
 ) -> DataFrame:
     """Add one column per running aggregate, computed per ``keys`` in ``order``.
@@ -119,6 +131,8 @@ def ordered_scan(
     ``order`` must be a total order within a key (for example a unique ``seq``);
     its first column must be numeric and drives the bucketing.  Null keys form
     one group.  ``bounds`` may be passed to reuse split points across scans.
+    Bucket size defaults to the session setting ``streamkeel.scan.rowsPerBucket``
+    (else 2,000,000 rows), capped at ``streamkeel.scan.maxBuckets`` buckets.
     """
     if bounds is None:
         bounds = bucket_bounds(df, order[0], rows_per_bucket, max_buckets)
