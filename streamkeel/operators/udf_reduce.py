@@ -1,18 +1,26 @@
 """Folding a caller-supplied reducer in arrival order (the per-row Python part of ``keyed``).
 
-The reducer is arbitrary Python, so it runs inside Arrow-batched pandas
-functions; Spark still partitions, sorts and shuffles the rows.
+The reducer is arbitrary Python, so it runs inside Arrow-batched functions
+(``mapInArrow``, ``applyInArrow``); Spark still partitions, sorts and shuffles
+the rows.  Arrow keeps NaN and null apart, which a pandas round trip would not.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import pickle
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from .ordered import BUCKET, bucket_bounds, with_bucket
 
 
+def _arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def _fold(rows, reducer, acc=None):
     out = []
     for r in rows:
@@ -21,80 +29,97 @@ def _fold(rows, reducer, acc=None):
     return out, acc
 
 
+def _records(table, fields):
+    cols = [table.column(f).to_pylist() for f in fields]
+    return list(zip(*cols)) if cols else []
+
+
+def _table(rows, schema: pa.Schema) -> pa.Table:
+    cols = list(zip(*rows)) if rows else [[] for _ in schema]
+    return pa.Table.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(cols, schema)], schema=schema)
+
+
+def _sorted(table: pa.Table, order: str) -> pa.Table:
+    return table.sort_by([(order, "ascending")])
+
+
 def fold_sequential(df: DataFrame, reducer, schema: str, key: str, order: str, fields: tuple[str, ...], **_) -> DataFrame:
-    """Hash-partition by key, sort by (key, order), fold each key's run with ``mapInPandas``.
+    """Hash-partition by key, sort by (key, order), fold each key's run with ``mapInArrow``.
 
-    Keys never split across partitions, and the accumulator of a key is carried
+    Keys never split across partitions, and a key's accumulator is carried
     across Arrow batches, so memory holds one accumulator, not one group.
     """
-    staged = df.select(key, order, *[f for f in fields if f not in (key, order)]).repartition(key).sortWithinPartitions(key, order)
+    out_schema = _arrow_schema(schema)
+    cols = list(dict.fromkeys([key, order, *fields]))
+    staged = df.select(*cols).repartition(key).sortWithinPartitions(key, order)
 
     def run(batches):
         cur_key, acc = object(), None
-        for pdf in batches:
-            orders, outs = [], []
-            for rec in pdf.itertuples(index=False):
-                k = getattr(rec, key)
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            keys, orders = table.column(key).to_pylist(), table.column(order).to_pylist()
+            out = []
+            for k, o, row in zip(keys, orders, _records(table, fields)):
                 if k != cur_key:
                     cur_key, acc = k, None
-                row = tuple(getattr(rec, f) for f in fields)
                 acc = row if acc is None else reducer(acc, row)
-                orders.append(getattr(rec, order))
-                outs.append(acc)
-            yield pd.DataFrame([(o, *a) for o, a in zip(orders, outs)], columns=[c.strip().split(" ")[0] for c in schema.split(",")])
+                out.append((o, *acc))
+            yield from _table(out, out_schema).to_batches()
 
-    return staged.mapInPandas(run, schema=schema)
+    return staged.mapInArrow(run, schema=schema)
 
 
 def fold_associative(df: DataFrame, reducer, schema: str, key: str, order: str, fields: tuple[str, ...], **scan_kw) -> DataFrame:
     """Fold an associative reducer in parallel buckets of the order, then fix up with each bucket's carried prefix.
 
     1. fold every (key, bucket) run separately and keep its total;
-    2. fold the totals of earlier buckets per key (a small table) into a carried prefix;
-    3. fold each run again starting from its carried prefix.
+    2. fold the totals of earlier buckets per key (one row per bucket) into a carried prefix;
+    3. fold each run again, starting from its carried prefix.
+    No group is larger than one bucket of one key.
     """
-    names = [c.strip().split(" ")[0] for c in schema.split(",")]
+    out_schema = _arrow_schema(schema)
     bounds = bucket_bounds(df, order, **{k: v for k, v in scan_kw.items() if k in ("rows_per_bucket", "max_buckets")})
-    data = with_bucket(df.select(key, order, *[f for f in fields if f not in (key, order)]), order, bounds)
-    total_schema = ", ".join([f"{key} string", f"{BUCKET} int", "_total binary"])
-
-    import pickle
-
-    def totals(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        _, acc = _fold([tuple(r) for r in pdf[list(fields)].itertuples(index=False)], reducer)
-        return pd.DataFrame({key: [pdf[key].iloc[0]], BUCKET: [int(pdf[BUCKET].iloc[0])], "_total": [pickle.dumps(acc)]})
-
-    bucket_totals = data.groupBy(key, BUCKET).applyInPandas(totals, schema=total_schema)
-
-    def carried(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BUCKET)
-        acc, outs = None, []
-        for t in pdf["_total"]:
-            outs.append(pickle.dumps(acc))
+    cols = list(dict.fromkeys([key, order, *fields]))
+    data = with_bucket(df.select(*cols), order, bounds)
+    key_type = df.schema[key].dataType.simpleString()
+    total_schema = f"{key} {key_type}, {BUCKET} int, _total binary"
+    carry_schema = f"{key} {key_type}, {BUCKET} int, _carry binary"
+    total_arrow, carry_arrow = _arrow_schema(total_schema), _arrow_schema(carry_schema)
+
+    def totals(table: pa.Table) -> pa.Table:
+        table = _sorted(table, order)
+        _, acc = _fold(_records(table, fields), reducer)
+        return _table([(table.column(key)[0].as_py(), table.column(BUCKET)[0].as_py(), pickle.dumps(acc))], total_arrow)
+
+    def carried(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(BUCKET, "ascending")])
+        acc, out = None, []
+        for k, b, t in zip(table.column(key).to_pylist(), table.column(BUCKET).to_pylist(), table.column("_total").to_pylist()):
+            out.append((k, b, pickle.dumps(acc)))
             total = pickle.loads(t)
             acc = total if acc is None else reducer(acc, total)
-        return pd.DataFrame({key: pdf[key].values, BUCKET: pdf[BUCKET].values, "_carry": outs})
-
-    carries = bucket_totals.groupBy(key).applyInPandas(carried, schema=f"{key} string, {BUCKET} int, _carry binary")
+        return _table(out, carry_arrow)
 
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        start = pickle.loads(pdf["_carry"].iloc[0]) if pdf["_carry"].iloc[0] is not None else None
-        outs, _ = _fold([tuple(r) for r in pdf[list(fields)].itertuples(index=False)], reducer, start)
-        return pd.DataFrame([(o, *a) for o, a in zip(pdf[order], outs)], columns=names)
+    def finish(table: pa.Table) -> pa.Table:
+        table = _sorted(table, order)
+        start = pickle.loads(table.column("_carry")[0].as_py())
+        outs, _ = _fold(_records(table, fields), reducer, start)
+        return _table([(o, *a) for o, a in zip(table.column(order).to_pylist(), outs)], out_schema)
 
+    bucket_totals = data.groupBy(key, BUCKET).applyInArrow(totals, schema=total_schema)
+    carries = bucket_totals.groupBy(key).applyInArrow(carried, schema=carry_schema)
     joined = data.join(carries, [key, BUCKET], "left")
-    return joined.groupBy(key, BUCKET).applyInPandas(finish, schema=schema)
+    return joined.groupBy(key, BUCKET).applyInArrow(finish, schema=schema)
 
 
 def fold_groups(df: DataFrame, reducer, schema: str, window_keys: tuple[str, ...], order: str, fields: tuple[str, ...]) -> DataFrame:
-    names = [c.strip().split(" ")[0] for c in schema.split(",")]
+    """One folded row per group of ``window_keys`` (bounded groups such as windows)."""
+    out_schema = _arrow_schema(schema)
     cols = list(dict.fromkeys([*window_keys, order, *fields]))
 
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        _, acc = _fold([tuple(r) for r in pdf[list(fields)].itertuples(index=False)], reducer)
-        return pd.DataFrame([(*[pdf[k].iloc[0] for k in window_keys], *acc)], columns=names)
+    def per_group(table: pa.Table) -> pa.Table:
+        table = _sorted(table, order)
+        _, acc = _fold(_records(table, fields), reducer)
+        return _table([(*[table.column(k)[0].as_py() for k in window_keys], *acc)], out_schema)
 
-    return df.select(*cols).groupBy(*window_keys).applyInPandas(per_group, schema=schema)
+    return df.select(*cols).groupBy(*window_keys).applyInArrow(per_group, schema=schema)

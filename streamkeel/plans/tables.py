@@ -44,7 +44,7 @@ def sql_filter_count_retract(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.retract_changelog(table, "id", "seq", "cn")
 
 
-def readings_view(spark: SparkSession, data_dir: str, name: str = READINGS_VIEW) -> DataFrame:
+def _readings_view(spark: SparkSession, data_dir: str, name: str = READINGS_VIEW) -> DataFrame:
     r = tables.sensor_readings(spark, data_dir)
     r.createOrReplaceTempView(name)
     return r
@@ -52,13 +52,13 @@ def readings_view(spark: SparkSession, data_dir: str, name: str = READINGS_VIEW)
 
 def readings_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per sensor with SQL GROUP BY over the named view."""
-    readings_view(spark, data_dir)
+    _readings_view(spark, data_dir)
     return spark.sql(COUNT_PER_ID_SQL.format(view=READINGS_VIEW))
 
 
 def sql_select_where(spark: SparkSession, data_dir: str, sensor: str = SENSOR, star: bool = True) -> DataFrame:
     """One sensor's readings from the named view, by star or by column list; the id is a bound parameter."""
-    readings_view(spark, data_dir)
+    _readings_view(spark, data_dir)
     sql = SELECT_STAR_SQL if star else SELECT_COLUMNS_SQL
     return spark.sql(sql.format(view=READINGS_VIEW), args={"sensor": sensor})
 
