@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.formatting import record_message
-from ..functions.parsing import parse_line
+from ..functions.parsing import parse_lines
 from ..functions.predicates import DEFAULT_THRESHOLD, HIGH, LOW, above, high_low
 
 READING_COLUMNS = ("id", "ts", "temperature")
@@ -20,8 +20,7 @@ def parse_readings(df: DataFrame, line_col: str = "line", mode: str = "plain", k
     Every input row stays; ``ok`` tells good from bad so one pass feeds both the
     typed table and the quarantine (see :func:`split_good_bad`).
     """
-    parsed = parse_line(line_col, mode).alias("_p")
-    return df.select(*keep, parsed).select(*keep, "_p.ok", "_p.id", "_p.ts", "_p.temperature")
+    return parse_lines(df, line_col, mode, keep)
 
 
 def good_readings(df: DataFrame, line_col: str = "line", mode: str = "plain", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parsing import parse_line
+from ..functions.parsing import parse_lines
 from ..session import ensure_utc
 
 READINGS_SCHEMA = "id STRING, ts BIGINT, temperature DOUBLE"
@@ -35,8 +35,8 @@ def csv_rows(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (
     number (decimal, exponent, NaN or signed Infinity) with nothing around
     them; an empty id field is null.
     """
-    p = parse_line(line_col, "csv").alias("_p")
-    return lines.select(*keep, F.col(line_col), p).select(*keep, line_col, "_p.ok", "_p.id", "_p.ts", "_p.temperature")
+    staged = lines.select(*keep, F.col(line_col), F.col(line_col).alias("_text"))
+    return parse_lines(staged, "_text", "csv", keep=(*keep, line_col))
 
 
 def register_csv_table(lines: DataFrame, name: str, line_col: str = "line", keep: tuple[str, ...] = ("seq",)) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parsing import parse_line
+from ..functions.parsing import parse_lines
 from ..functions.text import decode_utf8
 
 SENSOR_TOPIC = "sensor-csv"
@@ -53,8 +53,5 @@ def topic_values(df: DataFrame, topic: str) -> DataFrame:
 
 def topic_readings(df: DataFrame, topic: str = SENSOR_TOPIC, mode: str = "plain") -> DataFrame:
     """Parsed readings of a CSV topic, with ``ok`` and the record position."""
-    vals = topic_values(df, topic)
-    p = parse_line("value", mode).alias("_p")
-    return vals.select("partition", "offset", "_broker_us", "value", p).select(
-        "partition", "offset", "_broker_us", "value", "_p.ok", "_p.id", "_p.ts", "_p.temperature"
-    )
+    vals = topic_values(df, topic).select("partition", "offset", "_broker_us", "value", F.col("value").alias("_v"))
+    return parse_lines(vals, "_v", mode, keep=("partition", "offset", "_broker_us", "value"))
