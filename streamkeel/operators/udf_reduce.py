@@ -106,6 +106,15 @@ def fold_associative(df: DataFrame, reducer, schema: str, key: str, order: str,
         outs, _ = _fold(_records(table, fields), reducer, start)
         return _table([(o, *a) for o, a in zip(table.column(order).to_pylist(), outs)], out_schema)
 
+    def whole_key(table: pa.Table) -> pa.Table:
+        table = _sorted(table, order)
+        outs, _ = _fold(_records(table, fields), reducer)
+        return _table([(o, *a) for o, a in zip(table.column(order).to_pylist(), outs)], out_schema)
+
+    if not bounds:
+        # one bucket holds every row: fold each key in a single pass
+        return data.groupBy(key).applyInArrow(whole_key, schema=schema)
+
     bucket_totals = data.groupBy(key, BUCKET).applyInArrow(totals, schema=total_schema)
     carries = bucket_totals.groupBy(key).applyInArrow(carried, schema=carry_schema)
     joined = data.join(carries, [key, BUCKET], "left")
