@@ -114,9 +114,15 @@ def _id_ts_good(source: str, text: str, keep: str) -> str:
     """
 
 
-SENSOR_VALUES = """(SELECT "partition", "offset", "timestamp", decode(value) AS value
+# UTF-8 text of a message value; the bytes FE and FF, which no UTF-8 sequence
+# contains, become U+FFFD (other malformed input makes the statement fail).
+DECODED = (
+    "coalesce(try(decode(value)), decode(unhex(array_to_string(list_transform("
+    "regexp_extract_all(hex(value), '..'), lambda b: CASE WHEN b IN ('FE', 'FF') THEN 'EFBFBD' ELSE b END), ''))))"
+)
+SENSOR_VALUES = f"""(SELECT "partition", "offset", "timestamp", {DECODED} AS value
     FROM sensor_messages WHERE topic = 'sensor-csv' AND value IS NOT NULL)"""
-TEXT_VALUES = """(SELECT decode(value) AS value FROM sensor_messages WHERE topic = 'text-lines' AND value IS NOT NULL)"""
+TEXT_VALUES = f"""(SELECT {DECODED} AS value FROM sensor_messages WHERE topic = 'text-lines' AND value IS NOT NULL)"""
 NONWORD = "[^A-Za-z0-9_]+"
 BROKER_COLUMNS = '"timestamp", "partition", "offset"'
 
@@ -269,8 +275,8 @@ SELECT seq, id, n, first_ts + n - 1 AS ts, temperature FROM (
   FROM ({_plain_good('sensor_lines', 'line', 'seq')}))
 """
 
-KAFKA_TEXT_INGEST_SQL = """
-SELECT topic, "partition", "offset", "timestamp" AS ts, decode(value) AS value FROM sensor_messages
+KAFKA_TEXT_INGEST_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp" AS ts, {DECODED} AS value FROM sensor_messages
 """
 
 KAFKA_RECORD_PUBLISH_SQL = f"""
