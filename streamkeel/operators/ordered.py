@@ -38,6 +38,7 @@ DEFAULT_ROWS_PER_BUCKET = 2_000_000
 DEFAULT_MAX_BUCKETS = 4096
 # Session settings that override the defaults for every scan of a session.
 ROWS_PER_BUCKET_CONF = "streamkeel.scan.rowsPerBucket"
+MIN_ROWS_PER_BUCKET = 250_000
 MAX_BUCKETS_CONF = "streamkeel.scan.maxBuckets"
 
 
@@ -71,21 +72,25 @@ def bucket_bounds(
     order_col: str,
     rows_per_bucket: int | None = None,
     max_buckets: int | None = None,
+    min_buckets: int = 1,
 ) -> list[float]:
     """Equi-depth split points of ``order_col`` so each bucket holds about ``rows_per_bucket`` rows.
 
     Counts the rows first (one job over the order column); only when more than
     one bucket is needed does a second job find the split points with
     ``percentile_approx``.  Returns an empty list when one bucket suffices.
+    ``min_buckets`` asks for at least that many buckets (of at least
+    ``MIN_ROWS_PER_BUCKET`` rows each), for scans that would otherwise run in
+    one partition.
     """
     if rows_per_bucket is None:
         rows_per_bucket = _setting(df, ROWS_PER_BUCKET_CONF, DEFAULT_ROWS_PER_BUCKET)
     if max_buckets is None:
         max_buckets = _setting(df, MAX_BUCKETS_CONF, DEFAULT_MAX_BUCKETS)
     n = df.select(order_col).count()
-    if n <= rows_per_bucket:
+    buckets = min(max_buckets, max(math.ceil(n / rows_per_bucket), min(min_buckets, n // MIN_ROWS_PER_BUCKET)))
+    if buckets <= 1:
         return []
-    buckets = min(max_buckets, math.ceil(n / rows_per_bucket))
     grid = [i / buckets for i in range(1, buckets)]
     accuracy = max(10_000, 50 * buckets)
     q = df.agg(F.percentile_approx(F.col(order_col).cast("double"), grid, accuracy)).first()[0]
@@ -135,7 +140,11 @@ def ordered_scan(
     (else 2,000,000 rows), capped at ``streamkeel.scan.maxBuckets`` buckets.
     """
     if bounds is None:
-        bounds = bucket_bounds(df, order[0], rows_per_bucket, max_buckets)
+        # without keys a plain window holds every row in one partition, so a
+        # keyless scan over more than a few hundred thousand rows splits into
+        # at least one bucket per shuffle partition
+        spread = 1 if keys else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        bounds = bucket_bounds(df, order[0], rows_per_bucket, max_buckets, min_buckets=spread)
     if not bounds:
         return _direct_scan(df, keys, order, aggregates)
     data = with_bucket(df, order[0], bounds)
