@@ -143,3 +143,20 @@ def sessions(
             "cnt",
         )
     )
+
+
+def pauses(df: DataFrame, min_gap_seconds: int = 600, key: str = "id", ts: str = "ts", order: str = "seq", **scan_kw) -> DataFrame:
+    """Per key, gaps in event time longer than ``min_gap_seconds`` between consecutive readings (sorted by ts).
+
+    The previous ts comes from the skew-safe ordered scan, so a hot sensor is
+    split over buckets of event time like every other.
+    """
+    rows = df.where(F.col(ts).isNotNull()).select(key, ts, order)
+    prev = ordered_scan(rows, [key], [ts, order], [Running("_prev", "max", ts, inclusive=False)], **scan_kw)
+    gap = F.col(ts) - F.col("_prev")
+    return prev.where(gap > min_gap_seconds).select(
+        key,
+        seconds_to_timestamp("_prev").alias("pause_start"),
+        seconds_to_timestamp(ts).alias("pause_end"),
+        gap.alias("seconds"),
+    )

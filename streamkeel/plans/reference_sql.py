@@ -398,3 +398,14 @@ def statements() -> dict[str, str]:
         for name, value in globals().items()
         if name.endswith("_SQL") and isinstance(value, str) and name.isupper()
     }
+
+SENSOR_PAUSES_SQL = """
+SELECT id, to_timestamp(prev) AS pause_start, to_timestamp(ts) AS pause_end, ts - prev AS seconds FROM (
+  SELECT id, ts, lag(ts) OVER (PARTITION BY id ORDER BY ts, seq) AS prev FROM sensor_readings WHERE ts IS NOT NULL)
+WHERE ts - prev > 600
+"""
+
+CLOCK_FAULT_READINGS_SQL = """
+SELECT seq, id, ts, received_at, ts - epoch_us(received_at) // 1000000 AS offset_seconds FROM sensor_readings
+WHERE ts IS NOT NULL AND abs(ts - epoch_us(received_at) // 1000000) > 86400
+"""

@@ -87,3 +87,9 @@ def udf_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.reduce_rolling(
         r, first_ts_min_temperature, "seq long, id string, ts long, temperature double", associative=True
     )
+
+
+def sensor_pauses(spark: SparkSession, data_dir: str, min_gap_seconds: int = 600) -> DataFrame:
+    """Per sensor, pauses: event-time gaps of more than ten minutes between consecutive readings."""
+    r = tables.sensor_readings(spark, data_dir).select("seq", "id", "ts")
+    return time_windows.pauses(r, min_gap_seconds)
