@@ -114,3 +114,69 @@ def upsert_stream(updates: DataFrame, target_root: str, initial: DataFrame | Non
 
     writer = updates.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, None).start()
+
+
+def fanout(stream: DataFrame, outputs: dict[str, tuple], checkpoint: str, label_col: str = "label",
+           available_now: bool = True) -> StreamingQuery:
+    """Send one stream to several labelled outputs: ``outputs[label] = (predicate Column, path)``.
+
+    Each micro-batch is persisted once and every label's rows are written to
+    its own path, keyed by batch id so a replay replaces itself.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for label, (predicate, path) in outputs.items():
+                table_sinks.write_batch(batch.where(predicate).withColumn(label_col, F.lit(label)), path, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, available_now, None).start()
+
+
+def event_window_report(lines: DataFrame, counts_path: str, report_path: str, raw_path: str, checkpoint: str,
+                        delay: str = "5 seconds", size: str = "10 seconds", available_now: bool = True) -> list[StreamingQuery]:
+    """Window counts over landed lines (id and ts), one report line per closed window, and the raw lines.
+
+    Two queries share the source: one keeps the raw lines, one counts windows
+    under the watermark and writes each closed window's count and report line.
+    """
+    from ..functions.formatting import window_report_line
+
+    parsed = records.good_readings(lines, "line", "id_ts", keep=("seq",))
+    counts = event_window_counts(parsed, delay, size)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            table_sinks.write_batch(batch, counts_path, batch_id)
+            report = batch.select("id", window_report_line("window_start", "window_end", "cnt").alias("line"))
+            table_sinks.write_batch(report, report_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    window_query = _trigger(
+        counts.writeStream.outputMode("append").option("checkpointLocation", os.path.join(checkpoint, "windows")).foreachBatch(write),
+        available_now, None,
+    ).start()
+    raw_query = append_to_table(lines, raw_path, os.path.join(checkpoint, "raw"), available_now=available_now)
+    return [window_query, raw_query]
+
+
+def count_window_report(lines: DataFrame, windows_path: str, input_path: str, checkpoint: str, size: int = 9, slide: int = 3,
+                        available_now: bool = True) -> list[StreamingQuery]:
+    """Count windows over landed lines (plain parse), plus the parsed input readings labelled 'input'.
+
+    The window query keeps each sensor's count and last readings as state in
+    its checkpoint, so windows continue across micro-batches and restarts.
+    """
+    from . import stateful
+
+    parsed = records.good_readings(lines, "line", "plain", keep=("seq",))
+    windows = stateful.count_window(parsed, size, slide)
+    window_query = append_to_table(windows, windows_path, os.path.join(checkpoint, "windows"), available_now=available_now)
+    labelled = parsed.withColumn("label", F.lit("input"))
+    input_query = append_to_table(labelled, input_path, os.path.join(checkpoint, "input"), available_now=available_now)
+    return [window_query, input_query]

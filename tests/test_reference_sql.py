@@ -14,7 +14,7 @@ SCAN_JOBS = [
     "rolling_reduce_stream", "streaming_word_count", "sql_filter_count_retract", "sensor_count_changelog",
     "event_time_watermark", "late_rows_report", "late_rows_per_sensor", "count_window_tumbling",
     "count_window_sliding", "count_window_min_stream", "session_window", "event_window_count",
-    "event_window_report", "kafka_event_window_count",
+    "event_window_report", "kafka_event_window_count", "sensor_pauses",
 ]
 
 

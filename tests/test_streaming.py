@@ -150,3 +150,43 @@ def test_upsert_stream_replay_changes_nothing(spark, data_root, scratch_dir):
     # applying the same updates once more on top leaves the table as it was
     twice = spark_table(merge_into_versioned(ups, 1, root, sink))
     assert diff(twice, first) is None
+
+
+def test_fanout_writes_each_label(spark, readings, scratch_dir):
+    from streamkeel.functions.predicates import above
+
+    landing = os.path.join(scratch_dir, "landing")
+    land_in_order(readings, landing, "seq")
+    s = stream_of(spark, landing, SCHEMA)
+    outs = {"input": (F.lit(True), os.path.join(scratch_dir, "input")), "high": (above("temperature"), os.path.join(scratch_dir, "high"))}
+    jobs.fanout(s, outs, os.path.join(scratch_dir, "ckpt")).awaitTermination()
+    assert spark.read.parquet(outs["input"][1]).count() == readings.count()
+    assert spark.read.parquet(outs["high"][1]).count() == records.filter_threshold(readings).count()
+
+
+def test_count_window_report_job(spark, data_root, scratch_dir):
+    lines = tables.sensor_lines(spark, os.path.join(data_root, "sf0.001"))
+    landing = os.path.join(scratch_dir, "landing")
+    land_in_order(lines, landing, "seq")
+    s = stream_of(spark, landing, tables.SCHEMAS[tables.SENSOR_LINES])
+    wpath, ipath = os.path.join(scratch_dir, "windows"), os.path.join(scratch_dir, "input")
+    for q in jobs.count_window_report(s, wpath, ipath, os.path.join(scratch_dir, "ckpt")):
+        q.awaitTermination()
+    good = records.good_readings(lines, "line", "plain", keep=("seq",))
+    want = count_windows.count_window(good, 9, 3)
+    assert diff(spark_table(spark.read.parquet(wpath).select(*want.columns)), spark_table(want)) is None
+    assert spark.read.parquet(ipath).where("label = 'input'").count() == good.count()
+
+
+def test_event_window_report_job(spark, data_root, scratch_dir):
+    lines = tables.sensor_lines(spark, os.path.join(data_root, "sf0.001"))
+    landing = os.path.join(scratch_dir, "landing")
+    land_in_order(lines, landing, "seq")
+    s = stream_of(spark, landing, tables.SCHEMAS[tables.SENSOR_LINES])
+    paths = [os.path.join(scratch_dir, p) for p in ("counts", "report", "raw")]
+    for q in jobs.event_window_report(s, *paths, os.path.join(scratch_dir, "ckpt")):
+        q.awaitTermination()
+    counts, report, raw = (spark.read.parquet(p) for p in paths)
+    assert raw.count() == lines.count()
+    assert report.count() == counts.count() > 0
+    assert report.where(F.col("line").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d~.* window holds \d+ rows$")).count() == report.count()
