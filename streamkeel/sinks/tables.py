@@ -50,7 +50,8 @@ def merge_into_versioned(batch: DataFrame, batch_id: int, root: str, initial: Da
     spark = batch.sparkSession
     if batch_id == 0:
         if initial is None:
-            current = spark.createDataFrame([], f"{key} string, {value} double")
+            types = {f.name: f.dataType.simpleString() for f in batch.schema.fields}
+            current = spark.createDataFrame([], f"{key} {types[key]}, {value} {types[value]}")
         else:
             current = initial.select(key, value)
     else:

@@ -180,3 +180,20 @@ def count_window_report(lines: DataFrame, windows_path: str, input_path: str, ch
     labelled = parsed.withColumn("label", F.lit("input"))
     input_query = append_to_table(labelled, input_path, os.path.join(checkpoint, "input"), available_now=available_now)
     return [window_query, input_query]
+
+
+def word_totals_table(lines: DataFrame, root: str, checkpoint: str, text: str = "value", how: str = "nonword",
+                      available_now: bool = True) -> StreamingQuery:
+    """Keep a table of total counts per word, updated every micro-batch.
+
+    The running aggregate (state in the checkpoint) emits the new total of each
+    word that changed; each batch merges those totals into a new snapshot of
+    the table under ``root``, so a restart or a replayed batch leaves exact totals.
+    """
+    totals = word_totals(lines, text, how).withColumn("_order", F.lit(0))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table_sinks.merge_into_versioned(batch, batch_id, root, None, "word", "cnt", ("_order",))
+
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, available_now, None).start()

@@ -190,3 +190,39 @@ def test_event_window_report_job(spark, data_root, scratch_dir):
     assert raw.count() == lines.count()
     assert report.count() == counts.count() > 0
     assert report.where(F.col("line").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d~.* window holds \d+ rows$")).count() == report.count()
+
+
+def test_word_totals_table_across_restart(spark, data_root, scratch_dir):
+    from streamkeel.sinks.tables import latest_version
+
+    lines = tables.word_lines(spark, os.path.join(data_root, "sf0.001"))
+    staging, landing = os.path.join(scratch_dir, "staging"), os.path.join(scratch_dir, "landing")
+    root, ckpt = os.path.join(scratch_dir, "totals"), os.path.join(scratch_dir, "ckpt")
+    paths = land_in_order(lines, staging, "line_no")
+    os.makedirs(landing)
+    schema = tables.SCHEMAS[tables.WORD_LINES]
+    for i, p in enumerate(paths):
+        if i == CHUNKS // 2:
+            jobs.word_totals_table(stream_of(spark, landing, schema), root, ckpt).awaitTermination()
+        os.rename(p, os.path.join(landing, os.path.basename(p)))
+    jobs.word_totals_table(stream_of(spark, landing, schema), root, ckpt).awaitTermination()
+    want = words.word_count(lines, how="nonword")
+    assert diff(spark_table(latest_version(spark, root).select("word", "cnt")), spark_table(want)) is None
+
+
+def test_text_files_are_taken_up_once(spark, scratch_dir):
+    from streamkeel.sources.files import stream_text
+
+    landing, out, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "raw", "ckpt"))
+    os.makedirs(landing)
+    # made-up landed files of sensor lines, one of them with a bad line
+    files = {"a.csv": ["sensor_1,100,20.5", "sensor_2,101,21.0"], "b.csv": ["sensor_1,102,n/a", ""], "c.csv": ["sensor_3,103,19.9"]}
+    for i, (name, content) in enumerate(files.items()):
+        if i == 2:
+            jobs.append_to_table(stream_text(spark, landing), out, ckpt).awaitTermination()
+        with open(os.path.join(landing, name), "w") as fh:
+            fh.write("\n".join(content) + "\n")
+    jobs.append_to_table(stream_text(spark, landing), out, ckpt).awaitTermination()
+    got = sorted((os.path.basename(r.file), r.value) for r in spark.read.parquet(out).collect())
+    want = sorted((name, line) for name, content in files.items() for line in content)
+    assert got == want
