@@ -25,7 +25,10 @@ def _col(c: Column | str) -> Column:
 def split_dropping_trailing(text: Column | str, separator: str) -> Column:
     """Tokens of ``text`` split on the regex ``separator``, trailing empty tokens dropped."""
     t = _col(text)
-    stripped = F.regexp_replace(t, f"(?:{separator})+\\z", "")
+    # one trailing run of separators; a separator that already ends in '+'
+    # must not be repeated again, or the match backtracks on inner runs
+    run = separator if separator.endswith("+") else f"(?:{separator})+"
+    stripped = F.regexp_replace(t, f"{run}\\z", "")
     return (
         F.when((t != F.lit("")) & (stripped == F.lit("")), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, separator, -1))

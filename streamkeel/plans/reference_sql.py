@@ -19,7 +19,8 @@ DOUBLE_RE = r"(?:" + FINITE_RE + r"|[+-]?Infinity|NaN)"
 
 def _split(text: str, sep: str) -> str:
     """Tokens of ``text`` split on regex ``sep``; trailing empty tokens dropped, leading ones kept."""
-    stripped = f"regexp_replace({text}, '(?:{sep})+$', '')"
+    run = sep if sep.endswith("+") else f"(?:{sep})+"
+    stripped = f"regexp_replace({text}, '{run}$', '')"
     return (
         f"(CASE WHEN {text} <> '' AND {stripped} = '' THEN []::VARCHAR[] "
         f"ELSE regexp_split_to_array({stripped}, '{sep}') END)"
