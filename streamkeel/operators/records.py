@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,3 +107,22 @@ __all__ = [
     "filter_threshold", "project_filter", "split_tag", "select_tags", "union_streams",
     "route_with_all", "connect_map", "warning_health", "label_outputs", "format_records",
 ]
+
+
+def filter_with(df: DataFrame, predicate, column: str | None = None) -> DataFrame:
+    """Keep rows passing a user predicate.
+
+    ``predicate`` is a Column (stays in generated code), or a Python function
+    of one value returning a boolean, applied to ``column`` as a vectorised
+    pandas function (Arrow batches, not one call per row).
+    """
+    if isinstance(predicate, Column):
+        return df.where(predicate)
+    if column is None:
+        raise ValueError("a Python predicate needs the column it reads")
+
+    @F.pandas_udf("boolean")
+    def keep(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: bool(predicate(v)) if v is not None else False)
+
+    return df.where(keep(F.col(column)))
