@@ -197,3 +197,13 @@ def word_totals_table(lines: DataFrame, root: str, checkpoint: str, text: str =
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, None).start()
+
+
+def sql_over_stream(stream: DataFrame, view: str, sql: str, args: dict | None = None) -> DataFrame:
+    """Register a stream as temporary view ``view`` and run ``sql`` over it; the result is a stream.
+
+    An insert-only query (selection, projection) runs in append mode; Spark
+    refuses append for an updating result such as a plain GROUP BY.
+    """
+    stream.createOrReplaceTempView(view)
+    return stream.sparkSession.sql(sql, args=args or {})

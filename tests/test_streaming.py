@@ -226,3 +226,21 @@ def test_text_files_are_taken_up_once(spark, scratch_dir):
     got = sorted((os.path.basename(r.file), r.value) for r in spark.read.parquet(out).collect())
     want = sorted((name, line) for name, content in files.items() for line in content)
     assert got == want
+
+
+def test_sql_over_parsed_stream_equals_batch(spark, data_root, scratch_dir):
+    from streamkeel.plans import tables as table_jobs
+
+    d = os.path.join(data_root, "sf0.001")
+    lines = tables.sensor_lines(spark, d)
+    landing = os.path.join(scratch_dir, "landing")
+    land_in_order(lines, landing, "seq")
+    parsed = records.good_readings(stream_of(spark, landing, tables.SCHEMAS[tables.SENSOR_LINES]), "line", "plain", keep=("seq",))
+    sql = table_jobs.SELECT_ID_TEMPERATURE_SQL.format(view="parsed_stream")
+    result = jobs.sql_over_stream(parsed, "parsed_stream", sql, {"sensor": "sensor_1"})
+    out = os.path.join(scratch_dir, "out")
+    jobs.append_to_table(result, out, os.path.join(scratch_dir, "ckpt")).awaitTermination()
+    want = table_jobs.stream_sql_sensor_select(spark, d)
+    assert diff(spark_table(spark.read.parquet(out).select(*want.columns)), spark_table(want)) is None
+    dsl = table_jobs.stream_sql_sensor_select(spark, d, use_sql=False)
+    assert diff(spark_table(dsl), spark_table(want)) is None
