@@ -25,8 +25,13 @@ def group_count(df: DataFrame, key: str = "id", name: str = "cn", count_nulls: b
 def latest_per_key(df: DataFrame, key: str = "id", value: str = "temperature", order: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Per key, the value of the row that is last in ``order``: what a last-write-wins upsert leaves.
 
-    A null or NaN value is taken like any other.
+    A null or NaN value is taken like any other.  With one order column the
+    aggregate buffer is fixed-width (a hash aggregate); several order columns
+    compare as a struct.
     """
+    if len(order) == 1:
+        o = order[0]
+        return df.groupBy(key).agg(F.max_by(value, o).alias(value), F.max(o).alias(o))
     last = F.max_by(F.struct(*[F.col(o) for o in order], F.col(value).alias("_v")), F.struct(*[F.col(o) for o in order]))
     return df.groupBy(key).agg(last.alias("_last")).select(
         key, F.col("_last._v").alias(value), *[F.col(f"_last.{o}").alias(o) for o in order]
