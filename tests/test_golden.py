@@ -16,7 +16,7 @@ SAMPLE = [
     (10, "sensor_8", 1547719905, 48.1), (11, "sensor_1", 1639534161, 37.2),
 ]
 # Sample word lines.
-WORDS = ["hello world", "hello java", "hello flink", "hello scala", "how are you", "fine thank you", "and you"]
+WORDS = ["hello world", "hello java", "hello spark", "hello scala", "how are you", "fine thank you", "and you"]
 SCHEMA = "seq long, id string, ts long, temperature double"
 
 
