@@ -35,6 +35,7 @@ def count_window(
     ts: str = "ts",
     temperature: str = "temperature",
     numbered: bool = False,
+    **scan_kw,
 ) -> DataFrame:
     """Per key, on every ``slide``-th row, reduce the last ``size`` rows (fewer before the window fills).
 
@@ -44,7 +45,7 @@ def count_window(
     """
     if size < 1 or slide < 1:
         raise ValueError("size and slide must be positive")
-    rows = df if numbered else position_in_key(df, [key], list(order), name="_n")
+    rows = df if numbered else position_in_key(df, [key], list(order), name="_n", **scan_kw)
     first_end = F.ceil(F.col("_n") / slide) * slide
     last_end = F.col("_n") + size - 1
     ends = F.when(

@@ -114,6 +114,20 @@ def with_bucket(df: DataFrame, order_col: str, bounds: list[float]) -> DataFrame
     return out.withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(tmp)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder (``spark.checkpoint.dir``) and read back.
+
+    Returns ``df`` unchanged when no checkpoint folder is configured.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            return df
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
@@ -130,6 +144,7 @@ def ordered_scan(
     rows_per_bucket: int | None = None,
     max_buckets: int | None = None,
     bounds: list[float] | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add one column per running aggregate, computed per ``keys`` in ``order``.
 
@@ -138,6 +153,10 @@ def ordered_scan(
     one group.  ``bounds`` may be passed to reuse split points across scans.
     Bucket size defaults to the session setting ``streamkeel.scan.rowsPerBucket``
     (else 2,000,000 rows), capped at ``streamkeel.scan.maxBuckets`` buckets.
+    ``materialize=True`` writes the input once to the checkpoint folder when the
+    scan is bucketed, so the split-point, summary and final passes read it
+    instead of recomputing an expensive input (tokens, parsed lines); it also
+    cuts the lineage a lost executor would have to replay.
     """
     if bounds is None:
         # without keys a plain window holds every row in one partition, so a
@@ -147,6 +166,8 @@ def ordered_scan(
         bounds = bucket_bounds(df, order[0], rows_per_bucket, max_buckets, min_buckets=spread)
     if not bounds:
         return _direct_scan(df, keys, order, aggregates)
+    if materialize:
+        df = checkpointed(df)
     data = with_bucket(df, order[0], bounds)
     part = [*keys, BUCKET]
 

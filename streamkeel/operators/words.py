@@ -33,6 +33,7 @@ def running_word_count(df: DataFrame, text: str = "value", order: str = "line_no
     share of all tokens is still numbered in parallel buckets of lines.
     """
     tokens = tokenize(df, text, how, keep=(order,), word=word, with_position=True)
+    scan_kw.setdefault("materialize", True)
     counted = position_in_key(tokens, [word], [order, "pos"], name=count_name, **scan_kw)
     return counted.select(order, "pos", word, F.col(count_name).cast("long").alias(count_name))
 

@@ -44,7 +44,7 @@ def _line_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window counts over id and ts parsed from landed lines (at least two fields)."""
-    return event_time.event_window_count(_line_readings(spark, data_dir), SIZE_SECONDS, DELAY_SECONDS)
+    return event_time.event_window_count(_line_readings(spark, data_dir), SIZE_SECONDS, DELAY_SECONDS, materialize=True)
 
 
 def event_window_report_lines(counts: DataFrame) -> DataFrame:
@@ -56,4 +56,4 @@ def kafka_event_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window counts over sensor-topic records taken in broker order (time, partition, offset)."""
     recs = messages.topic_readings(tables.sensor_messages(spark, data_dir), messages.SENSOR_TOPIC, "id_ts")
     good = recs.where("ok").select(*messages.BROKER_ORDER, "id", "ts")
-    return event_time.event_window_count(good, SIZE_SECONDS, DELAY_SECONDS, order=messages.BROKER_ORDER)
+    return event_time.event_window_count(good, SIZE_SECONDS, DELAY_SECONDS, order=messages.BROKER_ORDER, materialize=True)

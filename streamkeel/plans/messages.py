@@ -58,5 +58,5 @@ def stream_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_reduce_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, every reading as (first ts + position - 1, its own temperature), in arrival order."""
     good = records.good_readings(tables.sensor_lines(spark, data_dir), "line", "plain", keep=("seq",))
-    rolled = keyed.rolling_reduce(good.select("seq", "id", "ts", "temperature"))
+    rolled = keyed.rolling_reduce(good.select("seq", "id", "ts", "temperature"), materialize=True)
     return rolled.select("seq", "id", F.col("n").cast("long").alias("n"), "ts", "temperature")

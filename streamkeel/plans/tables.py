@@ -41,7 +41,7 @@ def group_count_dsl(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_filter_count_retract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-id row count of the CSV table as a retract changelog in arrival order."""
     table, _ = csv_table(spark, data_dir)
-    return keyed.retract_changelog(table, "id", "seq", "cn")
+    return keyed.retract_changelog(table, "id", "seq", "cn", materialize=True)
 
 
 def _readings_view(spark: SparkSession, data_dir: str, name: str = READINGS_VIEW) -> DataFrame:

@@ -29,7 +29,7 @@ def count_window_min_stream(spark: SparkSession, data_dir: str, size: int = 9, s
     """The sliding count window over readings parsed from landed lines (plain parse)."""
     lines = tables.sensor_lines(spark, data_dir)
     good = records.good_readings(lines, "line", "plain", keep=("seq",))
-    return count_windows.count_window(good, size, slide)
+    return count_windows.count_window(good, size, slide, materialize=True)
 
 
 def time_window_tumbling(spark: SparkSession, data_dir: str, size: str = "15 seconds") -> DataFrame:
