@@ -69,3 +69,31 @@ def event_window_count(df: DataFrame, size_seconds: int = 10, delay_seconds: int
             "cnt",
         )
     )
+
+
+def split_marked(marked: DataFrame, size_seconds: int = 10, ts: str = "ts", order: str = "seq", key: str = "id") -> tuple[DataFrame, DataFrame]:
+    """From rows marked by :func:`mark_late`: the window count of on-time rows, and the late rows."""
+    start = window_start_seconds(ts, size_seconds)
+    counts = (
+        marked.where(~F.col("late"))
+        .groupBy(key, start.alias("_start"))
+        .agg(F.count(F.lit(1)).alias("cnt"))
+        .select(
+            key,
+            seconds_to_timestamp("_start").alias("window_start"),
+            seconds_to_timestamp(F.col("_start") + size_seconds).alias("window_end"),
+            "cnt",
+        )
+    )
+    late = marked.where("late").select(order, key, ts, "watermark")
+    return counts, late
+
+
+def window_counts_with_late_rows(df: DataFrame, size_seconds: int = 10, delay_seconds: int = 5, ts: str = "ts", order: str = "seq",
+                                 key: str = "id", **scan_kw) -> tuple[DataFrame, DataFrame]:
+    """The window count and its side output of late rows, both from one marked frame.
+
+    To write both, checkpoint the marked frame first (see
+    ``plans.event_time.write_window_counts_and_late_rows``) so the watermark is computed once.
+    """
+    return split_marked(mark_late(df, size_seconds, delay_seconds, ts, order, **scan_kw), size_seconds, ts, order, key)

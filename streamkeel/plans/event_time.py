@@ -57,3 +57,14 @@ def kafka_event_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = messages.topic_readings(tables.sensor_messages(spark, data_dir), messages.SENSOR_TOPIC, "id_ts")
     good = recs.where("ok").select(*messages.BROKER_ORDER, "id", "ts")
     return event_time.event_window_count(good, SIZE_SECONDS, DELAY_SECONDS, order=messages.BROKER_ORDER, materialize=True)
+
+
+def write_window_counts_and_late_rows(spark: SparkSession, data_dir: str, counts_path: str, late_path: str) -> None:
+    """Write the window count and, as a side output, the rows it dropped as late; the watermark is computed once."""
+    from ..operators.ordered import checkpointed
+
+    r = tables.sensor_readings(spark, data_dir).select("seq", "id", "ts")
+    marked = checkpointed(event_time.mark_late(r, SIZE_SECONDS, DELAY_SECONDS))
+    counts, late = event_time.split_marked(marked, SIZE_SECONDS)
+    counts.write.mode("overwrite").parquet(counts_path)
+    late.write.mode("overwrite").parquet(late_path)

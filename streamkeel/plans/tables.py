@@ -81,11 +81,7 @@ def sensor_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kafka_csv_table(spark: SparkSession, data_dir: str, name: str = TOPIC_TABLE) -> tuple[DataFrame, DataFrame]:
     """CSV readings in sensor-topic values as the named table ``name`` and the quarantine of bad records."""
-    recs = messages.topic_readings(tables.sensor_messages(spark, data_dir), messages.SENSOR_TOPIC, "csv")
-    table = recs.where("ok").select("partition", "offset", "id", "ts", "temperature")
-    table.createOrReplaceTempView(name)
-    quarantine = recs.where(~F.col("ok")).select("partition", "offset", F.col("value").alias("text"))
-    return table, quarantine
+    return messages.csv_topic_table(tables.sensor_messages(spark, data_dir), name)
 
 
 def kafka_csv_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,3 +55,16 @@ def topic_readings(df: DataFrame, topic: str = SENSOR_TOPIC, mode: str = "plain"
     """Parsed readings of a CSV topic, with ``ok`` and the record position."""
     vals = topic_values(df, topic).select("partition", "offset", "_broker_us", "value", F.col("value").alias("_v"))
     return parse_lines(vals, "_v", mode, keep=("partition", "offset", "_broker_us", "value"))
+
+
+def csv_topic_table(records: DataFrame, name: str, topic: str = SENSOR_TOPIC) -> tuple[DataFrame, DataFrame]:
+    """CSV readings carried in ``topic`` values as the temporary view ``name``, and the quarantine.
+
+    Works on a batch frame and on a stream: the view is then a streaming table
+    that SQL can query.  The quarantine keeps each bad record's position and text.
+    """
+    recs = topic_readings(records, topic, "csv")
+    table = recs.where("ok").select("partition", "offset", "id", "ts", "temperature")
+    table.createOrReplaceTempView(name)
+    quarantine = recs.where(~F.col("ok")).select("partition", "offset", F.col("value").alias("text"))
+    return table, quarantine

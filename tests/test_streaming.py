@@ -244,3 +244,50 @@ def test_sql_over_parsed_stream_equals_batch(spark, data_root, scratch_dir):
     assert diff(spark_table(spark.read.parquet(out).select(*want.columns)), spark_table(want)) is None
     dsl = table_jobs.stream_sql_sensor_select(spark, d, use_sql=False)
     assert diff(spark_table(dsl), spark_table(want)) is None
+
+
+def test_land_readings_partitioned_with_quarantine(spark, data_root, scratch_dir):
+    from streamkeel.plans.readings import land_readings_table
+
+    d = os.path.join(data_root, "sf0.001")
+    lines = tables.sensor_lines(spark, d)
+    staging, landing = os.path.join(scratch_dir, "staging"), os.path.join(scratch_dir, "landing")
+    good_path, bad_path, ckpt = (os.path.join(scratch_dir, p) for p in ("good", "bad", "ckpt"))
+    paths = land_in_order(lines, staging, "seq")
+    os.makedirs(landing)
+    schema = tables.SCHEMAS[tables.SENSOR_LINES]
+    for i, p in enumerate(paths):
+        if i == CHUNKS // 2:
+            jobs.parse_and_quarantine(stream_of(spark, landing, schema), good_path, bad_path, ckpt, partition_by=("event_date",)).awaitTermination()
+        os.rename(p, os.path.join(landing, os.path.basename(p)))
+    jobs.parse_and_quarantine(stream_of(spark, landing, schema), good_path, bad_path, ckpt, partition_by=("event_date",)).awaitTermination()
+    want = land_readings_table(spark, d)
+    got = spark.read.parquet(good_path).select(*want.columns)
+    assert diff(spark_table(got), spark_table(want)) is None
+    assert spark.read.parquet(good_path).count() + spark.read.parquet(bad_path).count() == lines.count()
+
+
+def test_window_count_side_output(spark, data_root, scratch_dir):
+    from streamkeel.plans import event_time as plans_event_time
+
+    d = os.path.join(data_root, "sf0.001")
+    counts_path, late_path = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "late")
+    plans_event_time.write_window_counts_and_late_rows(spark, d, counts_path, late_path)
+    assert diff(spark_table(spark.read.parquet(counts_path)), spark_table(plans_event_time.event_window_count(spark, d))) is None
+    assert diff(spark_table(spark.read.parquet(late_path)), spark_table(plans_event_time.late_rows_report(spark, d))) is None
+
+
+def test_topic_table_stream_equals_batch(spark, data_root, scratch_dir):
+    from streamkeel.plans.tables import kafka_csv_table_scan
+    from streamkeel.sources.messages import csv_topic_table
+
+    d = os.path.join(data_root, "sf0.001")
+    msgs = tables.sensor_messages(spark, d)
+    landing = os.path.join(scratch_dir, "landing")
+    land_in_order(msgs.withColumn("_pos", F.col("offset")), landing, "_pos")
+    s = stream_of(spark, landing, tables.SCHEMAS[tables.SENSOR_MESSAGES] + ", _pos BIGINT")
+    table, bad = csv_topic_table(s.drop("_pos"), "topic_stream")
+    out = os.path.join(scratch_dir, "out")
+    jobs.append_to_table(spark.sql("SELECT * FROM topic_stream"), out, os.path.join(scratch_dir, "ckpt")).awaitTermination()
+    want = kafka_csv_table_scan(spark, d)
+    assert diff(spark_table(spark.read.parquet(out).select(*want.columns)), spark_table(want)) is None
