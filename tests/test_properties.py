@@ -89,3 +89,35 @@ def test_python_predicate_filter(spark):
     df = spark.createDataFrame([("hello world",), ("Hello",), ("nihaohelloworld",), (None,)], "value string")
     kept = [r.value for r in records.filter_with(df, lambda s: "hello" in s, "value").collect()]
     assert sorted(kept) == ["hello world", "nihaohelloworld"]
+
+
+@SLOW
+@given(rows=ROWS)
+def test_sessions_match_model(spark, tiny_buckets, rows):
+    from streamkeel.operators.time_windows import sessions
+
+    df, data = frame(spark, rows)
+    per_key = {}
+    for seq, k, ts, t in data:
+        per_key.setdefault(k, []).append((ts, seq, t))
+    want = set()
+    for k, rs in per_key.items():
+        rs.sort()
+        groups, cur = [], [rs[0]]
+        for r in rs[1:]:
+            if r[0] - cur[-1][0] > 60:
+                groups.append(cur)
+                cur = [r]
+            else:
+                cur.append(r)
+        groups.append(cur)
+        for g in groups:
+            temps = [t for _, _, t in g]
+            low = float("nan") if any(math.isnan(x) for x in temps) else min(temps)
+            first_ts = min(g, key=lambda r: r[1])[0]
+            want.add((k, g[0][0], g[-1][0] + 60, first_ts, norm(low), len(g)))
+    got = {
+        (r.id, int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.ts, norm(r.temperature), r.cnt)
+        for r in sessions(df, 60).collect()
+    }
+    assert got == want

@@ -291,3 +291,18 @@ def test_topic_table_stream_equals_batch(spark, data_root, scratch_dir):
     jobs.append_to_table(spark.sql("SELECT * FROM topic_stream"), out, os.path.join(scratch_dir, "ckpt")).awaitTermination()
     want = kafka_csv_table_scan(spark, d)
     assert diff(spark_table(spark.read.parquet(out).select(*want.columns)), spark_table(want)) is None
+
+
+def test_message_ingest_stream_equals_batch(spark, data_root, scratch_dir):
+    from streamkeel.plans.messages import kafka_text_ingest
+    from streamkeel.sources.messages import decoded
+
+    d = os.path.join(data_root, "sf0.001")
+    msgs = tables.sensor_messages(spark, d).withColumn("_pos", F.col("offset"))
+
+    def build(s):
+        return decoded(s.drop("_pos")).select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "value")
+
+    got = run_twice(spark, scratch_dir, msgs, "_pos", build, tables.SCHEMAS[tables.SENSOR_MESSAGES] + ", _pos BIGINT")
+    want = kafka_text_ingest(spark, d)
+    assert diff(spark_table(got.select(*want.columns)), spark_table(want)) is None
