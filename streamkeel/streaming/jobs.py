@@ -207,3 +207,27 @@ def sql_over_stream(stream: DataFrame, view: str, sql: str, args: dict | None =
     """
     stream.createOrReplaceTempView(view)
     return stream.sparkSession.sql(sql, args=args or {})
+
+
+def upsert_lines(lines: DataFrame, target_root: str, quarantine_path: str, initial: DataFrame | None, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Landed lines in; bad lines quarantined; good (id, temperature) readings merged into the target, last arrival winning.
+
+    Each micro-batch is parsed once (persisted), its bad lines written under
+    the batch id, and its good readings merged into a new snapshot of the
+    target (see ``sinks.tables.merge_into_versioned``); replays change nothing.
+    """
+    parsed = records.parse_readings(lines, "line", "upsert", keep=("seq", "file", "line"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            bad = batch.where(~F.col("ok")).select("seq", "file", F.col("line").alias("text"))
+            table_sinks.write_batch(bad, quarantine_path, batch_id)
+            good = batch.where("ok").select("seq", "id", "temperature")
+            table_sinks.merge_into_versioned(good, batch_id, target_root, initial)
+        finally:
+            batch.unpersist()
+
+    writer = parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, available_now, None).start()

@@ -306,3 +306,25 @@ def test_message_ingest_stream_equals_batch(spark, data_root, scratch_dir):
     got = run_twice(spark, scratch_dir, msgs, "_pos", build, tables.SCHEMAS[tables.SENSOR_MESSAGES] + ", _pos BIGINT")
     want = kafka_text_ingest(spark, d)
     assert diff(spark_table(got.select(*want.columns)), spark_table(want)) is None
+
+
+def test_upsert_lines_stream_equals_batch(spark, data_root, scratch_dir):
+    from streamkeel.plans.messages import latest_temperature_upsert
+    from streamkeel.sinks.tables import latest_version
+
+    d = os.path.join(data_root, "sf0.001")
+    lines = tables.sensor_lines(spark, d)
+    sink = tables.sensor_sink(spark, d)
+    staging, landing = os.path.join(scratch_dir, "staging"), os.path.join(scratch_dir, "landing")
+    root, bad, ckpt = (os.path.join(scratch_dir, p) for p in ("target", "bad", "ckpt"))
+    paths = land_in_order(lines, staging, "seq")
+    os.makedirs(landing)
+    schema = tables.SCHEMAS[tables.SENSOR_LINES]
+    for i, p in enumerate(paths):
+        if i == CHUNKS // 2:
+            jobs.upsert_lines(stream_of(spark, landing, schema), root, bad, sink, ckpt).awaitTermination()
+        os.rename(p, os.path.join(landing, os.path.basename(p)))
+    jobs.upsert_lines(stream_of(spark, landing, schema), root, bad, sink, ckpt).awaitTermination()
+    assert diff(spark_table(latest_version(spark, root)), spark_table(latest_temperature_upsert(spark, d))) is None
+    parsed = records.parse_readings(lines, "line", "upsert", keep=("seq",))
+    assert spark.read.parquet(bad).count() == parsed.where("not ok").count()
