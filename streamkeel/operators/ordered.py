@@ -67,28 +67,29 @@ class Running:
         return F.col(self.expr) if isinstance(self.expr, str) else self.expr
 
 
-def bucket_bounds(
+def bucket_count(
     df: DataFrame,
     order_col: str,
     rows_per_bucket: int | None = None,
     max_buckets: int | None = None,
     min_buckets: int = 1,
-) -> list[float]:
-    """Equi-depth split points of ``order_col`` so each bucket holds about ``rows_per_bucket`` rows.
+) -> int:
+    """How many buckets the order of ``df`` needs: one job counting the rows.
 
-    Counts the rows first (one job over the order column); only when more than
-    one bucket is needed does a second job find the split points with
-    ``percentile_approx``.  Returns an empty list when one bucket suffices.
-    ``min_buckets`` asks for at least that many buckets (of at least
-    ``MIN_ROWS_PER_BUCKET`` rows each), for scans that would otherwise run in
-    one partition.
+    About ``rows_per_bucket`` rows per bucket, at most ``max_buckets``; at least
+    ``min_buckets`` (of at least ``MIN_ROWS_PER_BUCKET`` rows each) for scans
+    that would otherwise run in one partition.
     """
     if rows_per_bucket is None:
         rows_per_bucket = _setting(df, ROWS_PER_BUCKET_CONF, DEFAULT_ROWS_PER_BUCKET)
     if max_buckets is None:
         max_buckets = _setting(df, MAX_BUCKETS_CONF, DEFAULT_MAX_BUCKETS)
     n = df.select(order_col).count()
-    buckets = min(max_buckets, max(math.ceil(n / rows_per_bucket), min(min_buckets, n // MIN_ROWS_PER_BUCKET)))
+    return min(max_buckets, max(math.ceil(n / rows_per_bucket), min(min_buckets, n // MIN_ROWS_PER_BUCKET)))
+
+
+def split_points(df: DataFrame, order_col: str, buckets: int) -> list[float]:
+    """Equi-depth split points cutting ``order_col`` into ``buckets`` ranges (one ``percentile_approx`` job)."""
     if buckets <= 1:
         return []
     grid = [i / buckets for i in range(1, buckets)]
@@ -97,6 +98,22 @@ def bucket_bounds(
     return sorted({float(p) for p in (q or []) if p is not None})
 
 
+def bucket_bounds(
+    df: DataFrame,
+    order_col: str,
+    rows_per_bucket: int | None = None,
+    max_buckets: int | None = None,
+    min_buckets: int = 1,
+) -> list[float]:
+    """Equi-depth split points of ``order_col`` so each bucket holds about ``rows_per_bucket`` rows.
+
+    Counts the rows first; only when more than one bucket is needed does a
+    second job find the split points.  Returns an empty list when one bucket
+    suffices.  Only the split points (at most ``max_buckets`` numbers) reach the driver.
+    """
+    return split_points(df, order_col, bucket_count(df, order_col, rows_per_bucket, max_buckets, min_buckets))
+
+
 def with_bucket(df: DataFrame, order_col: str, bounds: list[float]) -> DataFrame:
     """Add the index of the bucket holding ``order_col``: the number of split points at or below it.
 
@@ -163,11 +180,14 @@ def ordered_scan(
         # keyless scan over more than a few hundred thousand rows splits into
         # at least one bucket per shuffle partition
         spread = 1 if keys else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        bounds = bucket_bounds(df, order[0], rows_per_bucket, max_buckets, min_buckets=spread)
+        buckets = bucket_count(df, order[0], rows_per_bucket, max_buckets, min_buckets=spread)
+        if buckets > 1 and materialize:
+            df = checkpointed(df)
+        bounds = split_points(df, order[0], buckets)
+    elif bounds and materialize:
+        df = checkpointed(df)
     if not bounds:
         return _direct_scan(df, keys, order, aggregates)
-    if materialize:
-        df = checkpointed(df)
     data = with_bucket(df, order[0], bounds)
     part = [*keys, BUCKET]
 
