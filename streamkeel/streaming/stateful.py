@@ -136,15 +136,30 @@ def count_window(stream: DataFrame, size: int = 9, slide: int = 3, key: str = "i
     return _restore_nan(out, temperature)
 
 
-def first_arrivals(stream: DataFrame, keys: tuple[str, ...] = ("id", "ts", "temperature"), order: str = "seq") -> DataFrame:
-    """Drop re-deliveries: each key combination is emitted once, as its first arrival; seen keys stay in state."""
+def first_arrivals(stream: DataFrame, keys: tuple[str, ...] = ("id", "ts", "temperature"), order: str = "seq",
+                   event_time: str | None = None, keep_for_seconds: int = 86_400) -> DataFrame:
+    """Drop re-deliveries: each key combination is emitted once, as its first arrival; seen keys stay in state.
+
+    By default a key is remembered for the life of the query, which is exact
+    but lets state grow with the number of distinct readings.  Pass
+    ``event_time`` (a timestamp column) to forget a key once the event-time
+    watermark (``keep_for_seconds`` behind the newest event) passes the key's
+    newest event by ``keep_for_seconds``; a re-delivery arriving later than
+    that is emitted again.
+    """
     cols = stream.columns
     doubles = [c for c in cols if stream.schema[c].dataType.simpleString() == "double"]
     fields = ", ".join(f"{c} {stream.schema[c].dataType.simpleString()}" for c in cols)
     out_schema = fields + "".join(f", _{c}_nan boolean" for c in doubles)
 
     def fn(k, pdfs, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
         pdf = _batch_rows(pdfs, [order])
+        if event_time is not None:
+            newest_ms = int(pd.to_datetime(pdf[event_time]).max().timestamp() * 1000)
+            state.setTimeoutTimestamp(max(newest_ms + keep_for_seconds * 1000, state.getCurrentWatermarkMs() + 1))
         if state.exists:
             return
         state.update((True,))
@@ -153,8 +168,12 @@ def first_arrivals(stream: DataFrame, keys: tuple[str, ...] = ("id", "ts", "temp
     flagged = stream
     for c in doubles:
         flagged = _flag_nan(flagged, c)
+    timeout = NO_TIMEOUT
+    if event_time is not None:
+        flagged = flagged.withWatermark(event_time, f"{keep_for_seconds} seconds")
+        timeout = GroupStateTimeout.EventTimeTimeout
     grouped = flagged.groupBy(*[F.col(k) for k in keys])
-    out = grouped.applyInPandasWithState(fn, out_schema, "seen boolean", "append", NO_TIMEOUT)
+    out = grouped.applyInPandasWithState(fn, out_schema, "seen boolean", "append", timeout)
     for c in doubles:
         out = _restore_nan(out, c)
     return out

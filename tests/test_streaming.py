@@ -328,3 +328,14 @@ def test_upsert_lines_stream_equals_batch(spark, data_root, scratch_dir):
     assert diff(spark_table(latest_version(spark, root)), spark_table(latest_temperature_upsert(spark, d))) is None
     parsed = records.parse_readings(lines, "line", "upsert", keep=("seq",))
     assert spark.read.parquet(bad).count() == parsed.where("not ok").count()
+
+
+def test_dedup_stream_with_expiry_equals_batch_while_keys_are_kept(spark, readings, scratch_dir):
+    def build(s):
+        timed = s.withColumn("_arrived", F.col("received_at").cast("timestamp"))
+        out = stateful.first_arrivals(timed, event_time="_arrived", keep_for_seconds=30 * 86_400)
+        return out.drop("_arrived")
+
+    got = run_twice(spark, scratch_dir, readings, "seq", build, SCHEMA)
+    want = aggregates.dedup_first(readings)
+    assert diff(spark_table(got.select(*want.columns)), spark_table(want)) is None
