@@ -76,3 +76,17 @@ def test_window_fold(spark):
             acc = first_ts_min_temperature(acc, r)
         want[g] = _norm(acc)
     assert {(r.id, r.w): _norm((r.rid, r.ts, r.temperature)) for r in out} == want
+
+
+def test_registered_job_matches_python_fold_on_table(spark, data_root):
+    import os
+
+    from streamkeel.plans.windows import udf_reduce
+    from streamkeel.sources import tables
+
+    d = os.path.join(data_root, "sf0.001")
+    src = tables.sensor_readings(spark, d).where("ts IS NOT NULL AND temperature IS NOT NULL")
+    rows = [(r.seq, r.id, r.ts, r.temperature) for r in src.collect()]
+    want = _brute(rows, first_ts_min_temperature)
+    got = {r.seq: _norm((r.id, r.ts, r.temperature)) for r in udf_reduce(spark, d).collect()}
+    assert got == {k: _norm(v) for k, v in want.items()}
