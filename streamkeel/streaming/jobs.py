@@ -231,3 +231,31 @@ def upsert_lines(lines: DataFrame, target_root: str, quarantine_path: str, initi
 
     writer = parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, None).start()
+
+
+def windowed_first_min(stream: DataFrame, size: str = "15 seconds", slide: str | None = None, delay: str = "5 seconds",
+                       key: str = "id", ts: str = "ts", order: str = "seq", temperature: str = "temperature") -> DataFrame:
+    """Per key and event-time window: first-arrived ts, minimum temperature (NaN if any) and count, emitted when closed.
+
+    Runs in append mode: a window is written once, after the watermark
+    (``delay`` behind the newest event) passes its end; rows arriving after
+    their window closed are dropped.
+    """
+    from ..operators.time_windows import window_first_min
+
+    timed = stream.where(F.col(ts).isNotNull() & F.col(temperature).isNotNull()).withColumn("_event_time", seconds_to_timestamp(ts))
+    return window_first_min(timed.withWatermark("_event_time", delay), F.col("_event_time"), size, slide, key, order, ts, temperature)
+
+
+def session_first_min(stream: DataFrame, gap: str = "60 seconds", delay: str = "5 seconds", key: str = "id", ts: str = "ts",
+                      order: str = "seq", temperature: str = "temperature") -> DataFrame:
+    """Per key, event-time sessions closed by ``gap`` without readings, emitted once the watermark passes their end."""
+    from ..functions.predicates import nan_aware_min
+
+    timed = stream.where(F.col(ts).isNotNull() & F.col(temperature).isNotNull()).withColumn("_event_time", seconds_to_timestamp(ts))
+    return (
+        timed.withWatermark("_event_time", delay)
+        .groupBy(key, F.session_window("_event_time", gap).alias("s"))
+        .agg(F.min_by(ts, order).alias(ts), nan_aware_min(temperature).alias(temperature), F.count(F.lit(1)).alias("cnt"))
+        .select(key, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), ts, temperature, "cnt")
+    )

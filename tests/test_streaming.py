@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import diff, spark_table
@@ -339,3 +340,27 @@ def test_dedup_stream_with_expiry_equals_batch_while_keys_are_kept(spark, readin
     got = run_twice(spark, scratch_dir, readings, "seq", build, SCHEMA)
     want = aggregates.dedup_first(readings)
     assert diff(spark_table(got.select(*want.columns)), spark_table(want)) is None
+
+
+def _in_event_order_with_sentinel(spark, readings):
+    """Readings re-sequenced in event-time order, plus a made-up far-future reading that closes every window."""
+    kept = readings.where(F.col("ts").isNotNull() & F.col("temperature").isNotNull())
+    ordered = kept.select(F.row_number().over(Window.orderBy("ts", "seq")).cast("long").alias("seq"), "id", "ts", "temperature")
+    sentinel = spark.createDataFrame([(10**15, "sentinel", 4_000_000_000, 0.0)], "seq long, id string, ts long, temperature double")
+    return ordered, ordered.unionByName(sentinel)
+
+
+def test_time_and_session_windows_stream_equal_batch_without_late_rows(spark, readings, scratch_dir):
+    from streamkeel.operators.time_windows import sessions, window_first_min
+
+    ordered, with_sentinel = _in_event_order_with_sentinel(spark, readings)
+    schema = "seq long, id string, ts long, temperature double"
+    cases = {
+        "tumbling": (lambda s: jobs.windowed_first_min(s, "15 seconds"), window_first_min(ordered, F.timestamp_seconds("ts"), "15 seconds")),
+        "sliding": (lambda s: jobs.windowed_first_min(s, "15 seconds", "5 seconds"), window_first_min(ordered, F.timestamp_seconds("ts"), "15 seconds", "5 seconds")),
+        "session": (lambda s: jobs.session_first_min(s, "60 seconds"), sessions(ordered, 60)),
+    }
+    for name, (build, want) in cases.items():
+        folder = os.path.join(scratch_dir, name)
+        got = run_twice(spark, folder, with_sentinel, "seq", build, schema).where("id <> 'sentinel'")
+        assert diff(spark_table(got.select(*want.columns)), spark_table(want)) is None, name
