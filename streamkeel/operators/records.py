@@ -90,11 +90,8 @@ def warning_health(df: DataFrame, threshold: float = DEFAULT_THRESHOLD, col: str
 
 def label_outputs(df: DataFrame, labels: dict[str, Column], label_col: str = "label") -> DataFrame:
     """One row per (row, label) whose predicate holds; the input is read once for every label."""
-    tagged = F.filter(
-        F.array(*[F.when(pred, F.lit(name)) for name, pred in labels.items()]),
-        lambda x: x.isNotNull(),
-    )
-    return df.withColumn(label_col, F.explode(tagged))
+    tagged = F.array(*[F.when(pred, F.lit(name)) for name, pred in labels.items()])
+    return df.withColumn(label_col, F.explode(tagged)).where(F.col(label_col).isNotNull())
 
 
 def format_records(df: DataFrame, keep: tuple[str, ...] = (), value_col: str = "value") -> DataFrame:
