@@ -37,8 +37,6 @@ BLANKS = "".join(chr(c) for c in range(0x21))
 
 MODES = ("plain", "trimmed", "csv", "upsert", "id_ts")
 
-PARSED_TYPE = "struct<ok:boolean,id:string,ts:bigint,temperature:double>"
-
 
 def strip_blanks(c: Column) -> Column:
     """Remove leading and trailing characters at or below U+0020; a no-break space stays."""

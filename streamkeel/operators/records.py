@@ -13,9 +13,6 @@ from ..functions.formatting import record_message
 from ..functions.parsing import parse_lines
 from ..functions.predicates import DEFAULT_THRESHOLD, HIGH, LOW, above, high_low
 
-READING_COLUMNS = ("id", "ts", "temperature")
-
-
 def parse_readings(df: DataFrame, line_col: str = "line", mode: str = "plain", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``line_col`` into ``ok, id, ts, temperature`` next to the ``keep`` columns.
 
@@ -100,7 +97,7 @@ def format_records(df: DataFrame, keep: tuple[str, ...] = (), value_col: str = "
 
 
 __all__ = [
-    "HIGH", "LOW", "READING_COLUMNS", "parse_readings", "good_readings", "split_good_bad",
+    "HIGH", "LOW", "parse_readings", "good_readings", "split_good_bad",
     "filter_threshold", "project_filter", "split_tag", "select_tags", "union_streams",
     "route_with_all", "connect_map", "warning_health", "label_outputs", "format_records",
 ]

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -33,12 +30,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
-
-
 def local_session(app: str = "streamkeel", cores: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings the jobs expect (UTC, AQE, few shuffle partitions)."""
     builder = (
