@@ -8,10 +8,12 @@ a sensor holding a third of all rows would then run in a single task.
 
 ``ordered_scan`` splits the order into equi-depth *buckets* instead:
 
-1. One aggregate pass finds bucket boundaries of the first order column
-   (``percentile_approx``), so each bucket holds about ``rows_per_bucket`` rows
-   over all keys.  Only the boundaries (at most ``max_buckets`` numbers) reach
-   the driver; a binary search assigns each row its bucket.
+1. A counting job finds the largest key.  If no key holds more than
+   ``rows_per_bucket`` rows, a plain window per key is already bounded and is
+   used as is.  Otherwise ``percentile_approx`` cuts the first order column
+   into equi-depth buckets, enough that the hot key's share of each bucket
+   fits.  Only the boundaries (at most ``max_buckets`` numbers) reach the
+   driver; a binary search assigns each row its bucket.
 2. A partial-aggregated ``groupBy(key, bucket)`` summarises every bucket of
    every key.  The summary has at most one row per (key, bucket).
 3. A window over that summary, ordered by bucket, carries each key's totals
@@ -73,19 +75,30 @@ def bucket_count(
     rows_per_bucket: int | None = None,
     max_buckets: int | None = None,
     min_buckets: int = 1,
+    keys: list[str] | None = None,
 ) -> int:
-    """How many buckets the order of ``df`` needs: one job counting the rows.
-
-    About ``rows_per_bucket`` rows per bucket, at most ``max_buckets``; at least
-    ``min_buckets`` (of at least ``MIN_ROWS_PER_BUCKET`` rows each) for scans
-    that would otherwise run in one partition.
+    """How many buckets a scan of ``df`` needs, from one counting job.
+
+    With ``keys``, only the largest key matters: a plain window per key holds
+    one key at a time, so buckets are needed only when some key has more than
+    ``rows_per_bucket`` rows, and then enough of them that the hot key's share
+    of each (equi-depth) bucket fits.  Without keys every row is in one group.
+    At most ``max_buckets``; at least ``min_buckets`` (of at least
+    ``MIN_ROWS_PER_BUCKET`` rows each) for scans that would otherwise run in
+    one partition.
     """
     if rows_per_bucket is None:
         rows_per_bucket = _setting(df, ROWS_PER_BUCKET_CONF, DEFAULT_ROWS_PER_BUCKET)
     if max_buckets is None:
         max_buckets = _setting(df, MAX_BUCKETS_CONF, DEFAULT_MAX_BUCKETS)
-    n = df.select(order_col).count()
-    return min(max_buckets, max(math.ceil(n / rows_per_bucket), min(min_buckets, n // MIN_ROWS_PER_BUCKET)))
+    if keys:
+        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        row = per_key.agg(F.sum("_rows").alias("n"), F.max("_rows").alias("hot")).first()
+        n, hottest = int(row["n"] or 0), int(row["hot"] or 0)
+    else:
+        n = hottest = df.select(order_col).count()
+    wanted = math.ceil(hottest / rows_per_bucket) if hottest > rows_per_bucket else 1
+    return min(max_buckets, max(wanted, min(min_buckets, n // MIN_ROWS_PER_BUCKET)))
 
 
 def split_points(df: DataFrame, order_col: str, buckets: int) -> list[float]:
@@ -104,6 +117,7 @@ def bucket_bounds(
     rows_per_bucket: int | None = None,
     max_buckets: int | None = None,
     min_buckets: int = 1,
+    keys: list[str] | None = None,
 ) -> list[float]:
     """Equi-depth split points of ``order_col`` so each bucket holds about ``rows_per_bucket`` rows.
 
@@ -111,7 +125,7 @@ def bucket_bounds(
     second job find the split points.  Returns an empty list when one bucket
     suffices.  Only the split points (at most ``max_buckets`` numbers) reach the driver.
     """
-    return split_points(df, order_col, bucket_count(df, order_col, rows_per_bucket, max_buckets, min_buckets))
+    return split_points(df, order_col, bucket_count(df, order_col, rows_per_bucket, max_buckets, min_buckets, keys))
 
 
 def with_bucket(df: DataFrame, order_col: str, bounds: list[float]) -> DataFrame:
@@ -180,7 +194,7 @@ def ordered_scan(
         # keyless scan over more than a few hundred thousand rows splits into
         # at least one bucket per shuffle partition
         spread = 1 if keys else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = bucket_count(df, order[0], rows_per_bucket, max_buckets, min_buckets=spread)
+        buckets = bucket_count(df, order[0], rows_per_bucket, max_buckets, min_buckets=spread, keys=keys)
         if buckets > 1 and materialize:
             df = checkpointed(df)
         bounds = split_points(df, order[0], buckets)

@@ -119,7 +119,7 @@ def sessions(
     """
     rows = df.select(key, ts, order, temperature)
     order_cols = [ts, order]
-    bounds = bucket_bounds(rows, ts, **{k: v for k, v in scan_kw.items() if k in ("rows_per_bucket", "max_buckets")})
+    bounds = bucket_bounds(rows, ts, keys=[key], **{k: v for k, v in scan_kw.items() if k in ("rows_per_bucket", "max_buckets")})
     prev = ordered_scan(rows, [key], order_cols, [Running("_prev", "max", ts, inclusive=False)], bounds=bounds)
     opens = prev.withColumn(
         "_open", (F.col("_prev").isNull() | (F.col(ts) - F.col("_prev") > gap_seconds)).cast("long")

@@ -78,7 +78,7 @@ def fold_associative(df: DataFrame, reducer, schema: str, key: str, order: str,
     No group is larger than one bucket of one key.
     """
     out_schema = _arrow_schema(schema)
-    bounds = bucket_bounds(df, order, **{k: v for k, v in scan_kw.items() if k in ("rows_per_bucket", "max_buckets")})
+    bounds = bucket_bounds(df, order, keys=[key], **{k: v for k, v in scan_kw.items() if k in ("rows_per_bucket", "max_buckets")})
     cols = list(dict.fromkeys([key, order, *fields]))
     data = with_bucket(df.select(*cols), order, bounds)
     key_type = df.schema[key].dataType.simpleString()
