@@ -161,3 +161,16 @@ def test_parse_bad_lines(spark):
     df = spark.createDataFrame([("a,1,2.0,x",), ("a,1",), ("a,x,2.0",)], "line string")
     ok = [r.ok for r in records.parse_readings(df, "line", "plain").collect()]
     assert ok == [True, False, False]
+
+
+def test_text_files_as_lines_and_word_count(spark, tmp_path):
+    from streamkeel.sources.files import scan_text
+
+    # made-up text files, one with a trailing space and an empty line
+    (tmp_path / "a.txt").write_text("hello world\nhello java \n")
+    (tmp_path / "b.txt").write_text("\nhow are you\n")
+    lines = scan_text(spark, str(tmp_path))
+    assert lines.count() == 4
+    assert sorted({r.file.rsplit("/", 1)[-1] for r in lines.collect()}) == ["a.txt", "b.txt"]
+    counts = {r.word: r.cnt for r in words.word_count(lines).collect()}
+    assert counts == {"hello": 2, "world": 1, "java": 1, "": 1, "how": 1, "are": 1, "you": 1}
