@@ -65,5 +65,5 @@ def write_window_counts_and_late_rows(spark: SparkSession, data_dir: str, counts
     r = tables.sensor_readings(spark, data_dir).select("seq", "id", "ts")
     marked = checkpointed(event_time.mark_late(r, SIZE_SECONDS, DELAY_SECONDS))
     counts, late = event_time.split_marked(marked, SIZE_SECONDS)
-    counts.write.mode("overwrite").parquet(counts_path)
-    late.write.mode("overwrite").parquet(late_path)
+    counts.write.parquet(counts_path)
+    late.write.parquet(late_path)

@@ -1,9 +1,12 @@
 """File-table writers that stay correct when a micro-batch is replayed.
 
 A streaming query that fails after writing a batch but before committing it
-replays the batch on restart.  Writing each batch under its own batch id
-(``batch_id=<n>``) and overwriting that folder makes the replay replace the
-first attempt instead of adding to it.
+replays the batch on restart.  Each batch is written under its own batch id
+(``batch_id=<n>``).  A folder that already holds a committed write (Spark's
+``_SUCCESS`` marker) is left as it is, because the replay would write the
+same rows.  Otherwise the batch is appended: files of a failed attempt were
+never committed, and readers skip the ``_temporary`` folder it leaves.
+Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -19,16 +22,30 @@ BATCH_COL = "batch_id"
 VERSION_COL = "version"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch to ``path/batch_id=<n>``, replacing an earlier attempt of the same batch."""
-    target = os.path.join(path, f"{BATCH_COL}={batch_id}")
-    writer = df.write.mode("overwrite")
+def committed(spark, path: str) -> bool:
+    """Whether ``path`` holds a committed Spark write (its ``_SUCCESS`` marker), on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+
+def write_once(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> bool:
+    """Write ``df`` to ``target`` unless a committed write is already there; returns whether it wrote."""
+    if committed(df.sparkSession, target):
+        return False
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
+    return True
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch to ``path/batch_id=<n>`` once; a replay of a committed batch writes nothing."""
+    write_once(df, os.path.join(path, f"{BATCH_COL}={batch_id}"), partition_by)
 
 
-def write_labelled(df: DataFrame, path: str, label_col: str = "label", mode: str = "overwrite") -> None:
+def write_labelled(df: DataFrame, path: str, label_col: str = "label", mode: str = "errorifexists") -> None:
     """Send every label's rows to its own folder ``path/<label_col>=<label>`` in one job over one read."""
     df.write.mode(mode).partitionBy(label_col).parquet(path)
 
@@ -44,8 +61,8 @@ def merge_into_versioned(batch: DataFrame, batch_id: int, root: str, initial: Da
     Snapshot ``n`` is snapshot ``n - 1`` (or ``initial`` for the first batch)
     with the batch merged in by :func:`~streamkeel.operators.upsert.merge_latest`.
     Snapshot ``n - 1`` exists whenever batch ``n`` runs, because a batch is
-    committed only after its write; a replayed batch rewrites its own snapshot
-    from the same inputs, so replaying changes nothing.
+    committed only after its write; a replay finds its snapshot committed and
+    reads it back, so replaying changes nothing.
     """
     spark = batch.sparkSession
     if batch_id == 0:
@@ -57,7 +74,7 @@ def merge_into_versioned(batch: DataFrame, batch_id: int, root: str, initial: Da
     else:
         current = spark.read.parquet(version_path(root, batch_id - 1))
     merged = merge_latest(current, batch, key, value, order)
-    merged.write.mode("overwrite").parquet(version_path(root, batch_id))
+    write_once(merged, version_path(root, batch_id))
     return spark.read.parquet(version_path(root, batch_id))
 
 
