@@ -106,3 +106,23 @@ def clock_fault_readings(spark: SparkSession, data_dir: str, max_offset_seconds:
     return r.select("seq", "id", "ts", "received_at", offset.alias("offset_seconds")).where(
         F.abs(F.col("offset_seconds")) > max_offset_seconds
     )
+
+
+def write_parsed(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Land parsed lines in one pass: typed readings under ``ok=true`` and bad lines under ``ok=false``.
+
+    Good rows carry seq, file, landed_at, id, ts, temperature and event_date;
+    bad rows carry seq, file, landed_at and the line as ``text``.  One job reads
+    the lines once and writes both partitions of the table.
+    """
+    lines = tables.sensor_lines(spark, data_dir)
+    parsed = records.parse_readings(lines, "line", "trimmed", keep=("seq", "file", "landed_at", "line"))
+    ok = F.col("ok")
+    out = parsed.select(
+        "seq", "file", "landed_at",
+        F.when(~ok, F.col("line")).alias("text"),
+        "id", "ts", "temperature",
+        F.to_date(F.timestamp_seconds("ts")).alias("event_date"),
+        "ok",
+    )
+    out.write.partitionBy("ok").parquet(root)

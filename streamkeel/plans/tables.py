@@ -88,3 +88,26 @@ def kafka_csv_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole topic table, read back by name."""
     kafka_csv_table(spark, data_dir)
     return spark.table(TOPIC_TABLE)
+
+
+def write_sql_outputs(spark: SparkSession, data_dir: str, root: str, sensor: str = SENSOR) -> dict[str, str]:
+    """Write the SQL job's outputs over the CSV table, each under its own label folder in ``root``.
+
+    ``selected``: all columns of one sensor's rows; ``projected``: their id and
+    temperature; ``counts``: rows per id; ``changelog``: the per-id count as a
+    retract changelog.  Returns label -> folder.
+    """
+    import os
+
+    csv_table(spark, data_dir)
+    outputs = {
+        "selected": spark.sql(f"SELECT * FROM {CSV_TABLE} WHERE id = :sensor", args={"sensor": sensor}),
+        "projected": spark.sql(f"SELECT id, temperature FROM {CSV_TABLE} WHERE id = :sensor", args={"sensor": sensor}),
+        "counts": spark.sql(COUNT_PER_ID_SQL.format(view=CSV_TABLE)),
+        "changelog": sql_filter_count_retract(spark, data_dir),
+    }
+    folders = {}
+    for label, df in outputs.items():
+        folders[label] = os.path.join(root, f"label={label}")
+        df.write.parquet(folders[label])
+    return folders

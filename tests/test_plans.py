@@ -60,3 +60,29 @@ def test_labelled_outputs_land_in_their_own_folders(spark, data_root, scratch_di
     write_labelled(df, out)
     assert sorted(d for d in os.listdir(out) if d.startswith("label=")) == ["label=high", "label=input"]
     assert spark.read.parquet(os.path.join(out, "label=input")).count() == df.where("label = 'input'").count()
+
+
+def test_sql_outputs_each_under_own_label(spark, data_root, scratch_dir):
+    from streamkeel.plans.tables import sql_filter_count_retract, write_sql_outputs
+
+    d = os.path.join(data_root, "sf0.001")
+    folders = write_sql_outputs(spark, d, os.path.join(scratch_dir, "sql"))
+    assert set(folders) == {"selected", "projected", "counts", "changelog"}
+    selected = spark.read.parquet(folders["selected"])
+    assert selected.columns == ["seq", "id", "ts", "temperature"] and selected.where("id <> 'sensor_1'").count() == 0
+    assert spark.read.parquet(folders["projected"]).count() == selected.count()
+    assert spark.read.parquet(folders["changelog"]).count() == sql_filter_count_retract(spark, d).count()
+
+
+def test_parsed_lines_land_in_one_pass(spark, data_root, scratch_dir):
+    from streamkeel.plans.readings import land_readings_table, parse_readings, write_parsed
+
+    d = os.path.join(data_root, "sf0.001")
+    root = os.path.join(scratch_dir, "parsed")
+    write_parsed(spark, d, root)
+    good = spark.read.parquet(os.path.join(root, "ok=true")).select("seq", "file", "landed_at", "id", "ts", "temperature", "event_date")
+    from compare import diff, spark_table
+
+    assert diff(spark_table(good), spark_table(land_readings_table(spark, d))) is None
+    bad = spark.read.parquet(os.path.join(root, "ok=false"))
+    assert bad.count() == parse_readings(spark, d).where("not ok").count() and bad.where("text IS NULL").count() == 0
