@@ -113,7 +113,8 @@ def write_parsed(spark: SparkSession, data_dir: str, root: str) -> None:
 
     Good rows carry seq, file, landed_at, id, ts, temperature and event_date;
     bad rows carry seq, file, landed_at and the line as ``text``.  One job reads
-    the lines once and writes both partitions of the table.
+    the lines once and writes both partitions; read ``root/ok=true`` for the
+    readings and ``root/ok=false`` for the quarantine.
     """
     lines = tables.sensor_lines(spark, data_dir)
     parsed = records.parse_readings(lines, "line", "trimmed", keep=("seq", "file", "landed_at", "line"))
