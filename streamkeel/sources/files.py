@@ -49,3 +49,14 @@ def register_csv_table(lines: DataFrame, name: str, line_col: str = "line", keep
     table.createOrReplaceTempView(name)
     quarantine = rows.where(~F.col("ok")).select(*keep, F.col(line_col).alias("text"))
     return table, quarantine
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, streaming: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Headerless ``id,ts,temperature`` CSV files under ``path`` as the typed view ``name``, and the quarantine.
+
+    Lines are read as text (a stream of newly landed files when ``streaming``)
+    and parsed with the strict CSV rules, so the same rules hold for files,
+    landed-line tables and topic values.  Rows keep their source ``file``.
+    """
+    lines = stream_text(spark, path) if streaming else scan_text(spark, path)
+    return register_csv_table(lines.withColumnRenamed("value", "line"), name, "line", keep=("file",))

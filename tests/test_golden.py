@@ -174,3 +174,31 @@ def test_text_files_as_lines_and_word_count(spark, tmp_path):
     assert sorted({r.file.rsplit("/", 1)[-1] for r in lines.collect()}) == ["a.txt", "b.txt"]
     counts = {r.word: r.cnt for r in words.word_count(lines).collect()}
     assert counts == {"hello": 2, "world": 1, "java": 1, "": 1, "how": 1, "are": 1, "you": 1}
+
+
+def test_csv_files_as_named_table(spark, tmp_path):
+    from streamkeel.sources.files import read_csv_table
+
+    # made-up landed CSV files with a header, a padded line and an empty id
+    (tmp_path / "a.csv").write_text("id,ts,temperature\nsensor_1,100,20.5\nsensor_2, 101,21.0\n")
+    (tmp_path / "b.csv").write_text(",102,NaN\nsensor_1,103,1e1\n")
+    table, bad = read_csv_table(spark, str(tmp_path), "landed_csv")
+    got = sorted((r.id or "", r.ts) for r in spark.sql("SELECT * FROM landed_csv").collect())
+    assert got == [("", 102), ("sensor_1", 100), ("sensor_1", 103)]
+    assert sorted(r.text for r in bad.collect()) == ["id,ts,temperature", "sensor_2, 101,21.0"]
+
+
+def test_process_windows_hands_each_window_to_a_function(sample):
+    import pandas as pd
+
+    from streamkeel.operators.time_windows import process_windows, window_rows
+
+    def report(key, start, end, rows):
+        # one text line per window, without the key
+        return pd.DataFrame({"line": [f"{start}~{end} window holds {len(rows)} rows"], "first_seq": [int(rows["seq"].iloc[0])]})
+
+    out = process_windows(sample, report, "line string, first_seq long", "10 seconds")
+    lines = {r.first_seq: r.line for r in out.collect()}
+    expected = {r.seqs[0]: r.cnt for r in window_rows(sample, "10 seconds").collect()}
+    assert set(lines) == set(expected)
+    assert all(lines[s].endswith(f"holds {n} rows") for s, n in expected.items())
