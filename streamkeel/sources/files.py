@@ -18,8 +18,15 @@ def scan_text(spark: SparkSession, path: str, with_file: bool = True) -> DataFra
     return df.select("value", F.col("_metadata.file_path").alias("file")) if with_file else df
 
 
-def stream_text(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, with_file: bool = True) -> DataFrame:
-    """Newly landed text files in ``folder`` as a stream of lines; each file is taken up once."""
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
+def stream_text(spark: SparkSession, folder: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER, with_file: bool = True) -> DataFrame:
+    """Newly landed text files in ``folder`` as a stream of lines; each file is taken up once.
+
+    Micro-batches take at most ``max_files_per_trigger`` files (also under
+    ``availableNow``), which bounds what a stateful operator sees of one key per batch.
+    """
     ensure_utc(spark)
     reader = spark.readStream.format("text")
     if max_files_per_trigger:

@@ -20,8 +20,13 @@ TEXT_TOPIC = "text-lines"
 BROKER_ORDER = ("_broker_us", "partition", "offset")
 
 
-def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str], starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Subscribe to ``topics`` from the earliest offsets; progress is kept in the query checkpoint."""
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str], starting_offsets: str = "earliest",
+                 max_offsets_per_trigger: int | None = 10_000_000) -> DataFrame:
+    """Subscribe to ``topics`` from the earliest offsets; progress is kept in the query checkpoint.
+
+    Micro-batches take at most ``max_offsets_per_trigger`` records, which
+    bounds what a stateful operator sees of one key per batch.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
