@@ -44,6 +44,18 @@ MIN_ROWS_PER_BUCKET = 250_000
 MAX_BUCKETS_CONF = "streamkeel.scan.maxBuckets"
 
 
+def spread_ties(major: str, minor: str) -> Column:
+    """A double that never decreases along the order (major, minor): ``major + g(minor)`` with g in (0, 1).
+
+    g is a strictly increasing map of any integer into (0, 1), so rows sharing
+    one ``major`` value (many readings stamped with the same second, a long
+    line of tokens) still spread over several buckets.  Rounding to a double
+    keeps the order non-decreasing, which is all bucketing needs; the exact
+    order is restored by sorting on (major, minor) inside each bucket.
+    """
+    return F.col(major).cast("double") + (F.lit(0.5) + F.atan(F.col(minor).cast("double") / F.lit(1e12)) / F.lit(math.pi))
+
+
 def _setting(df: DataFrame, key: str, default: int) -> int:
     value = df.sparkSession.conf.get(key, None)
     return int(value) if value else default
@@ -71,7 +83,7 @@ class Running:
 
 def bucket_count(
     df: DataFrame,
-    order_col: str,
+    order_col: str | Column,
     rows_per_bucket: int | None = None,
     max_buckets: int | None = None,
     min_buckets: int = 1,
@@ -96,24 +108,28 @@ def bucket_count(
         row = per_key.agg(F.sum("_rows").alias("n"), F.max("_rows").alias("hot")).first()
         n, hottest = int(row["n"] or 0), int(row["hot"] or 0)
     else:
-        n = hottest = df.select(order_col).count()
+        n = hottest = df.select(_as_col(order_col)).count()
     wanted = math.ceil(hottest / rows_per_bucket) if hottest > rows_per_bucket else 1
     return min(max_buckets, max(wanted, min(min_buckets, n // MIN_ROWS_PER_BUCKET)))
 
 
-def split_points(df: DataFrame, order_col: str, buckets: int) -> list[float]:
+def _as_col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def split_points(df: DataFrame, order_col: str | Column, buckets: int) -> list[float]:
     """Equi-depth split points cutting ``order_col`` into ``buckets`` ranges (one ``percentile_approx`` job)."""
     if buckets <= 1:
         return []
     grid = [i / buckets for i in range(1, buckets)]
     accuracy = max(10_000, 50 * buckets)
-    q = df.agg(F.percentile_approx(F.col(order_col).cast("double"), grid, accuracy)).first()[0]
+    q = df.agg(F.percentile_approx(_as_col(order_col).cast("double"), grid, accuracy)).first()[0]
     return sorted({float(p) for p in (q or []) if p is not None})
 
 
 def bucket_bounds(
     df: DataFrame,
-    order_col: str,
+    order_col: str | Column,
     rows_per_bucket: int | None = None,
     max_buckets: int | None = None,
     min_buckets: int = 1,
@@ -128,7 +144,7 @@ def bucket_bounds(
     return split_points(df, order_col, bucket_count(df, order_col, rows_per_bucket, max_buckets, min_buckets, keys))
 
 
-def with_bucket(df: DataFrame, order_col: str, bounds: list[float]) -> DataFrame:
+def with_bucket(df: DataFrame, order_col: str | Column, bounds: list[float]) -> DataFrame:
     """Add the index of the bucket holding ``order_col``: the number of split points at or below it.
 
     Monotone in the order column, so every bucket is a contiguous range.  The
@@ -140,7 +156,7 @@ def with_bucket(df: DataFrame, order_col: str, bounds: list[float]) -> DataFrame
 
     tmp = "_bucket_order"
     splits = [-math.inf, *bounds, math.inf]
-    staged = df.withColumn(tmp, F.col(order_col).cast("double"))
+    staged = df.withColumn(tmp, _as_col(order_col).cast("double"))
     out = Bucketizer(splits=splits, inputCol=tmp, outputCol=BUCKET, handleInvalid="keep").transform(staged)
     return out.withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(tmp)
 
@@ -176,6 +192,7 @@ def ordered_scan(
     max_buckets: int | None = None,
     bounds: list[float] | None = None,
     materialize: bool = False,
+    bucket_by: Column | None = None,
 ) -> DataFrame:
     """Add one column per running aggregate, computed per ``keys`` in ``order``.
 
@@ -188,21 +205,24 @@ def ordered_scan(
     scan is bucketed, so the split-point, summary and final passes read it
     instead of recomputing an expensive input (tokens, parsed lines); it also
     cuts the lineage a lost executor would have to replay.
+    ``bucket_by`` is the numeric value buckets cut (default: the first order
+    column); it must never decrease along ``order`` (see :func:`spread_ties`).
     """
+    cut = bucket_by if bucket_by is not None else F.col(order[0])
     if bounds is None:
         # without keys a plain window holds every row in one partition, so a
         # keyless scan over more than a few hundred thousand rows splits into
         # at least one bucket per shuffle partition
         spread = 1 if keys else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = bucket_count(df, order[0], rows_per_bucket, max_buckets, min_buckets=spread, keys=keys)
+        buckets = bucket_count(df, cut, rows_per_bucket, max_buckets, min_buckets=spread, keys=keys)
         if buckets > 1 and materialize:
             df = checkpointed(df)
-        bounds = split_points(df, order[0], buckets)
+        bounds = split_points(df, cut, buckets)
     elif bounds and materialize:
         df = checkpointed(df)
     if not bounds:
         return _direct_scan(df, keys, order, aggregates)
-    data = with_bucket(df, order[0], bounds)
+    data = with_bucket(df, cut, bounds)
     part = [*keys, BUCKET]
 
     # 2. per-(key, bucket) summaries; partial aggregation keeps the shuffle small

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.predicates import above, nan_aware_min
-from .ordered import Running, bucket_bounds, ordered_scan
+from .ordered import Running, bucket_bounds, ordered_scan, spread_ties
 
 
 def seconds_to_timestamp(ts: Column | str) -> Column:
@@ -119,12 +119,13 @@ def sessions(
     """
     rows = df.select(key, ts, order, temperature)
     order_cols = [ts, order]
-    bounds = bucket_bounds(rows, ts, keys=[key], **{k: v for k, v in scan_kw.items() if k in ("rows_per_bucket", "max_buckets")})
-    prev = ordered_scan(rows, [key], order_cols, [Running("_prev", "max", ts, inclusive=False)], bounds=bounds)
+    cut = spread_ties(ts, order)
+    bounds = bucket_bounds(rows, cut, keys=[key], **{k: v for k, v in scan_kw.items() if k in ("rows_per_bucket", "max_buckets")})
+    prev = ordered_scan(rows, [key], order_cols, [Running("_prev", "max", ts, inclusive=False)], bounds=bounds, bucket_by=cut)
     opens = prev.withColumn(
         "_open", (F.col("_prev").isNull() | (F.col(ts) - F.col("_prev") > gap_seconds)).cast("long")
     )
-    numbered = ordered_scan(opens, [key], order_cols, [Running("_session", "sum", "_open")], bounds=bounds)
+    numbered = ordered_scan(opens, [key], order_cols, [Running("_session", "sum", "_open")], bounds=bounds, bucket_by=cut)
     return (
         numbered.groupBy(key, "_session")
         .agg(
@@ -152,7 +153,7 @@ def pauses(df: DataFrame, min_gap_seconds: int = 600, key: str = "id", ts: str =
     split over buckets of event time like every other.
     """
     rows = df.where(F.col(ts).isNotNull()).select(key, ts, order)
-    prev = ordered_scan(rows, [key], [ts, order], [Running("_prev", "max", ts, inclusive=False)], **scan_kw)
+    prev = ordered_scan(rows, [key], [ts, order], [Running("_prev", "max", ts, inclusive=False)], bucket_by=spread_ties(ts, order), **scan_kw)
     gap = F.col(ts) - F.col("_prev")
     return prev.where(gap > min_gap_seconds).select(
         key,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import contains, nonword_tokens, space_tokens
-from .ordered import position_in_key
+from .ordered import position_in_key, spread_ties
 
 TOKENIZERS = {"space": space_tokens, "nonword": nonword_tokens}
 
@@ -34,6 +34,7 @@ def running_word_count(df: DataFrame, text: str = "value", order: str = "line_no
     """
     tokens = tokenize(df, text, how, keep=(order,), word=word, with_position=True)
     scan_kw.setdefault("materialize", True)
+    scan_kw.setdefault("bucket_by", spread_ties(order, "pos"))
     counted = position_in_key(tokens, [word], [order, "pos"], name=count_name, **scan_kw)
     return counted.select(order, "pos", word, F.col(count_name).cast("long").alias(count_name))
 

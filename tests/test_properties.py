@@ -121,3 +121,21 @@ def test_sessions_match_model(spark, tiny_buckets, rows):
         for r in sessions(df, 60).collect()
     }
     assert got == want
+
+
+def test_rows_with_one_timestamp_spread_over_buckets(spark, tiny_buckets):
+    from pyspark.sql import functions as F
+
+    from streamkeel.operators.ordered import bucket_bounds, spread_ties, with_bucket
+    from streamkeel.operators.time_windows import sessions
+
+    # made-up stuck sensor: 300 readings stamped with the same second, plus a few others
+    rows = [(i + 1, "stuck", 1000, float(i % 7)) for i in range(300)] + [(1000 + i, "other", 5000 + 100 * i, 1.0) for i in range(5)]
+    df = spark.createDataFrame(rows, "seq long, id string, ts long, temperature double")
+    cut = spread_ties("ts", "seq")
+    bounds = bucket_bounds(df, cut, keys=["id"])
+    used = with_bucket(df.where("id = 'stuck'"), cut, bounds).select("_bucket").distinct().count()
+    assert used > 10
+    out = {r.id: (r.cnt, r.temperature) for r in sessions(df, 60).where("id = 'stuck'").collect()}
+    assert out == {"stuck": (300, 0.0)}
+    assert sessions(df, 60).where("id = 'other'").agg(F.sum("cnt")).first()[0] == 5
