@@ -16,10 +16,19 @@ from ..functions.predicates import above, nan_aware_min
 from .ordered import Running, bucket_bounds, ordered_scan, spread_ties
 
 
+# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC: the span a TIMESTAMP renders.
+MIN_SECONDS = -62135596800
+MAX_SECONDS = 253402300799
+
+
 def seconds_to_timestamp(ts: Column | str) -> Column:
-    """Epoch seconds as a TIMESTAMP (rendered in the session time zone, UTC for these jobs)."""
+    """Epoch seconds as a TIMESTAMP (rendered in the session time zone, UTC for these jobs).
+
+    A value outside years 1 to 9999 (a corrupt clock) gives null instead of
+    failing the whole job with an overflow.
+    """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_seconds(ts)
+    return F.when(ts.between(MIN_SECONDS, MAX_SECONDS), F.timestamp_seconds(ts))
 
 
 def window_first_min(
@@ -48,6 +57,44 @@ def window_first_min(
     )
 
 
+def event_windows_first_min(
+    df: DataFrame,
+    size_seconds: int,
+    slide_seconds: int | None = None,
+    key: str = "id",
+    order: str = "seq",
+    ts: str = "ts",
+    temperature: str = "temperature",
+) -> DataFrame:
+    """Per key and event-time window of epoch seconds ``[start, start + size)``: first-arrived ts, minimum, count.
+
+    Windows start at multiples of ``slide_seconds`` (default: tumbling).  Each
+    row is exploded into the starts of the windows holding it and the result
+    is a grouped aggregate on (key, start), computed on integers; only the
+    output bounds become timestamps, so every row counts even when its clock
+    is corrupt (its bounds are then null).
+    """
+    slide = slide_seconds or size_seconds
+    last = F.col(ts) - F.pmod(F.col(ts), F.lit(slide))
+    first = last - F.lit(((size_seconds - 1) // slide) * slide)
+    starts = F.sequence(first, last, F.lit(slide).cast("long"))
+    exploded = df.select(key, order, ts, temperature, F.explode(starts).alias("_start"))
+    if size_seconds % slide:
+        exploded = exploded.where(F.col(ts) < F.col("_start") + size_seconds)
+    return (
+        exploded.groupBy(key, "_start")
+        .agg(F.min_by(ts, order).alias(ts), nan_aware_min(temperature).alias(temperature), F.count(F.lit(1)).alias("cnt"))
+        .select(
+            key,
+            seconds_to_timestamp("_start").alias("window_start"),
+            seconds_to_timestamp(F.col("_start") + size_seconds).alias("window_end"),
+            ts,
+            temperature,
+            "cnt",
+        )
+    )
+
+
 def hourly_high_counts(df: DataFrame, key: str = "id", ts: str = "ts", col: str = "temperature", threshold: float = 30.0, size: str = "1 hour") -> DataFrame:
     """Per key and event-time window, readings above the threshold beside all readings; windows with a hot reading only."""
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.predicates import above
 from ..operators import aggregates as agg
 from ..operators import records
-from ..operators.time_windows import hourly_high_counts
+from ..operators.time_windows import hourly_high_counts, seconds_to_timestamp
 from ..sources import messages, tables
 
 THRESHOLD = 30.0
@@ -24,7 +24,7 @@ def land_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good lines as typed readings with arrival order, source file and UTC event date (the partition column)."""
     lines = tables.sensor_lines(spark, data_dir)
     good = records.good_readings(lines, "line", "trimmed", keep=("seq", "file", "landed_at"))
-    return good.withColumn("event_date", F.to_date(F.timestamp_seconds("ts")))
+    return good.withColumn("event_date", F.to_date(seconds_to_timestamp("ts")))
 
 
 def threshold_alert_stream(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
@@ -123,7 +123,7 @@ def write_parsed(spark: SparkSession, data_dir: str, root: str) -> None:
         "seq", "file", "landed_at",
         F.when(~ok, F.col("line")).alias("text"),
         "id", "ts", "temperature",
-        F.to_date(F.timestamp_seconds("ts")).alias("event_date"),
+        F.to_date(seconds_to_timestamp("ts")).alias("event_date"),
         "ok",
     )
     out.write.partitionBy("ok").parquet(root)

@@ -32,16 +32,14 @@ def count_window_min_stream(spark: SparkSession, data_dir: str, size: int = 9, s
     return count_windows.count_window(good, size, slide, materialize=True)
 
 
-def time_window_tumbling(spark: SparkSession, data_dir: str, size: str = "15 seconds") -> DataFrame:
+def time_window_tumbling(spark: SparkSession, data_dir: str, size_seconds: int = 15) -> DataFrame:
     """Per sensor and 15-second event-time window: first-arrived ts, minimum temperature, count."""
-    r = _readings_with_values(spark, data_dir)
-    return time_windows.window_first_min(r, F.timestamp_seconds("ts"), size)
+    return time_windows.event_windows_first_min(_readings_with_values(spark, data_dir), size_seconds)
 
 
-def time_window_sliding(spark: SparkSession, data_dir: str, size: str = "15 seconds", slide: str = "5 seconds") -> DataFrame:
+def time_window_sliding(spark: SparkSession, data_dir: str, size_seconds: int = 15, slide_seconds: int = 5) -> DataFrame:
     """Per sensor, 15-second event-time windows every 5 seconds: first-arrived ts, minimum, count."""
-    r = _readings_with_values(spark, data_dir)
-    return time_windows.window_first_min(r, F.timestamp_seconds("ts"), size, slide)
+    return time_windows.event_windows_first_min(_readings_with_values(spark, data_dir), size_seconds, slide_seconds)
 
 
 def session_window(spark: SparkSession, data_dir: str, gap_seconds: int = 60) -> DataFrame:

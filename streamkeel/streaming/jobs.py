@@ -63,7 +63,7 @@ def parse_and_quarantine(stream: DataFrame, good_path: str, quarantine_path: str
             if threshold is not None:
                 good = records.filter_threshold(good, threshold)
             if "event_date" in partition_by:
-                good = good.withColumn("event_date", F.to_date(F.timestamp_seconds("ts")))
+                good = good.withColumn("event_date", F.to_date(seconds_to_timestamp("ts")))
             table_sinks.write_batch(good, good_path, batch_id, partition_by)
             bad = batch.where(~F.col("ok")).select(*[c for c in keep if c in ("seq", "file")], F.col("line").alias("text"))
             table_sinks.write_batch(bad, quarantine_path, batch_id)

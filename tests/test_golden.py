@@ -202,3 +202,14 @@ def test_process_windows_hands_each_window_to_a_function(sample):
     expected = {r.seqs[0]: r.cnt for r in window_rows(sample, "10 seconds").collect()}
     assert set(lines) == set(expected)
     assert all(lines[s].endswith(f"holds {n} rows") for s, n in expected.items())
+
+
+def test_corrupt_clock_does_not_fail_jobs(spark):
+    # made-up reading with a clock value far beyond year 9999
+    df = spark.createDataFrame([(1, "a", 10**15, 1.0), (2, "a", 100, 2.0)], SCHEMA)
+    windows = time_windows.event_windows_first_min(df, 15).collect()
+    assert len(windows) == 2 and sum(w.cnt for w in windows) == 2
+    # the corrupt reading arrives first and pushes the watermark far ahead, so the next one is late
+    counts = event_time.event_window_count(df, 10, 5).collect()
+    assert [(c.window_start is None, c.cnt) for c in counts] == [(True, 1)]
+    assert [r.seq for r in event_time.late_rows(df, 10, 5).collect()] == [2]
