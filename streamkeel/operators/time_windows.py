@@ -95,32 +95,34 @@ def event_windows_first_min(
     )
 
 
-def hourly_high_counts(df: DataFrame, key: str = "id", ts: str = "ts", col: str = "temperature", threshold: float = 30.0, size: str = "1 hour") -> DataFrame:
+def hourly_high_counts(df: DataFrame, key: str = "id", ts: str = "ts", col: str = "temperature", threshold: float = 30.0, size_seconds: int = 3600) -> DataFrame:
     """Per key and event-time window, readings above the threshold beside all readings; windows with a hot reading only."""
+    start = F.col(ts) - F.pmod(F.col(ts), F.lit(size_seconds))
     return (
         df.where(F.col(ts).isNotNull())
-        .groupBy(key, F.window(seconds_to_timestamp(ts), size).alias("w"))
+        .groupBy(key, start.alias("_start"))
         .agg(F.sum(above(col, threshold).cast("long")).alias("cnt_high"), F.count(F.lit(1)).alias("cnt"))
         .where(F.col("cnt_high") > 0)
-        .select(key, F.col("w.start").alias("window_start"), "cnt_high", "cnt")
+        .select(key, seconds_to_timestamp("_start").alias("window_start"), "cnt_high", "cnt")
     )
 
 
-def window_rows(df: DataFrame, size: str = "10 seconds", key: str = "id", ts: str = "ts", order: str = "seq", value: str = "temperature") -> DataFrame:
+def window_rows(df: DataFrame, size_seconds: int = 10, key: str = "id", ts: str = "ts", order: str = "seq", value: str = "temperature") -> DataFrame:
     """Per key and event-time window: the rows' order values and values as lists in arrival order.
 
     The lists are the output itself, so each window's rows meet in one place;
-    a window is as large as one sensor's readings in ``size`` of event time.
+    a window is as large as one sensor's readings in ``size_seconds`` of event time.
     """
     rows = F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
+    start = F.col(ts) - F.pmod(F.col(ts), F.lit(size_seconds))
     return (
         df.where(F.col(ts).isNotNull())
-        .groupBy(key, F.window(seconds_to_timestamp(ts), size).alias("w"))
+        .groupBy(key, start.alias("_start"))
         .agg(rows.alias("_rows"))
         .select(
             key,
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
+            seconds_to_timestamp("_start").alias("window_start"),
+            seconds_to_timestamp(F.col("_start") + size_seconds).alias("window_end"),
             F.col("_rows.o").alias(f"{order}s"),
             F.col("_rows.v").alias(f"{value}s"),
             F.size("_rows").cast("long").alias("cnt"),
@@ -128,14 +130,18 @@ def window_rows(df: DataFrame, size: str = "10 seconds", key: str = "id", ts: st
     )
 
 
-def process_windows(df: DataFrame, fn, schema: str, size: str = "10 seconds", key: str = "id", ts: str = "ts", order: str = "seq") -> DataFrame:
+def process_windows(df: DataFrame, fn, schema: str, size_seconds: int = 10, key: str = "id", ts: str = "ts", order: str = "seq") -> DataFrame:
     """Hand each (key, event-time window) with its bounds and rows in arrival order to ``fn``.
 
     ``fn(key, start, end, rows: pandas.DataFrame) -> pandas.DataFrame`` may emit
     any number of rows of ``schema``.  Runs as ``applyInPandas`` on one group per window.
     """
-    w = F.window(seconds_to_timestamp(ts), size)
-    staged = df.where(F.col(ts).isNotNull()).withColumn("_ws", w.start).withColumn("_we", w.end)
+    start = F.col(ts) - F.pmod(F.col(ts), F.lit(size_seconds))
+    staged = (
+        df.where(F.col(ts).isNotNull())
+        .withColumn("_ws", seconds_to_timestamp(start))
+        .withColumn("_we", seconds_to_timestamp(start + size_seconds))
+    )
 
     def per_window(pdf):
         pdf = pdf.sort_values(order, kind="stable")

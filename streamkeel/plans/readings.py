@@ -55,7 +55,7 @@ def latest_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_readings_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and event-time hour with a hot reading: hot readings beside all readings."""
     r = tables.sensor_readings(spark, data_dir).select("id", "ts", "temperature")
-    return hourly_high_counts(r, threshold=THRESHOLD)
+    return hourly_high_counts(r, threshold=THRESHOLD, size_seconds=3600)
 
 
 def high_low_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,10 +55,10 @@ def processing_time_window_min(spark: SparkSession, data_dir: str, size: str = "
     return time_windows.window_first_min(r, F.col("received_at"), size)
 
 
-def process_window_rows(spark: SparkSession, data_dir: str, size: str = "10 seconds") -> DataFrame:
+def process_window_rows(spark: SparkSession, data_dir: str, size_seconds: int = 10) -> DataFrame:
     """Per sensor and 10-second event-time window: its rows' seqs and temperatures in arrival order."""
     r = tables.sensor_readings(spark, data_dir).select("seq", "id", "ts", "temperature")
-    return time_windows.window_rows(r, size)
+    return time_windows.window_rows(r, size_seconds)
 
 
 def first_ts_min_temperature(acc: tuple, row: tuple) -> tuple:

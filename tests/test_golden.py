@@ -197,9 +197,9 @@ def test_process_windows_hands_each_window_to_a_function(sample):
         # one text line per window, without the key
         return pd.DataFrame({"line": [f"{start}~{end} window holds {len(rows)} rows"], "first_seq": [int(rows["seq"].iloc[0])]})
 
-    out = process_windows(sample, report, "line string, first_seq long", "10 seconds")
+    out = process_windows(sample, report, "line string, first_seq long", 10)
     lines = {r.first_seq: r.line for r in out.collect()}
-    expected = {r.seqs[0]: r.cnt for r in window_rows(sample, "10 seconds").collect()}
+    expected = {r.seqs[0]: r.cnt for r in window_rows(sample, 10).collect()}
     assert set(lines) == set(expected)
     assert all(lines[s].endswith(f"holds {n} rows") for s, n in expected.items())
 
