@@ -56,6 +56,15 @@ def spread_ties(major: str, minor: str) -> Column:
     return F.col(major).cast("double") + (F.lit(0.5) + F.atan(F.col(minor).cast("double") / F.lit(1e12)) / F.lit(math.pi))
 
 
+def _partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count, or its default parallelism when that is not a number."""
+    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return int(value)
+    except (TypeError, ValueError):
+        return df.sparkSession.sparkContext.defaultParallelism
+
+
 def _setting(df: DataFrame, key: str, default: int) -> int:
     value = df.sparkSession.conf.get(key, None)
     return int(value) if value else default
@@ -213,7 +222,7 @@ def ordered_scan(
         # without keys a plain window holds every row in one partition, so a
         # keyless scan over more than a few hundred thousand rows splits into
         # at least one bucket per shuffle partition
-        spread = 1 if keys else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = 1 if keys else _partitions(df)
         buckets = bucket_count(df, cut, rows_per_bucket, max_buckets, min_buckets=spread, keys=keys)
         if buckets > 1 and materialize:
             df = checkpointed(df)
