@@ -364,3 +364,19 @@ def test_time_and_session_windows_stream_equal_batch_without_late_rows(spark, re
         folder = os.path.join(scratch_dir, name)
         got = run_twice(spark, folder, with_sentinel, "seq", build, schema).where("id <> 'sentinel'")
         assert diff(spark_table(got.select(*want.columns)), spark_table(want)) is None, name
+
+
+def test_topic_alert_messages_stream_equals_batch(spark, data_root, scratch_dir):
+    from streamkeel.plans.messages import kafka_threshold_alerts
+    from streamkeel.sources.messages import SENSOR_TOPIC, topic_readings
+
+    d = os.path.join(data_root, "sf0.001")
+    msgs = tables.sensor_messages(spark, d).withColumn("_pos", F.col("offset"))
+
+    def build(s):
+        recs = topic_readings(s.drop("_pos"), SENSOR_TOPIC, "plain")
+        return records.format_records(records.filter_threshold(recs.where("ok")), keep=("partition", "offset"))
+
+    got = run_twice(spark, scratch_dir, msgs, "_pos", build, tables.SCHEMAS[tables.SENSOR_MESSAGES] + ", _pos BIGINT")
+    want = kafka_threshold_alerts(spark, d)
+    assert diff(spark_table(got.select(*want.columns)), spark_table(want)) is None
