@@ -44,16 +44,27 @@ MIN_ROWS_PER_BUCKET = 250_000
 MAX_BUCKETS_CONF = "streamkeel.scan.maxBuckets"
 
 
-def spread_ties(major: str, minor: str) -> Column:
-    """A double that never decreases along the order (major, minor): ``major + g(minor)`` with g in (0, 1).
-
-    g is a strictly increasing map of any integer into (0, 1), so rows sharing
-    one ``major`` value (many readings stamped with the same second, a long
-    line of tokens) still spread over several buckets.  Rounding to a double
-    keeps the order non-decreasing, which is all bucketing needs; the exact
-    order is restored by sorting on (major, minor) inside each bucket.
+def spread_ties(major: str, minor: str):
+    """A bucket cut that never decreases along the order (major, minor), for ties in ``major``.
+
+    Returns a function of the frame: it reads the range of ``minor`` (one small
+    job) and gives ``major + (minor - lo) / (hi - lo + 1)``, a double in
+    ``[major, major + 1)`` that grows with ``minor``.  Rows sharing one
+    ``major`` value (many readings stamped with the same second, a long line of
+    tokens) then spread over several buckets.  Rounding to a double keeps the
+    value non-decreasing, which is all bucketing needs; the exact order is
+    restored by sorting on (major, minor) inside each bucket.  The job runs
+    only when the scan actually needs buckets.
     """
-    return F.col(major).cast("double") + (F.lit(0.5) + F.atan(F.col(minor).cast("double") / F.lit(1e12)) / F.lit(math.pi))
+
+    def cut(df: DataFrame) -> Column:
+        lo, hi = df.agg(F.min(minor), F.max(minor)).first()
+        if lo is None:
+            return F.col(major).cast("double")
+        span = float(hi) - float(lo) + 1.0
+        return F.col(major).cast("double") + (F.col(minor).cast("double") - F.lit(float(lo))) / F.lit(span)
+
+    return cut
 
 
 def _partitions(df: DataFrame) -> int:
@@ -201,7 +212,7 @@ def ordered_scan(
     max_buckets: int | None = None,
     bounds: list[float] | None = None,
     materialize: bool = False,
-    bucket_by: Column | None = None,
+    bucket_by=None,
 ) -> DataFrame:
     """Add one column per running aggregate, computed per ``keys`` in ``order``.
 
@@ -215,9 +226,10 @@ def ordered_scan(
     instead of recomputing an expensive input (tokens, parsed lines); it also
     cuts the lineage a lost executor would have to replay.
     ``bucket_by`` is the numeric value buckets cut (default: the first order
-    column); it must never decrease along ``order`` (see :func:`spread_ties`).
+    column), or a function of the frame returning it (see :func:`spread_ties`);
+    it must never decrease along ``order``.
     """
-    cut = bucket_by if bucket_by is not None else F.col(order[0])
+    cut = bucket_by if isinstance(bucket_by, Column) else F.col(order[0])
     if bounds is None:
         # without keys a plain window holds every row in one partition, so a
         # keyless scan over more than a few hundred thousand rows splits into
@@ -226,9 +238,13 @@ def ordered_scan(
         buckets = bucket_count(df, cut, rows_per_bucket, max_buckets, min_buckets=spread, keys=keys)
         if buckets > 1 and materialize:
             df = checkpointed(df)
+        if buckets > 1 and bucket_by is not None and not isinstance(bucket_by, Column):
+            cut = bucket_by(df)
         bounds = split_points(df, cut, buckets)
     elif bounds and materialize:
         df = checkpointed(df)
+    elif bounds and bucket_by is not None and not isinstance(bucket_by, Column):
+        raise ValueError("pass the evaluated cut column together with precomputed bounds")
     if not bounds:
         return _direct_scan(df, keys, order, aggregates)
     data = with_bucket(df, cut, bounds)

@@ -129,10 +129,12 @@ def test_rows_with_one_timestamp_spread_over_buckets(spark, tiny_buckets):
     from streamkeel.operators.ordered import bucket_bounds, spread_ties, with_bucket
     from streamkeel.operators.time_windows import sessions
 
-    # made-up stuck sensor: 300 readings stamped with the same second, plus a few others
-    rows = [(i + 1, "stuck", 1000, float(i % 7)) for i in range(300)] + [(1000 + i, "other", 5000 + 100 * i, 1.0) for i in range(5)]
+    # made-up stuck sensor: 300 readings stamped with the same second, with arrival numbers of realistic size
+    base = 50_000_000_000_000
+    rows = [(base + i * 100_000_000, "stuck", 1_678_060_800, float(i % 7)) for i in range(300)]
+    rows += [(base + 10**12 + i, "other", 1_678_065_000 + 100 * i, 1.0) for i in range(5)]
     df = spark.createDataFrame(rows, "seq long, id string, ts long, temperature double")
-    cut = spread_ties("ts", "seq")
+    cut = spread_ties("ts", "seq")(df)
     bounds = bucket_bounds(df, cut, keys=["id"])
     used = with_bucket(df.where("id = 'stuck'"), cut, bounds).select("_bucket").distinct().count()
     assert used > 10
