@@ -34,6 +34,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 BUCKET = "_bucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -202,6 +203,85 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
+# At most this many hot keys are bucketed one by one; beyond it every key is bucketed.
+MAX_HOT_KEYS = 100_000
+
+
+@dataclass(frozen=True)
+class ScanPlan:
+    """How a scan splits its rows: split points of ``cut``, and which keys they apply to.
+
+    ``hot`` holds the keys with more than ``rows_per_bucket`` rows; only their
+    rows are spread over buckets, every other key stays whole in bucket 0
+    (its window is bounded anyway).  ``hot=None`` buckets every key.
+    """
+
+    bounds: list[float]
+    cut: Column
+    hot: DataFrame | None = None
+
+
+def plan_scan(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    *,
+    rows_per_bucket: int | None = None,
+    max_buckets: int | None = None,
+    bucket_by=None,
+    materialize: bool = False,
+) -> tuple[DataFrame, ScanPlan]:
+    """Decide how to split a scan; returns the (possibly checkpointed) input and the plan.
+
+    One job counts rows per key.  Keys holding more than ``rows_per_bucket``
+    rows are hot; there are at most total rows / ``rows_per_bucket`` of them,
+    so their list is small and is broadcast.  Split points are equi-depth over
+    the hot keys' rows only, enough that each (hot key, bucket) holds about
+    ``rows_per_bucket`` rows.  A keyless scan treats all rows as one key and
+    uses at least one bucket per shuffle partition above a few hundred
+    thousand rows.
+    """
+    if rows_per_bucket is None:
+        rows_per_bucket = _setting(df, ROWS_PER_BUCKET_CONF, DEFAULT_ROWS_PER_BUCKET)
+    if max_buckets is None:
+        max_buckets = _setting(df, MAX_BUCKETS_CONF, DEFAULT_MAX_BUCKETS)
+    cut = bucket_by if isinstance(bucket_by, Column) else F.col(order[0])
+    lazy_cut = bucket_by is not None and not isinstance(bucket_by, Column)
+    if not keys:
+        n = df.select(cut).count()
+        wanted = math.ceil(n / rows_per_bucket) if n > rows_per_bucket else 1
+        buckets = min(max_buckets, max(wanted, min(_partitions(df), n // MIN_ROWS_PER_BUCKET)))
+        if buckets <= 1:
+            return df, ScanPlan([], cut)
+        if materialize:
+            df = checkpointed(df)
+        if lazy_cut:
+            cut = bucket_by(df)
+        return df, ScanPlan(split_points(df, cut, buckets), cut)
+
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot_flag = F.col("_rows") > F.lit(rows_per_bucket)
+    # one job lists the hot keys with their row counts (at most MAX_HOT_KEYS + 1 of them)
+    listed = per_key.where(hot_flag).limit(MAX_HOT_KEYS + 1).collect()
+    if not listed:
+        return df, ScanPlan([], cut)
+    if materialize:
+        df = checkpointed(df)
+    hot = None
+    hot_rows_df = df
+    if len(listed) <= MAX_HOT_KEYS:
+        hot_rows = sum(r["_rows"] for r in listed)
+        key_schema = StructType([StructField(f.name, f.dataType, True) for f in df.select(*keys).schema.fields])
+        hot = df.sparkSession.createDataFrame([tuple(r[k] for k in keys) for r in listed], key_schema)
+        hot_rows_df = _null_safe_join(df, F.broadcast(hot.withColumn("_is_hot", F.lit(True))), keys).where("_is_hot")
+    else:
+        hot_rows = int(per_key.where(hot_flag).agg(F.sum("_rows")).first()[0])
+    buckets = min(max_buckets, math.ceil(hot_rows / rows_per_bucket))
+    if lazy_cut:
+        cut = bucket_by(hot_rows_df)
+    return df, ScanPlan(split_points(hot_rows_df, cut, buckets), cut, hot)
+
+
 def ordered_scan(
     df: DataFrame,
     keys: list[str],
@@ -210,7 +290,7 @@ def ordered_scan(
     *,
     rows_per_bucket: int | None = None,
     max_buckets: int | None = None,
-    bounds: list[float] | None = None,
+    plan: ScanPlan | None = None,
     materialize: bool = False,
     bucket_by=None,
 ) -> DataFrame:
@@ -218,7 +298,8 @@ def ordered_scan(
 
     ``order`` must be a total order within a key (for example a unique ``seq``);
     its first column must be numeric and drives the bucketing.  Null keys form
-    one group.  ``bounds`` may be passed to reuse split points across scans.
+    one group.  ``plan`` (from :func:`plan_scan`) may be passed to reuse one
+    split across scans.
     Bucket size defaults to the session setting ``streamkeel.scan.rowsPerBucket``
     (else 2,000,000 rows), capped at ``streamkeel.scan.maxBuckets`` buckets.
     ``materialize=True`` writes the input once to the checkpoint folder when the
@@ -229,25 +310,18 @@ def ordered_scan(
     column), or a function of the frame returning it (see :func:`spread_ties`);
     it must never decrease along ``order``.
     """
-    cut = bucket_by if isinstance(bucket_by, Column) else F.col(order[0])
-    if bounds is None:
-        # without keys a plain window holds every row in one partition, so a
-        # keyless scan over more than a few hundred thousand rows splits into
-        # at least one bucket per shuffle partition
-        spread = 1 if keys else _partitions(df)
-        buckets = bucket_count(df, cut, rows_per_bucket, max_buckets, min_buckets=spread, keys=keys)
-        if buckets > 1 and materialize:
-            df = checkpointed(df)
-        if buckets > 1 and bucket_by is not None and not isinstance(bucket_by, Column):
-            cut = bucket_by(df)
-        bounds = split_points(df, cut, buckets)
-    elif bounds and materialize:
-        df = checkpointed(df)
-    elif bounds and bucket_by is not None and not isinstance(bucket_by, Column):
-        raise ValueError("pass the evaluated cut column together with precomputed bounds")
-    if not bounds:
+    if plan is None:
+        df, plan = plan_scan(
+            df, keys, order, rows_per_bucket=rows_per_bucket, max_buckets=max_buckets,
+            bucket_by=bucket_by, materialize=materialize,
+        )
+    if not plan.bounds:
         return _direct_scan(df, keys, order, aggregates)
-    data = with_bucket(df, cut, bounds)
+    data = with_bucket(df, plan.cut, plan.bounds)
+    if plan.hot is not None:
+        # only hot keys are spread over buckets; every other key stays whole in bucket 0
+        flagged = _null_safe_join(data, F.broadcast(plan.hot.withColumn("_is_hot", F.lit(True))), keys)
+        data = flagged.withColumn(BUCKET, F.when(F.col("_is_hot"), F.col(BUCKET)).otherwise(F.lit(0))).drop("_is_hot")
     part = [*keys, BUCKET]
 
     # 2. per-(key, bucket) summaries; partial aggregation keeps the shuffle small

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.predicates import above, nan_aware_min
-from .ordered import Running, bucket_count, ordered_scan, split_points, spread_ties
+from .ordered import Running, ordered_scan, plan_scan, spread_ties
 
 
 # Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC: the span a TIMESTAMP renders.
@@ -173,14 +173,12 @@ def sessions(
     rows = df.select(key, ts, order, temperature)
     order_cols = [ts, order]
     sizes = {k: v for k, v in scan_kw.items() if k in ("rows_per_bucket", "max_buckets")}
-    buckets = bucket_count(rows, ts, keys=[key], **sizes)
-    cut = spread_ties(ts, order)(rows) if buckets > 1 else F.col(ts)
-    bounds = split_points(rows, cut, buckets)
-    prev = ordered_scan(rows, [key], order_cols, [Running("_prev", "max", ts, inclusive=False)], bounds=bounds, bucket_by=cut)
+    rows, plan = plan_scan(rows, [key], order_cols, bucket_by=spread_ties(ts, order), **sizes)
+    prev = ordered_scan(rows, [key], order_cols, [Running("_prev", "max", ts, inclusive=False)], plan=plan)
     opens = prev.withColumn(
         "_open", (F.col("_prev").isNull() | (F.col(ts) - F.col("_prev") > gap_seconds)).cast("long")
     )
-    numbered = ordered_scan(opens, [key], order_cols, [Running("_session", "sum", "_open")], bounds=bounds, bucket_by=cut)
+    numbered = ordered_scan(opens, [key], order_cols, [Running("_session", "sum", "_open")], plan=plan)
     return (
         numbered.groupBy(key, "_session")
         .agg(
