@@ -8,12 +8,14 @@ a sensor holding a third of all rows would then run in a single task.
 
 ``ordered_scan`` splits the order into equi-depth *buckets* instead:
 
-1. A counting job finds the largest key.  If no key holds more than
-   ``rows_per_bucket`` rows, a plain window per key is already bounded and is
-   used as is.  Otherwise ``percentile_approx`` cuts the first order column
-   into equi-depth buckets, enough that the hot key's share of each bucket
-   fits.  Only the boundaries (at most ``max_buckets`` numbers) reach the
-   driver; a binary search assigns each row its bucket.
+1. A counting job lists the hot keys, those holding more than
+   ``rows_per_bucket`` rows (at most total / ``rows_per_bucket`` of them).  With
+   none, a plain window per key is already bounded and is used as is.
+   Otherwise ``percentile_approx`` cuts the order of the hot keys' rows into
+   equi-depth buckets of about ``rows_per_bucket`` rows; every other key stays
+   whole in bucket 0.  Only the boundaries (at most ``max_buckets`` numbers)
+   and the hot-key list reach the driver; a binary search assigns each row its
+   bucket.
 2. A partial-aggregated ``groupBy(key, bucket)`` summarises every bucket of
    every key.  The summary has at most one row per (key, bucket).
 3. A window over that summary, ordered by bucket, carries each key's totals
@@ -23,7 +25,9 @@ a sensor holding a third of all rows would then run in a single task.
    is not), and a window over ``(key, bucket)`` finishes the scan.  No window
    partition is larger than one bucket.
 
-The result is exact: it equals the single-window plan row for row.
+The result is exact: it equals the single-window plan row for row.  The
+split depends only on the data, so a task re-run after a lost executor
+recomputes the same rows.
 """
 
 from __future__ import annotations
