@@ -286,6 +286,15 @@ def plan_scan(
     return df, ScanPlan(split_points(hot_rows_df, cut, buckets), cut, hot)
 
 
+def assign_buckets(df: DataFrame, keys: list[str], plan: ScanPlan) -> DataFrame:
+    """Add the bucket column of ``plan``: hot keys spread over buckets, every other key in bucket 0."""
+    data = with_bucket(df, plan.cut, plan.bounds)
+    if plan.hot is None:
+        return data
+    flagged = _null_safe_join(data, F.broadcast(plan.hot.withColumn("_is_hot", F.lit(True))), keys)
+    return flagged.withColumn(BUCKET, F.when(F.col("_is_hot"), F.col(BUCKET)).otherwise(F.lit(0))).drop("_is_hot")
+
+
 def ordered_scan(
     df: DataFrame,
     keys: list[str],
@@ -321,11 +330,7 @@ def ordered_scan(
         )
     if not plan.bounds:
         return _direct_scan(df, keys, order, aggregates)
-    data = with_bucket(df, plan.cut, plan.bounds)
-    if plan.hot is not None:
-        # only hot keys are spread over buckets; every other key stays whole in bucket 0
-        flagged = _null_safe_join(data, F.broadcast(plan.hot.withColumn("_is_hot", F.lit(True))), keys)
-        data = flagged.withColumn(BUCKET, F.when(F.col("_is_hot"), F.col(BUCKET)).otherwise(F.lit(0))).drop("_is_hot")
+    data = assign_buckets(df, keys, plan)
     part = [*keys, BUCKET]
 
     # 2. per-(key, bucket) summaries; partial aggregation keeps the shuffle small

@@ -11,10 +11,11 @@ import pickle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from .ordered import BUCKET, bucket_bounds, with_bucket
+from .ordered import BUCKET, assign_buckets, plan_scan
 
 
 def _arrow_schema(schema: str) -> pa.Schema:
@@ -75,12 +76,15 @@ def fold_associative(df: DataFrame, reducer, schema: str, key: str, order: str,
     1. fold every (key, bucket) run separately and keep its total;
     2. fold the totals of earlier buckets per key (one row per bucket) into a carried prefix;
     3. fold each run again, starting from its carried prefix.
-    No group is larger than one bucket of one key.
+    Only hot keys are split (see ``ordered.plan_scan``); no group is larger
+    than one bucket of one key.
     """
     out_schema = _arrow_schema(schema)
-    bounds = bucket_bounds(df, order, keys=[key], **{k: v for k, v in scan_kw.items() if k in ("rows_per_bucket", "max_buckets")})
     cols = list(dict.fromkeys([key, order, *fields]))
-    data = with_bucket(df.select(*cols), order, bounds)
+    sizes = {k: v for k, v in scan_kw.items() if k in ("rows_per_bucket", "max_buckets")}
+    staged, plan = plan_scan(df.select(*cols), [key], [order], **sizes)
+    bounds = plan.bounds
+    data = assign_buckets(staged, [key], plan) if bounds else staged.withColumn(BUCKET, F.lit(0))
     key_type = df.schema[key].dataType.simpleString()
     total_schema = f"{key} {key_type}, {BUCKET} int, _total binary"
     carry_schema = f"{key} {key_type}, {BUCKET} int, _carry binary"
