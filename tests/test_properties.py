@@ -141,3 +141,18 @@ def test_rows_with_one_timestamp_spread_over_buckets(spark, tiny_buckets):
     out = {r.id: (r.cnt, r.temperature) for r in sessions(df, 60).where("id = 'stuck'").collect()}
     assert out == {"stuck": (300, 0.0)}
     assert sessions(df, 60).where("id = 'other'").agg(F.sum("cnt")).first()[0] == 5
+
+
+def test_null_hot_key_is_bucketed_exactly(spark, tiny_buckets):
+    # made-up rows: the null id is the hot group
+    data = [(10 * (i + 1), None if i % 3 else "a", 100 + i, 1.0) for i in range(90)]
+    df = spark.createDataFrame(data, "seq long, id string, ts long, temperature double")
+    counts, want = {}, []
+    for seq, k, ts, t in data:
+        counts[k] = counts.get(k, 0) + 1
+        n = counts[k]
+        if n > 1:
+            want.append((seq, False, k, n - 1))
+        want.append((seq, True, k, n))
+    got = sorted((tuple(r) for r in keyed.retract_changelog(df).collect()), key=lambda r: (r[0], r[1]))
+    assert got == sorted(want, key=lambda r: (r[0], r[1]))
