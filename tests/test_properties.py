@@ -156,3 +156,12 @@ def test_null_hot_key_is_bucketed_exactly(spark, tiny_buckets):
         want.append((seq, True, k, n))
     got = sorted((tuple(r) for r in keyed.retract_changelog(df).collect()), key=lambda r: (r[0], r[1]))
     assert got == sorted(want, key=lambda r: (r[0], r[1]))
+
+
+def test_many_hot_keys_fall_back_to_bucketing_every_key(spark, tiny_buckets, monkeypatch):
+    from streamkeel.operators import ordered
+
+    monkeypatch.setattr(ordered, "MAX_HOT_KEYS", 0)
+    rows = [("hot" if i % 2 else f"k{i % 5}", i, 1.0) for i in range(80)]
+    df, data = frame(spark, rows)
+    assert {(r.id, r.n, r.ts, norm(r.temperature)) for r in count_windows.count_window(df, 9, 3).collect()} == model_count_window(data, 9, 3)
