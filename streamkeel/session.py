@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -17,19 +21,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage that every executor and the
-    driver can reach.  It is read from the session; callers that run without it
-    (tests, a laptop) must set it themselves before calling a streaming job.
+    driver can reach, and a session without it is refused: files in a machine's
+    own temp folder would be lost to the other machines.  A local session runs
+    on one machine, so there a fresh temp folder is set for it.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="streamkeel-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at shared storage before running streaming jobs"
-        )
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at storage that all executors share")
     return root
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder under :func:`checkpoint_root` and read back.
+
+    Cuts the lineage a lost executor would have to replay, and gives the
+    planner the measured size, so that it broadcasts a join side only when the
+    side is known to be small.
+    """
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(app: str = "streamkeel", cores: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings the jobs expect (UTC, AQE, few shuffle partitions)."""
     builder = (
