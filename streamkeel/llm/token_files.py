@@ -98,7 +98,7 @@ def unpack_file(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
 
 
 class WordEncoder:
-    """Token ids of whole texts by a tokenizer that never joins what ASCII white space parts.
+    """Token ids of whole texts by a tokenizer that lower-cases them and cuts them at white space and before stops.
 
     Each distinct word is encoded once while it is remembered, many at a time.
     """
@@ -117,14 +117,23 @@ class WordEncoder:
         at = np.searchsorted([start for start, _ in found.offsets], starts).tolist()
         self.known.update((w, ids[s:e].tobytes()) for w, s, e in zip(words, at, at[1:]))
 
+    @staticmethod
+    def _parts(word: bytes) -> tuple[bytes, bytes]:
+        """Letters and the stops after them, which the tokenizer parts; capitals don't count for it."""
+        core = word.rstrip(b".,")
+        return (core.lower(), word[len(core) :]) if core.isalpha() else (word, b"")
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        parts = [t.split() for t in texts]
+        words = [t.split() for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set().union(*parts).difference(self.known))
-        for at in range(0, len(new), WORDS_AT_ONCE):
-            self._learn(new[at : at + WORDS_AT_ONCE])
-        return [b"".join(map(self.known.__getitem__, words)) for words in parts]
+        self.known[b""] = b""
+        new = {w: self._parts(w) for w in set().union(*words).difference(self.known)}
+        unknown = sorted(set().union(*new.values()).difference(self.known))
+        for at in range(0, len(unknown), WORDS_AT_ONCE):
+            self._learn(unknown[at : at + WORDS_AT_ONCE])
+        self.known.update({w: self.known[core] + self.known[stops] for w, (core, stops) in new.items()})
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 def write_token_files(
