@@ -9,7 +9,9 @@ windows have equal anchors, and neighbouring windows mostly share theirs.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from streamkeel.session import stored
 
 #: A stored join side of up to this many bytes goes to every task; a larger one is joined by an exchange of both sides.
 BROADCAST_BYTES = 64 << 20
+#: Stands for a missing id.
+NO_ID = -(1 << 63)
 
 _random = np.random.default_rng(20)
 _BYTE = _random.integers(1, 1 << 63, 256, np.uint64)
@@ -59,10 +63,9 @@ def _alive(words: np.ndarray, window: int, length: int, repeated: np.ndarray | N
 
 def _joined(docs: DataFrame, side: DataFrame, column: str, how: str) -> DataFrame:
     """``docs`` with the column of ``side``, one row per id, joined as its measured size allows."""
-    size = side.agg(F.count(F.lit(1)) * 32 + F.coalesce(F.sum(F.expr(f"8L * size({column})")), F.lit(0))).first()[0]
-    side = side.withColumnRenamed("id", "of_id")
-    side = F.broadcast(side) if size <= BROADCAST_BYTES else side
-    return docs.join(side, F.col("id").eqNullSafe(F.col("of_id")), how).select(*docs.columns, column)
+    width = F.octet_length(column) if side.schema[column].dataType.typeName() == "binary" else 8 * F.size(column)
+    size = side.agg(F.count(F.lit(1)) * 32 + F.coalesce(F.sum(width), F.lit(0))).first()[0]
+    return docs.join(F.broadcast(side) if size <= BROADCAST_BYTES else side, "id", how)
 
 
 def _int64(column: pa.Array) -> Iterator[np.ndarray | None]:
@@ -70,7 +73,7 @@ def _int64(column: pa.Array) -> Iterator[np.ndarray | None]:
 
 
 def repeated_windows(docs: DataFrame, window: int, first_length: int) -> DataFrame:
-    """``(id, starts)``: per document, where the windows begin whose words also begin earlier.
+    """``(id, gone)``: per document, which words lie in windows whose words also begin earlier, as packed bits.
 
     ``docs`` has ``id`` (long) and ``text`` (binary).
     """
@@ -112,17 +115,29 @@ def repeated_windows(docs: DataFrame, window: int, first_length: int) -> DataFra
                 at = np.flatnonzero(_alive(words, window, last, None if repeated is None else repeated.view(np.uint64)))
                 if len(at):
                     hashes = rolling_hashes(words, window)[at].view(np.int64)
+                    again = np.ones(len(at), bool)
+                    again[np.unique(hashes, return_index=True)[1]] = False
                     yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(i, len(at)), pa.array(at.astype(np.int32)), pa.array(hashes)], ["id", "start", "window"]
+                        [pa.repeat(i, len(at)), pa.array(at.astype(np.int32)), pa.array(hashes), pa.array(again)],
+                        ["id", "start", "window", "again"],
                     )
 
-    found = stored(alive.mapInArrow(windows, "id long, start int, window long"), "windows")
-    place = F.struct("id", "start")
-    first = stored(
-        found.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "first"
-    )
-    later = found.join(first, "window").where(place > F.col("first"))
-    return later.groupBy("id").agg(F.collect_list("start").alias("starts"))
+    @F.arrow_udf("binary")
+    def covered(starts: pa.Array) -> pa.Array:
+        out = []
+        for at in _int64(starts):
+            edges = np.zeros(at.max() + window + 1, np.int32)
+            np.add.at(edges, at, 1)
+            np.add.at(edges, at + window, -1)
+            out.append(zlib.compress(np.packbits(np.cumsum(edges)[:-1] > 0).tobytes()))
+        return pa.array(out, pa.binary())
+
+    found = stored(alive.mapInArrow(windows, "id long, start int, window long, again boolean"), "windows")
+    shared = found.where("not again").groupBy("window").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    first = stored(shared.where("n > 1").drop("n"), "first")
+    later = found.where("not again").join(first, "window").where("id > first").select("id", "start")
+    starts = later.union(found.where("again").select("id", "start")).groupBy("id").agg(F.collect_list("start").alias("starts"))
+    return starts.select("id", covered("starts").alias("gone"))
 
 
 def remove_repeats(
@@ -141,29 +156,27 @@ def remove_repeats(
     Exact copies of a whole text need no search: all words go if there are
     enough for one window.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
+    text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), text.alias("text"))
     texts = rows.select("id", F.sha2("text", 256).alias("content"))
     firsts = stored(texts.groupBy("content").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "copied")
     copies = stored(
-        texts.join(firsts, "content").where("id > first").groupBy("id").agg(F.array(F.lit(-1)).alias("starts")), "copies"
+        texts.join(firsts, "content").where("id > first").select("id", F.lit(b"").alias("gone")).distinct(), "copies"
     )
-    originals = _joined(rows, copies, "starts", "left").where("starts is null").select("id", "text")
-    starts = stored(repeated_windows(originals, window, first_length).union(copies), "starts")
+    originals = _joined(rows, copies, "gone", "left").where("gone is null").select("id", "text")
+    gone = stored(repeated_windows(originals, window, first_length).union(copies), "gone")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, n_words, n_removed = [], [], []
-            for text, starts in zip(batch["text"], _int64(batch["starts"])):
+            for text, gone in zip(batch["text"], batch["gone"].to_pylist()):
                 words = text.as_py().split()
                 n_words.append(len(words))
-                if starts is not None:
-                    if starts[0] < 0:  # a copy
-                        words = [] if len(words) >= window else words
-                    else:
-                        edges = np.zeros(max(len(words), starts.max() + window) + 1, np.int64)
-                        np.add.at(edges, starts, 1)
-                        np.add.at(edges, starts + window, -1)
-                        words = [w for w, covered in zip(words, np.cumsum(edges).tolist()) if not covered]
+                if gone == b"":  # a copy
+                    words = [] if len(words) >= window else words
+                elif gone is not None:
+                    bits = np.unpackbits(np.frombuffer(zlib.decompress(gone), np.uint8)).tolist()
+                    words = [w for w, bit in zip_longest(words, bits[: len(words)]) if not bit]
                 kept.append(b" ".join(words))
                 n_removed.append(n_words[-1] - len(words))
             yield pa.RecordBatch.from_arrays(
@@ -171,5 +184,5 @@ def remove_repeats(
                 ["id", "kept", "n_words", "n_removed"],
             )
 
-    done = _joined(rows, starts, "starts", "left").mapInArrow(cut, "id long, kept binary, n_words long, n_removed long")
-    return done.select(F.col("id").alias(id_col), F.col("kept").cast("string").alias("kept"), "n_words", "n_removed")
+    done = _joined(rows, gone, "gone", "left").mapInArrow(cut, "id long, kept binary, n_words long, n_removed long")
+    return done.select(F.nullif("id", F.lit(NO_ID)).alias(id_col), F.col("kept").cast("string").alias("kept"), "n_words", "n_removed")
