@@ -77,12 +77,12 @@ class Items:
         shared: set[int] = set()
         for length in (*self.short, self.min_words):
             hashes = rolling_hashes(words, length)
-            for h in np.unique(hashes[np.isin(hashes, self.hashes)]).tolist():
+            near = self.hashes[np.searchsorted(self.hashes[:-1], hashes)] if len(self.hashes) else hashes[:0]
+            for h in set(hashes[near == hashes].tolist()) if len(near) else ():
                 shared |= self.seeds[h]
         found = []
         for at in sorted(shared):
             item_id, item = self.items[at]
-            # only the surroundings of known words can match
             coverage = tile(words, item, min(self.min_words, len(item))).mean()
             if coverage >= min_coverage:
                 found.append((item_id, float(coverage)))
