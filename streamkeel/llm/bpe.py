@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_CHARS = 1 << 25
 KNOWN_WORDS = 1 << 18
-# A row is one block's words of one word group, and later their ids, or one document's word numbers.
-_ROWS = "block long, group int, is_document boolean, id {id}, data binary, n long"
+DOCUMENTS_AT_ONCE = 256
+# A row has one block's words of one word group, and later their ids, or the word numbers of some of its documents.
+_ROWS = "block long, group int, is_document boolean, ids array<{id}>, words array<long>, data binary"
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -56,7 +58,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     kind = texts.schema["id"].dataType.simpleString()
     schema = pa.schema([
         ("block", pa.int64()), ("group", pa.int32()), ("is_document", pa.bool_()),
-        ("id", docs.select(id_col).limit(0).toArrow().schema.field(0).type), ("data", pa.binary()), ("n", pa.int64()),
+        ("ids", pa.list_(docs.select(id_col).limit(0).toArrow().schema.field(0).type)), ("words", pa.list_(pa.int64())),
+        ("data", pa.binary()),
     ])
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sent = spark.sparkContext.broadcast(ranks)
@@ -82,21 +85,22 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                 parts[group].append(raw)
                 at[group].append(number)
             return rows([
-                (block, g, False, None, _pack([np.array(at[g], np.uint32).tobytes(), *parts[g]]), len(parts[g]))
+                (block, g, False, None, None, _pack([np.array(at[g], np.uint32).tobytes(), *parts[g]]))
                 for g in range(groups) if parts[g]
             ])
 
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                out = []
-                for i, text in zip(batch["id"][start : start + 256], batch["text"][start : start + 256]):
-                    text = (text.as_py() or b"").decode("utf-8", "replace")
-                    places = [numbers.setdefault(w, len(numbers)) for w in pattern.findall(text)]
-                    # the low and high bytes apart compress better
-                    data = np.array(places, np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
-                    out.append((block, block % groups, True, i.as_py(), zlib.compress(data, 1), len(places)))
+            for start in range(0, len(batch), DOCUMENTS_AT_ONCE):
+                part, places, lengths = batch.slice(start, DOCUMENTS_AT_ONCE), [], []
+                for raw in part["text"]:
+                    text = (raw.as_py() or b"").decode("utf-8", "replace")
+                    found = [numbers.setdefault(w, len(numbers)) for w in pattern.findall(text)]
+                    places.append(np.array(found, np.uint32))
+                    lengths.append(len(found))
                     chars += len(text)
-                yield rows(out)
+                # the low and high bytes apart compress better
+                data = np.concatenate(places).view(np.uint8).reshape(-1, 4).T.tobytes()
+                yield rows([(block, block % groups, True, part["id"].to_pylist(), lengths, zlib.compress(data, 1))])
                 if chars >= BLOCK_CHARS:
                     yield words()
                     numbers.clear()
@@ -122,14 +126,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                     if word not in known:
                         known[word] = np.array(bpe.encode_ordinary(word.decode()), np.uint32).tobytes()
                 data.append(_pack([numbers, *map(known.__getitem__, found)]))
-            yield batch.set_column(4, "data", pa.array(data, pa.binary()))
+            yield batch.set_column(5, "data", pa.array(data, pa.binary()))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, table = None, []
         for batch in batches:
-            ids, found = [], []
-            for row_block, is_document, i, data, n in zip(
-                *(batch[c].to_pylist() for c in ("block", "is_document", "id")), batch["data"], batch["n"].to_pylist()
+            for row_block, is_document, ids, lengths, data in zip(
+                *(batch[c].to_pylist() for c in ("block", "is_document", "ids", "words")), batch["data"]
             ):
                 if row_block != block:
                     block, table = row_block, []
@@ -140,10 +143,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                     for place, word in zip(places.tolist(), words):
                         table[place] = word
                     continue
-                places = np.frombuffer(zlib.decompress(data.as_py()), np.uint8).reshape(4, n).T.copy().view(np.uint32)
-                ids.append(i)
-                found.append(b"".join(map(table.__getitem__, places.ravel().tolist())))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, schema.field("id").type), pa.array(found, pa.binary())], ["id", "ids"])
+                places = np.frombuffer(zlib.decompress(data.as_py()), np.uint8).reshape(4, -1).T.copy().view(np.uint32)
+                found = map(table.__getitem__, places.ravel().tolist())
+                tokens = pa.array([b"".join(islice(found, n)) for n in lengths], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(ids, schema.field("ids").type.value_type), tokens], ["id", "ids"])
 
     row = _ROWS.format(id=kind)
     return (
