@@ -85,6 +85,8 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int, width: int) -> DataF
         return pa.table(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*out)))))
 
     group = ("shard", "block")
+    # both come from one table; new names keep their columns apart
+    queries = queries.select(*[F.col(c).alias(c) for c in ("id", "vector", "floor", *group)])
     return vectors.groupBy(*group).cogroup(queries.groupBy(*group)).applyInArrow(run, "query_id long, id long, score long")
 
 
