@@ -23,12 +23,12 @@ def _col(c: Column | str) -> Column:
 
 
 def split_dropping_trailing(text: Column | str, separator: str) -> Column:
-    """Tokens of ``text`` split on the regex ``separator``, trailing empty tokens dropped."""
+    """Tokens of ``text`` split on ``separator``, a character class or its run; trailing empty tokens dropped."""
     t = _col(text)
-    # one trailing run of separators; a separator that already ends in '+'
-    # must not be repeated again, or the match backtracks on inner runs
-    run = separator if separator.endswith("+") else f"(?:{separator})+"
-    stripped = F.regexp_replace(t, f"{run}\\z", "")
+    # the trailing run, tried once from its first character and never given
+    # back, so that a long run anywhere in the text takes linear time
+    one = separator.removesuffix("+")
+    stripped = F.regexp_replace(t, f"(?<!{one}){one}++\\z", "")
     return (
         F.when((t != F.lit("")) & (stripped == F.lit("")), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, separator, -1))
@@ -50,6 +50,17 @@ def contains(text: Column | str, needle: str) -> Column:
     return _col(text).contains(F.lit(needle))
 
 
+# UTF-8 sequences, with each byte written as the character of its number.
+_VALID_UTF8 = (
+    r"[\x00-\x7F]++|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
+    r"|\xED[\x80-\x9F][\x80-\xBF]|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2}"
+)
+
+
 def decode_utf8(value: Column | str) -> Column:
-    """Decode message bytes as UTF-8; bytes that form no valid sequence become U+FFFD."""
-    return F.make_valid_utf8(_col(value).cast("string"))
+    """Decode message bytes as UTF-8; each byte outside a valid sequence becomes one U+FFFD."""
+    text = _col(value).cast("string")
+    one_by_one = F.decode(_col(value).cast("binary"), "ISO-8859-1")
+    # step from one invalid byte to the next; U+FFFD is the bytes EF BF BD
+    mended = F.regexp_replace(one_by_one, rf"\G((?:{_VALID_UTF8})*+)[\x80-\xFF]", "$1\u00ef\u00bf\u00bd")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(mended, "ISO-8859-1").cast("string"))

@@ -27,18 +27,18 @@ def with_watermark_column(df: DataFrame, delay_seconds: int = 5, ts: str = "ts",
     """
     orders = [order] if isinstance(order, str) else list(order)
     scanned = ordered_scan(df, [], orders, [Running("_maxts", "max", ts, inclusive=False)], **scan_kw)
-    return scanned.withColumn(name, F.col("_maxts") - F.lit(delay_seconds)).drop("_maxts")
+    return scanned.withColumn(name, F.try_subtract(F.col("_maxts"), F.lit(delay_seconds))).drop("_maxts")
 
 
 def window_start_seconds(ts: str, size_seconds: int):
-    return F.col(ts) - F.pmod(F.col(ts), F.lit(size_seconds))
+    return F.try_subtract(F.col(ts), F.pmod(F.col(ts), F.lit(size_seconds)))
 
 
 def mark_late(df: DataFrame, size_seconds: int = 10, delay_seconds: int = 5, ts: str = "ts", order: str | tuple[str, ...] = "seq", **scan_kw) -> DataFrame:
     """Rows with a non-null ts, each with its ``watermark`` and ``late`` flag for ``size_seconds`` windows."""
     kept = df.where(F.col(ts).isNotNull())
     marked = with_watermark_column(kept, delay_seconds, ts, order, **scan_kw)
-    end = window_start_seconds(ts, size_seconds) + size_seconds
+    end = F.try_add(window_start_seconds(ts, size_seconds), F.lit(size_seconds))
     return marked.withColumn("late", F.coalesce(end <= F.col("watermark"), F.lit(False)))
 
 
@@ -65,7 +65,7 @@ def event_window_count(df: DataFrame, size_seconds: int = 10, delay_seconds: int
         .select(
             key,
             seconds_to_timestamp("_start").alias("window_start"),
-            seconds_to_timestamp(F.col("_start") + size_seconds).alias("window_end"),
+            seconds_to_timestamp(F.try_add(F.col("_start"), F.lit(size_seconds))).alias("window_end"),
             "cnt",
         )
     )
@@ -81,7 +81,7 @@ def split_marked(marked: DataFrame, size_seconds: int = 10, ts: str = "ts", orde
         .select(
             key,
             seconds_to_timestamp("_start").alias("window_start"),
-            seconds_to_timestamp(F.col("_start") + size_seconds).alias("window_end"),
+            seconds_to_timestamp(F.try_add(F.col("_start"), F.lit(size_seconds))).alias("window_end"),
             "cnt",
         )
     )

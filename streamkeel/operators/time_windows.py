@@ -16,15 +16,21 @@ from ..functions.predicates import above, nan_aware_min
 from .ordered import Running, ordered_scan, plan_scan, spread_ties
 
 
-# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC: the span a TIMESTAMP renders.
-MIN_SECONDS = -62135596800
-MAX_SECONDS = 253402300799
+# The whole seconds that a TIMESTAMP, a 64-bit count of microseconds, can hold.
+MIN_SECONDS = -9223372036854
+MAX_SECONDS = 9223372036854
+
+
+def window_start(ts: Column | str, size_seconds: int) -> Column:
+    """Start of the tumbling window holding ``ts``; null where it lies before the first BIGINT."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.try_subtract(ts, F.pmod(ts, F.lit(size_seconds)))
 
 
 def seconds_to_timestamp(ts: Column | str) -> Column:
     """Epoch seconds as a TIMESTAMP (rendered in the session time zone, UTC for these jobs).
 
-    A value outside years 1 to 9999 (a corrupt clock) gives null instead of
+    A value that no TIMESTAMP can hold (a corrupt clock) gives null instead of
     failing the whole job with an overflow.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
@@ -75,19 +81,20 @@ def event_windows_first_min(
     is corrupt (its bounds are then null).
     """
     slide = slide_seconds or size_seconds
-    last = F.col(ts) - F.pmod(F.col(ts), F.lit(slide))
-    first = last - F.lit(((size_seconds - 1) // slide) * slide)
-    starts = F.sequence(first, last, F.lit(slide).cast("long"))
-    exploded = df.select(key, order, ts, temperature, F.explode(starts).alias("_start"))
+    last = window_start(ts, slide)
+    steps = F.array(*[F.lit(i * slide) for i in reversed(range((size_seconds - 1) // slide + 1))])
+    exploded = df.where(F.col(ts).isNotNull()).select(
+        key, order, ts, temperature, F.explode(F.transform(steps, lambda step: F.try_subtract(last, step))).alias("_start")
+    )
     if size_seconds % slide:
-        exploded = exploded.where(F.col(ts) < F.col("_start") + size_seconds)
+        exploded = exploded.where(F.coalesce(F.try_subtract(F.col(ts), F.col("_start")) < size_seconds, F.lit(True)))
     return (
         exploded.groupBy(key, "_start")
         .agg(F.min_by(ts, order).alias(ts), nan_aware_min(temperature).alias(temperature), F.count(F.lit(1)).alias("cnt"))
         .select(
             key,
             seconds_to_timestamp("_start").alias("window_start"),
-            seconds_to_timestamp(F.col("_start") + size_seconds).alias("window_end"),
+            seconds_to_timestamp(F.try_add(F.col("_start"), F.lit(size_seconds))).alias("window_end"),
             ts,
             temperature,
             "cnt",
@@ -97,7 +104,7 @@ def event_windows_first_min(
 
 def hourly_high_counts(df: DataFrame, key: str = "id", ts: str = "ts", col: str = "temperature", threshold: float = 30.0, size_seconds: int = 3600) -> DataFrame:
     """Per key and event-time window, readings above the threshold beside all readings; windows with a hot reading only."""
-    start = F.col(ts) - F.pmod(F.col(ts), F.lit(size_seconds))
+    start = window_start(ts, size_seconds)
     return (
         df.where(F.col(ts).isNotNull())
         .groupBy(key, start.alias("_start"))
@@ -114,7 +121,7 @@ def window_rows(df: DataFrame, size_seconds: int = 10, key: str = "id", ts: str
     a window is as large as one sensor's readings in ``size_seconds`` of event time.
     """
     rows = F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
-    start = F.col(ts) - F.pmod(F.col(ts), F.lit(size_seconds))
+    start = window_start(ts, size_seconds)
     return (
         df.where(F.col(ts).isNotNull())
         .groupBy(key, start.alias("_start"))
@@ -122,7 +129,7 @@ def window_rows(df: DataFrame, size_seconds: int = 10, key: str = "id", ts: str
         .select(
             key,
             seconds_to_timestamp("_start").alias("window_start"),
-            seconds_to_timestamp(F.col("_start") + size_seconds).alias("window_end"),
+            seconds_to_timestamp(F.try_add(F.col("_start"), F.lit(size_seconds))).alias("window_end"),
             F.col("_rows.o").alias(f"{order}s"),
             F.col("_rows.v").alias(f"{value}s"),
             F.size("_rows").cast("long").alias("cnt"),
@@ -136,19 +143,25 @@ def process_windows(df: DataFrame, fn, schema: str, size_seconds: int = 10, key:
     ``fn(key, start, end, rows: pandas.DataFrame) -> pandas.DataFrame`` may emit
     any number of rows of ``schema``.  Runs as ``applyInPandas`` on one group per window.
     """
-    start = F.col(ts) - F.pmod(F.col(ts), F.lit(size_seconds))
+    start = window_start(ts, size_seconds)
+
+    def bound(seconds: Column) -> Column:
+        """A pandas time, which counts nanoseconds; missing outside the years 1678 to 2261."""
+        return F.when(F.abs(F.try_add(seconds, F.lit(1))) < 9_214_646_400, F.timestamp_seconds(seconds))
+
     staged = (
         df.where(F.col(ts).isNotNull())
-        .withColumn("_ws", seconds_to_timestamp(start))
-        .withColumn("_we", seconds_to_timestamp(start + size_seconds))
+        .withColumn("_start", start)
+        .withColumn("_ws", bound(start))
+        .withColumn("_we", bound(F.try_add(start, F.lit(size_seconds))))
     )
 
     def per_window(pdf):
         pdf = pdf.sort_values(order, kind="stable")
         k, start, end = pdf[key].iloc[0], pdf["_ws"].iloc[0], pdf["_we"].iloc[0]
-        return fn(k, start, end, pdf.drop(columns=["_ws", "_we"]).reset_index(drop=True))
+        return fn(k, start, end, pdf.drop(columns=["_start", "_ws", "_we"]).reset_index(drop=True))
 
-    return staged.groupBy(key, "_ws", "_we").applyInPandas(per_window, schema=schema)
+    return staged.groupBy(key, "_start").applyInPandas(per_window, schema=schema)
 
 
 def sessions(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from .ordered import BUCKET, assign_buckets, plan_scan
+from .ordered import BUCKET, _null_safe_join, assign_buckets, plan_scan
 
 
 def _arrow_schema(schema: str) -> pa.Schema:
@@ -121,7 +121,7 @@ def fold_associative(df: DataFrame, reducer, schema: str, key: str, order: str,
 
     bucket_totals = data.groupBy(key, BUCKET).applyInArrow(totals, schema=total_schema)
     carries = bucket_totals.groupBy(key).applyInArrow(carried, schema=carry_schema)
-    joined = data.join(carries, [key, BUCKET], "left")
+    joined = _null_safe_join(data, carries, [key, BUCKET])
     return joined.groupBy(key, BUCKET).applyInArrow(finish, schema=schema)
 
 

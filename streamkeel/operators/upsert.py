@@ -5,11 +5,8 @@ with the reading's id; insert one row when none matched) leaves, for each id
 that appears in the updates, all its pre-existing rows (or one new row) holding
 the id's last value, and every other row untouched.  ``merge_latest`` computes
 that final table set-wise: reduce the updates to the last value per id (a
-partial aggregate), then one left join updates matching rows and one anti join
-against the distinct target ids finds the ids to insert.  The update side is
-one row per id, so a target id repeated on many rows meets a single row (and
-adaptive execution splits a skewed partition or broadcasts a side it measures
-as small).
+partial aggregate), then one full outer join updates matching rows, keeps the
+others and adds the ids that matched none.  The updates are read and reduced once.
 Replaying the same updates changes nothing.
 """
 
@@ -27,12 +24,6 @@ def merge_latest(target: DataFrame, updates: DataFrame, key: str = "id", value:
         F.col(key).alias("_k"), F.col(value).alias("_v"), F.lit(True).alias("_hit")
     )
     t = target.select(key, value)
-    updated = t.join(latest, t[key] == latest["_k"], "left").select(
-        key, F.when(F.col("_hit"), F.col("_v")).otherwise(F.col(value)).alias(value)
+    return t.join(latest, t[key] == latest["_k"], "full_outer").select(
+        F.coalesce(key, "_k").alias(key), F.when(F.col("_hit"), F.col("_v")).otherwise(F.col(value)).alias(value)
     )
-    # the ids already present, each once: a target id repeated on many rows collapses map-side
-    present = t.select(F.col(key).alias("_tk")).where(F.col("_tk").isNotNull()).distinct()
-    inserted = latest.join(present, F.col("_k") == F.col("_tk"), "left_anti").select(
-        F.col("_k").alias(key), F.col("_v").alias(value)
-    )
-    return updated.unionByName(inserted)

@@ -137,15 +137,16 @@ def count_window(stream: DataFrame, size: int = 9, slide: int = 3, key: str = "i
 
 
 def first_arrivals(stream: DataFrame, keys: tuple[str, ...] = ("id", "ts", "temperature"), order: str = "seq",
-                   event_time: str | None = None, keep_for_seconds: int = 86_400) -> DataFrame:
+                   keep_for_seconds: int | None = None) -> DataFrame:
     """Drop re-deliveries: each key combination is emitted once, as its first arrival; seen keys stay in state.
 
     By default a key is remembered for the life of the query, which is exact
-    but lets state grow with the number of distinct readings.  Pass
-    ``event_time`` (a timestamp column) to forget a key once the event-time
-    watermark (``keep_for_seconds`` behind the newest event) passes the key's
-    newest event by ``keep_for_seconds``; a re-delivery arriving later than
-    that is emitted again.
+    but lets state grow with the number of distinct readings.  With
+    ``keep_for_seconds`` a key is forgotten that long after its last delivery,
+    by the clock of the cluster; a re-delivery after that is emitted again.  No
+    reading is dropped for its event time, however old.  Spark then runs empty
+    batches to expire keys; a query with an ``availableNow`` trigger ends only if
+    ``spark.sql.streaming.noDataMicroBatches.enabled`` is false.
     """
     cols = stream.columns
     doubles = [c for c in cols if stream.schema[c].dataType.simpleString() == "double"]
@@ -157,9 +158,8 @@ def first_arrivals(stream: DataFrame, keys: tuple[str, ...] = ("id", "ts", "temp
             state.remove()
             return
         pdf = _batch_rows(pdfs, [order])
-        if event_time is not None:
-            newest_ms = int(pd.to_datetime(pdf[event_time]).max().timestamp() * 1000)
-            state.setTimeoutTimestamp(max(newest_ms + keep_for_seconds * 1000, state.getCurrentWatermarkMs() + 1))
+        if keep_for_seconds is not None:
+            state.setTimeoutDuration(keep_for_seconds * 1000)
         if state.exists:
             return
         state.update((True,))
@@ -168,10 +168,7 @@ def first_arrivals(stream: DataFrame, keys: tuple[str, ...] = ("id", "ts", "temp
     flagged = stream
     for c in doubles:
         flagged = _flag_nan(flagged, c)
-    timeout = NO_TIMEOUT
-    if event_time is not None:
-        flagged = flagged.withWatermark(event_time, f"{keep_for_seconds} seconds")
-        timeout = GroupStateTimeout.EventTimeTimeout
+    timeout = NO_TIMEOUT if keep_for_seconds is None else GroupStateTimeout.ProcessingTimeTimeout
     grouped = flagged.groupBy(*[F.col(k) for k in keys])
     out = grouped.applyInPandasWithState(fn, out_schema, "seen boolean", "append", timeout)
     for c in doubles:

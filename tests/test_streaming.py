@@ -333,11 +333,13 @@ def test_upsert_lines_stream_equals_batch(spark, data_root, scratch_dir):
 
 def test_dedup_stream_with_expiry_equals_batch_while_keys_are_kept(spark, readings, scratch_dir):
     def build(s):
-        timed = s.withColumn("_arrived", F.col("received_at").cast("timestamp"))
-        out = stateful.first_arrivals(timed, event_time="_arrived", keep_for_seconds=30 * 86_400)
-        return out.drop("_arrived")
+        return stateful.first_arrivals(s, keep_for_seconds=30 * 86_400)
 
-    got = run_twice(spark, scratch_dir, readings, "seq", build, SCHEMA)
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        got = run_twice(spark, scratch_dir, readings, "seq", build, SCHEMA)
+    finally:
+        spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
     want = aggregates.dedup_first(readings)
     assert diff(spark_table(got.select(*want.columns)), spark_table(want)) is None
 

@@ -11,10 +11,10 @@ from streamkeel.plans.windows import first_ts_min_temperature
 
 def _rows(n=400, keys=5, seed=7):
     rnd = random.Random(seed)
-    # made-up readings: one hot key, a few others, repeated values and a NaN
+    # made-up readings: one hot key, as many without a key, a few others, repeated values and a NaN
     out = []
     for seq in range(1, n + 1):
-        k = "hot" if rnd.random() < 0.5 else f"k{rnd.randrange(keys)}"
+        k = rnd.choice(["hot", "hot", None, f"k{rnd.randrange(keys)}"])
         t = float("nan") if seq == 37 else round(rnd.uniform(-10, 40), 1)
         out.append((seq * 10, k, 1000 + rnd.randrange(100), t))
     return out
