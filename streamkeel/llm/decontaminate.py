@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 BLOCK_CHARS = 1 << 24
 _WORD = re.compile(r"\w+")
 
@@ -22,21 +24,47 @@ def tokens(text: str | None) -> list[str]:
 
 
 def rolling_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Karp-Rabin hashes of all runs of ``length`` word numbers, modulo 2**64."""
-    hashes = np.zeros(max(0, len(words) - length + 1), np.uint64)
-    for i in range(length if len(hashes) else 0):
-        hashes = hashes * BASE + words[i : len(hashes) + i]
-    return hashes
+    """Karp-Rabin hashes of all runs of ``length`` word numbers, modulo 2**64.
+
+    Each is the difference of two running sums, divided by the power at which
+    the run starts, so the work doesn't depend on ``length``.
+    """
+    n = len(words) - length + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    powers, inverses = (np.full(len(words), x) for x in (BASE, INVERSE))
+    powers[0] = inverses[0] = 1
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * np.cumprod(powers), out=sums[1:])
+    return (sums[length:] - sums[:n]) * np.cumprod(inverses[:n])
+
+
+def longest_run(mask: np.ndarray) -> int:
+    """The length of the longest stretch of true values."""
+    changes = np.flatnonzero(np.diff(np.r_[False, mask, False]))
+    return int((changes[1::2] - changes[::2]).max(initial=0))
+
+
+def shared_stretches(text: np.ndarray, item: np.ndarray, min_words: int) -> np.ndarray:
+    """The words of ``text`` in runs of ``min_words`` words that ``item`` has too, a zero after each stretch."""
+    edges = np.zeros(len(text) + 2, np.int64)
+    at = np.flatnonzero(np.isin(rolling_hashes(text, min_words), rolling_hashes(item, min_words)))
+    np.add.at(edges, at, 1)
+    np.add.at(edges, at + min_words, -1)
+    inside = np.cumsum(edges)[:-1] > 0
+    return np.where(inside, np.r_[text, np.uint64(0)], np.uint64(0))[inside | np.r_[False, inside[:-1]]]
 
 
 def tile(text: np.ndarray, item: np.ndarray, min_words: int) -> np.ndarray:
     """Which words of ``item`` are covered by tiles: runs that ``text`` has too, longest first, none overlapping.
 
     Runs of falling length are matched by their rolling hash and then word by
-    word.  A word of either side belongs to one tile at most.
+    word.  A word of either side belongs to one tile at most.  Words are
+    numbered from 1; zeros in ``text`` match nothing.
     """
-    used, covered = np.zeros(len(text), bool), np.zeros(len(item), bool)
-    length = min(len(text), len(item))
+    text = shared_stretches(text, item, min_words)
+    used, covered = text == 0, np.zeros(len(item), bool)
+    length = min(longest_run(~used), len(item))
     while length >= min_words:
         in_text = defaultdict(list)
         wanted = rolling_hashes(item, length)
@@ -50,7 +78,7 @@ def tile(text: np.ndarray, item: np.ndarray, min_words: int) -> np.ndarray:
                 if not used[start : start + length].any() and (text[start : start + length] == item[at : at + length]).all():
                     used[start : start + length] = covered[at : at + length] = True
                     break
-        length -= 1
+        length = min(length - 1, longest_run(~covered)) if in_text else length - 1
     return covered
 
 
@@ -72,8 +100,8 @@ class Items:
 
     def matches(self, text: str | None, min_coverage: float) -> list[tuple[object, float]]:
         """Items that share a seed with the text and are covered by it, with the share of their words covered."""
-        number = self.numbers.get
-        words = np.array([number(w, 0) for w in tokens(text)], np.uint64)
+        found = tokens(text)
+        words = np.fromiter(map(self.numbers.get, found, repeat(0)), np.uint64, len(found))
         shared: set[int] = set()
         for length in (*self.short, self.min_words):
             hashes = rolling_hashes(words, length)

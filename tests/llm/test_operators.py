@@ -153,7 +153,7 @@ def test_token_files_round_trip(spark, scratch_dir):
     with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as file:
         text = file.read()
     whole = Tokenizer.from_str(text)
-    texts = ODD + [(30, "The THE the., it's <|endoftext|>x <|ENDOFTEXT|> A\u0301 \x1c b")]
+    texts = ODD + [(30, "The THE the., it's <|endoftext|>x <|ENDOFTEXT|> A\u0301 \x1c b \u00e9t\u00e9!! a's. x_$ 12%")]
     folder = f"{scratch_dir}/tokens"
     token_files.write_token_files(documents(spark, texts, path="clash"), folder, text, end_id=1)
     found, start = {r.doc_id: r for r in token_files.read_token_files(spark, folder).collect()}, 0
@@ -173,6 +173,30 @@ def test_leaks_whole_reordered_and_clean(spark):
     assert {len(r.leaks) for r in decontaminate.contaminated(docs, items.limit(0)).collect()} == {0}
 
 
+def test_tiles_equal_brute_force():
+    def model(text, item, min_words):
+        used, covered = [False] * len(text), [False] * len(item)
+        for n in range(min(len(text), len(item)), min_words - 1, -1):
+            for at in range(len(item) - n + 1):
+                for start in () if any(covered[at : at + n]) else range(len(text) - n + 1):
+                    if text[start : start + n] == item[at : at + n] and not any(used[start : start + n]):
+                        used[start : start + n] = covered[at : at + n] = [True] * n
+                        break
+        return covered
+
+    pick = random.Random(4)
+    for words in (1, 2, 3, 8) * 50:
+        item = [pick.randint(1, words) for _ in range(pick.randint(3, 20))]
+        text = [pick.randint(0, words) for _ in range(pick.randint(0, 40))] + item[pick.randint(0, 9) :]
+        found = decontaminate.tile(np.array(text, np.uint64), np.array(item, np.uint64), 3)
+        assert found.tolist() == model(text, item, 3)
+
+
+def test_long_items_are_tiled_in_good_time():
+    item = np.random.default_rng(1).integers(1, 5000, 4000).astype(np.uint64)
+    assert decontaminate.tile(np.r_[item[2000:], np.zeros(16000, np.uint64), item[:2000]], item, 5).all()
+
+
 def test_repeats_equal_brute_force(spark):
     shared = prose(42, 50)
     texts = [x for x in ODD if x[0] is not None] + [(20 + i, f"{prose(i, 15)} {shared} {prose(-i, 15)}") for i in range(5)]
