@@ -12,6 +12,7 @@ Elias-Fano sequence, and the token ids.  Spark's text writer adds a line break,
 from __future__ import annotations
 
 import json
+import string
 import struct
 import zlib
 from collections.abc import Iterator
@@ -22,12 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamkeel.session import stored
+
 MAGIC = b"TOKENS01"
 HEAD = ">8s4Q"
 HEAD_BYTES = struct.calcsize(HEAD)
 FILE_IDS = 1 << 24
 KNOWN_WORDS = 1 << 19
 WORDS_AT_ONCE = 256
+#: All ASCII punctuation but the apostrophe, which can belong to a word.
+STOPS = string.punctuation.replace("'", "").encode()
 
 
 class EliasFano:
@@ -120,8 +125,10 @@ class WordEncoder:
     @staticmethod
     def _parts(word: bytes) -> tuple[bytes, bytes]:
         """Letters and the stops after them, which the tokenizer parts; capitals don't count for it."""
-        core = word.rstrip(b".,")
-        return (core.lower(), word[len(core) :]) if core.isalpha() else (word, b"")
+        core = word.rstrip(STOPS)
+        if core.isalpha() or core.decode("utf-8", "replace").isalpha():
+            return core.lower(), word[len(core) :]
+        return word, b""
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         words = [t.split() for t in texts]
@@ -144,29 +151,37 @@ def write_token_files(
     ``folder`` must not exist yet.  Null texts count as empty: they have the
     end id alone.  Rows without an id come first; the order among rows of equal
     id is open.  Files hold about ``FILE_IDS`` ids, or one longer document.
+    Texts are encoded where they are read: only token ids, a fraction of the
+    text's size, are stored, sampled for ranges, and sorted.
     """
     top = max([end_id, *json.loads(tokenizer_json)["model"]["vocab"].values()])
     id_bytes = 2 if top < 1 << 16 else 4
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = WordEncoder(sent.value, id_bytes), end_id.to_bytes(id_bytes, "little")
-        doc_ids, tokens, size = [], [], 0
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 part = batch.slice(at, 1024)
-                for i, ids in zip(part["id"].to_pylist(), encoder.encode([t or b"" for t in part["text"].to_pylist()])):
-                    doc_ids.append(i)
-                    tokens.append(ids + end)
-                    size += len(tokens[-1])
-                    if size >= FILE_IDS * id_bytes:
-                        yield pa.RecordBatch.from_arrays([pa.array([pack_file(doc_ids, tokens, id_bytes)])], ["file"])
-                        doc_ids, tokens, size = [], [], 0
+                tokens = [ids + end for ids in encoder.encode([t or b"" for t in part["text"].to_pylist()])]
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(tokens, pa.binary())], ["id", "tokens"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc_ids, tokens, size = [], [], 0
+        for batch in batches:
+            for i, ids in zip(batch["id"].to_pylist(), batch["tokens"].to_pylist()):
+                doc_ids.append(i)
+                tokens.append(ids)
+                size += len(ids)
+                if size >= FILE_IDS * id_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array([pack_file(doc_ids, tokens, id_bytes)])], ["file"])
+                    doc_ids, tokens, size = [], [], 0
         if doc_ids:
             yield pa.RecordBatch.from_arrays([pa.array([pack_file(doc_ids, tokens, id_bytes)])], ["file"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    files = rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(pack, "file binary")
+    encoded = stored(rows.mapInArrow(tokenize, "id long, tokens binary"), "token-ids")
+    files = encoded.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(pack, "file binary")
     # text files hold a value's bytes as they are; one value to a file
     files.select(F.col("file").cast("string")).write.option("maxRecordsPerFile", 1).text(folder)
 
