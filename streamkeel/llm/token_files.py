@@ -20,6 +20,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,15 +104,23 @@ def unpack_file(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
 class WordEncoder:
     """Token ids of whole texts by a tokenizer that lower-cases them and cuts them at white space and before stops.
 
-    Each distinct word is encoded once while it is remembered, many at a time.
+    Each distinct word is encoded once while it is remembered.  Plain ASCII
+    words skip the tokenizer's normalising and splitting, which leave them as
+    they are, and go to its merges directly; others are encoded many at a time.
     """
 
     def __init__(self, tokenizer_json: str, id_bytes: int):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.dtype = Tokenizer.from_str(tokenizer_json), f"<u{id_bytes}"
+        self.merges = self.tokenizer.model
+        self.stored = [i.to_bytes(id_bytes, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[bytes, bytes] = {}
 
+    def _learn_plain(self, words: list[bytes]) -> None:
+        tokenize, stored = self.merges.tokenize, self.stored
+        self.known.update((w, b"".join([stored[t.id] for t in tokenize(w.decode())])) for w in words)
+
     def _learn(self, words: list[bytes]) -> None:
         texts = [w.decode("utf-8", "replace") for w in words]
         starts = [0, *accumulate(len(t) + 1 for t in texts)]
@@ -128,17 +137,28 @@ class WordEncoder:
             return core.lower(), word[len(core) :]
         return word, b""
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        words = [t.split() for t in texts]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; Arrow numbers the distinct words and puts their ids in the words' places."""
+        words = pc.ascii_split_whitespace(texts.fill_null(b"").view(pa.string()))
+        numbered = words.flatten().dictionary_encode()
+        distinct = numbered.dictionary.view(pa.binary()).to_pylist()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        self.known[b""] = b""
-        new = {w: self._parts(w) for w in set().union(*words).difference(self.known)}
-        unknown = sorted(set().union(*new.values()).difference(self.known))
+        known = self.known
+        known[b""] = b""
+        new = {w: self._parts(w) for w in distinct if w not in known}
+        cores = {part for parts in new.values() for part in parts if part not in known}
+        plain = [w for w in cores if w.isalpha()]  # letters beyond ASCII don't count for bytes
+        self._learn_plain(plain)
+        unknown = sorted(cores.difference(plain))
         for at in range(0, len(unknown), WORDS_AT_ONCE):
             self._learn(unknown[at : at + WORDS_AT_ONCE])
-        self.known.update({w: self.known[core] + self.known[stops] for w, (core, stops) in new.items()})
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        known.update((w, known[core] + known[stops]) for w, (core, stops) in new.items() if stops or core != w)
+        ids = pa.array([known[w] for w in distinct], pa.large_binary()).take(numbered.indices)
+        _, places, data = ids.buffers()
+        ends = np.frombuffer(places, np.int64, len(ids) + 1)[words.offsets.to_numpy()].tolist()
+        joined = memoryview(data or b"")
+        return [bytes(joined[s:e]) for s, e in zip(ends, ends[1:])]
 
 
 def write_token_files(
@@ -160,7 +180,7 @@ def write_token_files(
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 part = batch.slice(at, 1024)
-                for i, ids in zip(part["id"].to_pylist(), encoder.encode([t or b"" for t in part["text"].to_pylist()])):
+                for i, ids in zip(part["id"].to_pylist(), encoder.encode(part["text"])):
                     doc_ids.append(i)
                     tokens.append(ids + end)
                     size += len(tokens[-1])
