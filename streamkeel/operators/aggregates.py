@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions.predicates import DEFAULT_THRESHOLD, above
 
@@ -60,11 +61,12 @@ def redelivered(df: DataFrame, keys: tuple[str, ...] = ("id", "ts", "temperature
 def dedup_first(df: DataFrame, keys: tuple[str, ...] = ("id", "ts", "temperature"), order: str = "seq") -> DataFrame:
     """Keep, from each group of rows agreeing on ``keys``, the row first in ``order``, all columns unchanged.
 
-    Null equals null and NaN equals NaN.  The row is carried whole through the
-    aggregate, so the output keeps the original values (not the normalised keys).
+    Null equals null and NaN equals NaN.  ``order`` must be unique within a
+    group.  Text keys are taken from the group and each other column from its
+    first row, so that fixed-width columns need no sort to aggregate.
     """
-    cols = df.columns
-    first = F.min(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in cols]))
-    return df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(first.alias("_r")).select(
-        *[F.col(f"_r.{c}").alias(c) for c in cols]
-    )
+    names = {k: f"_k{i}" for i, k in enumerate(keys)}
+    texts = {k for k in keys if df.schema[k].dataType == StringType()}
+    firsts = [F.min_by(c, order).alias(c) for c in df.columns if c not in texts and c != order]
+    found = df.groupBy(*[F.col(k).alias(n) for k, n in names.items()]).agg(F.min(order).alias(order), *firsts)
+    return found.select(*[F.col(names[c]).alias(c) if c in texts else F.col(c) for c in df.columns])

@@ -86,3 +86,10 @@ def test_parsed_lines_land_in_one_pass(spark, data_root, scratch_dir):
     assert diff(spark_table(good), spark_table(land_readings_table(spark, d))) is None
     bad = spark.read.parquet(os.path.join(root, "ok=false"))
     assert bad.count() == parse_readings(spark, d).where("not ok").count() and bad.where("text IS NULL").count() == 0
+
+
+def test_deduplication_hashes_rows_instead_of_sorting_them(spark, data_root):
+    from streamkeel.plans.readings import dedup_readings
+
+    plan = plan_text(dedup_readings(spark, os.path.join(data_root, "sf0.001")))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
