@@ -1,85 +1,48 @@
 """File-table writers that stay correct when a micro-batch is replayed.
 
 A streaming query that fails after writing a batch but before committing it
-replays the batch on restart.  Each batch is written under its own batch id
-(``batch_id=<n>``).  A folder that already holds a committed write (Spark's
-``_SUCCESS`` marker) is left as it is, because the replay would write the
-same rows.  Otherwise the batch is appended: files of a failed attempt were
-never committed, and readers skip the ``_temporary`` folder it leaves.
-Nothing is deleted.
+replays the batch on restart.  Each attempt is written to a hidden folder of
+its own, which readers skip, and then renamed to the batch's folder
+(``batch_id=<n>``) in one step.  So a batch is there whole or not at all, and a
+replay of one that is there writes nothing.  What a failed attempt leaves is
+never read.  Nothing is deleted.
+
+Renaming a folder is one step on HDFS and local file systems.  On object
+stores that copy instead, use a table format with its own commits.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from ..operators.upsert import merge_latest
+from pyspark.sql import DataFrame, SparkSession
 
 BATCH_COL = "batch_id"
-VERSION_COL = "version"
 
 
-def committed(spark, path: str) -> bool:
-    """Whether ``path`` holds a committed Spark write (its ``_SUCCESS`` marker), on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+def publish(spark: SparkSession, attempt: str, target: str) -> None:
+    """Rename the finished folder ``attempt`` to ``target``, on any Hadoop file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.rename(path(attempt), path(target)):
+        raise OSError(f"cannot rename {attempt} to {target}")
 
 
-def write_once(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> bool:
-    """Write ``df`` to ``target`` unless a committed write is already there; returns whether it wrote."""
-    if committed(df.sparkSession, target):
-        return False
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return True
+def exists(spark: SparkSession, target: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch to ``path/batch_id=<n>`` once; a replay of a committed batch writes nothing."""
-    write_once(df, os.path.join(path, f"{BATCH_COL}={batch_id}"), partition_by)
+    """Write one micro-batch to ``path/batch_id=<n>``, whole and once; a replay of a written batch writes nothing."""
+    spark, target = df.sparkSession, f"{path}/{BATCH_COL}={batch_id}"
+    if exists(spark, target):
+        return
+    attempt = f"{path}/_attempt-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(attempt)
+    publish(spark, attempt, target)
 
 
 def write_labelled(df: DataFrame, path: str, label_col: str = "label", mode: str = "errorifexists") -> None:
     """Send every label's rows to its own folder ``path/<label_col>=<label>`` in one job over one read."""
     df.write.mode(mode).partitionBy(label_col).parquet(path)
-
-
-def version_path(root: str, version: int) -> str:
-    return os.path.join(root, f"{VERSION_COL}={version}")
-
-
-def merge_into_versioned(batch: DataFrame, batch_id: int, root: str, initial: DataFrame | None,
-                         key: str = "id", value: str = "temperature", order: tuple[str, ...] = ("seq",)) -> DataFrame:
-    """Apply one micro-batch of updates to a target table kept as one snapshot per batch.
-
-    Snapshot ``n`` is snapshot ``n - 1`` (or ``initial`` for the first batch)
-    with the batch merged in by :func:`~streamkeel.operators.upsert.merge_latest`.
-    Snapshot ``n - 1`` exists whenever batch ``n`` runs, because a batch is
-    committed only after its write; a replay finds its snapshot committed and
-    reads it back, so replaying changes nothing.
-    """
-    spark = batch.sparkSession
-    if batch_id == 0:
-        if initial is None:
-            types = {f.name: f.dataType.simpleString() for f in batch.schema.fields}
-            current = spark.createDataFrame([], f"{key} {types[key]}, {value} {types[value]}")
-        else:
-            current = initial.select(key, value)
-    else:
-        current = spark.read.parquet(version_path(root, batch_id - 1))
-    merged = merge_latest(current, batch, key, value, order)
-    write_once(merged, version_path(root, batch_id))
-    return spark.read.parquet(version_path(root, batch_id))
-
-
-def latest_version(spark, root: str) -> DataFrame:
-    """The newest snapshot of a versioned table."""
-    versions = spark.read.parquet(root)
-    newest = versions.agg(F.max(VERSION_COL)).first()[0]
-    return versions.where(F.col(VERSION_COL) == newest).drop(VERSION_COL)

@@ -21,6 +21,7 @@ from ..operators import records
 from ..operators.time_windows import seconds_to_timestamp
 from ..session import checkpoint_root
 from ..sinks import tables as table_sinks
+from ..sources import messages
 
 
 def checkpoint_for(spark: SparkSession, job: str) -> str:
@@ -45,28 +46,15 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str, partition_by:
     return _trigger(writer, available_now, processing_time).start()
 
 
-def parse_and_quarantine(stream: DataFrame, good_path: str, quarantine_path: str, checkpoint: str, mode: str = "trimmed",
-                         keep: tuple[str, ...] = ("seq", "file", "landed_at"), threshold: float | None = None,
-                         partition_by: tuple[str, ...] = (), available_now: bool = True) -> StreamingQuery:
-    """Parse landed lines once per micro-batch; write good readings (optionally only hot ones) and bad lines.
-
-    Both outputs come from the same parsed batch (persisted once); each batch
-    is written under its batch id, so a replayed batch overwrites itself
-    instead of adding rows.
-    """
-    parsed = records.parse_readings(stream, "line", mode, keep=tuple(dict.fromkeys([*keep, "line"])))
+def _land_parsed(parsed: DataFrame, good, bad, good_path: str, quarantine_path: str, checkpoint: str,
+                 partition_by: tuple[str, ...], available_now: bool) -> StreamingQuery:
+    """Write the rows that ``good`` and ``bad`` pick from each parsed micro-batch, which is computed once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            good = batch.where("ok").select(*keep, "id", "ts", "temperature")
-            if threshold is not None:
-                good = records.filter_threshold(good, threshold)
-            if "event_date" in partition_by:
-                good = good.withColumn("event_date", F.to_date(seconds_to_timestamp("ts")))
-            table_sinks.write_batch(good, good_path, batch_id, partition_by)
-            bad = batch.where(~F.col("ok")).select(*[c for c in keep if c in ("seq", "file")], F.col("line").alias("text"))
-            table_sinks.write_batch(bad, quarantine_path, batch_id)
+            table_sinks.write_batch(good(batch.where("ok")), good_path, batch_id, partition_by)
+            table_sinks.write_batch(bad(batch.where("not ok")), quarantine_path, batch_id)
         finally:
             batch.unpersist()
 
@@ -74,6 +62,43 @@ def parse_and_quarantine(stream: DataFrame, good_path: str, quarantine_path: str
     return _trigger(writer, available_now, None).start()
 
 
+def parse_and_quarantine(stream: DataFrame, good_path: str, quarantine_path: str, checkpoint: str, mode: str = "trimmed",
+                         keep: tuple[str, ...] = ("seq", "file", "landed_at"), threshold: float | None = None,
+                         partition_by: tuple[str, ...] = (), available_now: bool = True) -> StreamingQuery:
+    """Parse landed lines once per micro-batch; write good readings (optionally only hot ones) and bad lines.
+
+    Each batch lands whole under its batch id, so a replayed batch adds no rows.
+    """
+    parsed = records.parse_readings(stream, "line", mode, keep=tuple(dict.fromkeys([*keep, "line"])))
+
+    def good(batch: DataFrame) -> DataFrame:
+        rows = batch.select(*keep, "id", "ts", "temperature")
+        if threshold is not None:
+            rows = records.filter_threshold(rows, threshold)
+        if "event_date" in partition_by:
+            rows = rows.withColumn("event_date", F.to_date(seconds_to_timestamp("ts")))
+        return rows
+
+    def bad(batch: DataFrame) -> DataFrame:
+        return batch.select(*[c for c in keep if c in ("seq", "file")], F.col("line").alias("text"))
+
+    return _land_parsed(parsed, good, bad, good_path, quarantine_path, checkpoint, partition_by, available_now)
+
+
+def land_topic_readings(stream: DataFrame, good_path: str, quarantine_path: str, checkpoint: str, mode: str = "csv",
+                        topic: str = messages.SENSOR_TOPIC, available_now: bool = True) -> StreamingQuery:
+    """Readings carried in a topic's values, with their place in broker order; bad records go to the quarantine.
+
+    The quarantine keeps each bad record's partition, offset and text.
+    """
+    return _land_parsed(
+        messages.topic_readings(stream, topic, mode),
+        lambda batch: batch.select(*messages.BROKER_ORDER, "id", "ts", "temperature"),
+        lambda batch: batch.select("partition", "offset", F.col("value").alias("text")),
+        good_path, quarantine_path, checkpoint, (), available_now,
+    )
+
+
 def threshold_alerts(stream: DataFrame, alerts_path: str, quarantine_path: str, checkpoint: str,
                      threshold: float = DEFAULT_THRESHOLD, available_now: bool = True) -> StreamingQuery:
     """Landed lines in, trimmed parse, alerts for readings above the threshold, bad lines quarantined."""
@@ -104,18 +129,6 @@ def word_totals(lines: DataFrame, text: str = "value", how: str = "nonword") ->
     return tokenize(lines, text, how).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def upsert_stream(updates: DataFrame, target_root: str, initial: DataFrame | None, checkpoint: str,
-                  key: str = "id", value: str = "temperature", order: tuple[str, ...] = ("seq",),
-                  available_now: bool = True) -> StreamingQuery:
-    """Merge every micro-batch into a versioned target table (see ``sinks.tables.merge_into_versioned``)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table_sinks.merge_into_versioned(batch, batch_id, target_root, initial, key, value, order)
-
-    writer = updates.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(writer, available_now, None).start()
-
-
 def fanout(stream: DataFrame, outputs: dict[str, tuple], checkpoint: str, label_col: str = "label",
            available_now: bool = True) -> StreamingQuery:
     """Send one stream to several labelled outputs: ``outputs[label] = (predicate Column, path)``.
@@ -182,23 +195,27 @@ def count_window_report(lines: DataFrame, windows_path: str, input_path: str, ch
     return [window_query, input_query]
 
 
-def word_totals_table(lines: DataFrame, root: str, checkpoint: str, text: str = "value", how: str = "nonword",
+def word_totals_table(lines: DataFrame, path: str, checkpoint: str, text: str = "value", how: str = "nonword",
                       available_now: bool = True) -> StreamingQuery:
-    """Keep a table of total counts per word, updated every micro-batch.
+    """Append the new total of each word that a micro-batch changed; :func:`latest_totals` reads the table.
 
-    The running aggregate (state in the checkpoint) emits the new total of each
-    word that changed; each batch merges those totals into a new snapshot of
-    the table under ``root``, so a restart or a replayed batch leaves exact totals.
+    The running aggregate's state is in the checkpoint, so a restart or a
+    replayed batch leaves exact totals.
     """
-    totals = word_totals(lines, text, how).withColumn("_order", F.lit(0))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table_sinks.merge_into_versioned(batch, batch_id, root, None, "word", "cnt", ("_order",))
+        table_sinks.write_batch(batch, path, batch_id)
 
+    totals = word_totals(lines, text, how)
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, None).start()
 
 
+def latest_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The current total per word; totals only grow, so it is the largest one written."""
+    return spark.read.parquet(path).groupBy("word").agg(F.max("cnt").alias("cnt"))
+
+
 def sql_over_stream(stream: DataFrame, view: str, sql: str, args: dict | None = None) -> DataFrame:
     """Register a stream as temporary view ``view`` and run ``sql`` over it; the result is a stream.
 
@@ -209,28 +226,21 @@ def sql_over_stream(stream: DataFrame, view: str, sql: str, args: dict | None =
     return stream.sparkSession.sql(sql, args=args or {})
 
 
-def upsert_lines(lines: DataFrame, target_root: str, quarantine_path: str, initial: DataFrame | None, checkpoint: str,
+def upsert_lines(lines: DataFrame, updates_path: str, quarantine_path: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
-    """Landed lines in; bad lines quarantined; good (id, temperature) readings merged into the target, last arrival winning.
+    """Landed lines in; good updates of the target table appended with their arrival order, bad lines quarantined.
 
-    Each micro-batch is parsed once (persisted), its bad lines written under
-    the batch id, and its good readings merged into a new snapshot of the
-    target (see ``sinks.tables.merge_into_versioned``); replays change nothing.
+    The table itself is ``operators.upsert.merge_latest(initial, updates)``: the
+    last update in order wins, in whichever micro-batch it came, and no batch
+    rewrites the table.
     """
-    parsed = records.parse_readings(lines, "line", "upsert", keep=("seq", "file", "line"))
+    return parse_and_quarantine(lines, updates_path, quarantine_path, checkpoint, "upsert", ("seq", "file"), available_now=available_now)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            bad = batch.where(~F.col("ok")).select("seq", "file", F.col("line").alias("text"))
-            table_sinks.write_batch(bad, quarantine_path, batch_id)
-            good = batch.where("ok").select("seq", "id", "temperature")
-            table_sinks.merge_into_versioned(good, batch_id, target_root, initial)
-        finally:
-            batch.unpersist()
 
-    writer = parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(writer, available_now, None).start()
+def upsert_records(stream: DataFrame, updates_path: str, quarantine_path: str, checkpoint: str,
+                   available_now: bool = True) -> StreamingQuery:
+    """Like :func:`upsert_lines` for topic records; merge the updates with ``order=sources.messages.BROKER_ORDER``."""
+    return land_topic_readings(stream, updates_path, quarantine_path, checkpoint, "upsert", available_now=available_now)
 
 
 def windowed_first_min(stream: DataFrame, size: str = "15 seconds", slide: str | None = None, delay: str = "5 seconds",

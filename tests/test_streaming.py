@@ -136,21 +136,71 @@ def test_event_window_stream_emits_closed_windows(spark, scratch_dir):
     assert got == [(100, 1)]
 
 
-def test_upsert_stream_replay_changes_nothing(spark, data_root, scratch_dir):
+def test_a_batch_that_stopped_halfway_is_written_once(spark, scratch_dir, monkeypatch):
+    from streamkeel.sinks import tables as sinks
+
+    path, rows = os.path.join(scratch_dir, "out"), spark.range(4)
+
+    def stop(*args):
+        raise OSError("made up for the test: the run stops before the batch is in place")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(sinks, "publish", stop)
+        with pytest.raises(OSError):
+            sinks.write_batch(rows, path, 0)
+    for _ in range(2):  # the replay, and a replay of that
+        sinks.write_batch(rows, path, 0)
+    sinks.write_batch(rows, path, 1)
+    assert spark.read.parquet(path).groupBy("batch_id").count().orderBy("batch_id").collect() == [(0, 4), (1, 4)]
+
+
+def test_an_earlier_record_in_a_later_batch_does_not_win(spark, scratch_dir):
     from streamkeel.operators.upsert import merge_latest
-    from streamkeel.sinks.tables import merge_into_versioned
+    from streamkeel.sources.messages import BROKER_ORDER
+
+    landing, updates, bad, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "updates", "bad", "ckpt"))
+    schema = tables.SCHEMAS[tables.SENSOR_MESSAGES]
+    # made-up records: the second batch brings an older reading of the same sensor, and a bad one
+    batches = [[(0, 7, "12:00:05", "s1,1,20.0")], [(1, 3, "12:00:01", "s1,1,10.0"), (1, 4, "12:00:02", "s1,1,n/a")]]
+    for batch in batches:
+        rows = spark.createDataFrame(batch, "partition int, offset long, time string, text string").selectExpr(
+            "'sensor-csv' AS topic", "partition", "offset", "CAST('2023-03-06 ' || time AS TIMESTAMP_NTZ) AS timestamp",
+            "0 AS timestamp_type", "CAST(NULL AS BINARY) AS key", "CAST(text AS BINARY) AS value",
+        )
+        rows.write.mode("append").parquet(landing)
+        jobs.upsert_records(stream_of(spark, landing, schema), updates, bad, ckpt).awaitTermination()
+    target = spark.createDataFrame([("s1", 1.0), ("s2", 2.0)], "id string, temperature double")
+    merged = merge_latest(target, spark.read.parquet(updates), order=BROKER_ORDER)
+    assert sorted(merged.collect()) == [("s1", 20.0), ("s2", 2.0)]
+    assert spark.read.parquet(bad).select("partition", "offset", "text").collect() == [(1, 4, "s1,1,n/a")]
+
+
+def test_topic_table_and_quarantine_hold_every_record(spark, data_root, scratch_dir):
+    from streamkeel.plans.tables import kafka_csv_table_scan
+    from streamkeel.sources.messages import topic_readings
 
     d = os.path.join(data_root, "sf0.001")
-    sink = tables.sensor_sink(spark, d)
-    ups = records.good_readings(tables.sensor_lines(spark, d), "line", "upsert", keep=("seq",)).select("seq", "id", "temperature")
-    root = os.path.join(scratch_dir, "target")
-    first = spark_table(merge_into_versioned(ups, 0, root, sink))
-    again = spark_table(merge_into_versioned(ups, 0, root, sink))
-    assert diff(first, again) is None
-    assert diff(again, spark_table(merge_latest(sink, ups))) is None
-    # applying the same updates once more on top leaves the table as it was
-    twice = spark_table(merge_into_versioned(ups, 1, root, sink))
-    assert diff(twice, first) is None
+    landing, good, bad, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "good", "bad", "ckpt"))
+    tables.sensor_messages(spark, d).write.parquet(landing)
+    jobs.land_topic_readings(stream_of(spark, landing, tables.SCHEMAS[tables.SENSOR_MESSAGES]), good, bad, ckpt).awaitTermination()
+    want = kafka_csv_table_scan(spark, d)
+    assert diff(spark_table(spark.read.parquet(good).select(*want.columns)), spark_table(want)) is None
+    rejected = topic_readings(tables.sensor_messages(spark, d), mode="csv").where("not ok")
+    want = rejected.select("partition", "offset", F.col("value").alias("text"))
+    assert diff(spark_table(spark.read.parquet(bad).select(*want.columns)), spark_table(want)) is None
+
+
+def test_high_low_and_all_are_separate_outputs_and_one_union(spark, data_root, scratch_dir):
+    from streamkeel.plans.readings import high_low_routing
+    from streamkeel.sinks.tables import write_labelled
+
+    routed = high_low_routing(spark, os.path.join(data_root, "sf0.001"))
+    path = os.path.join(scratch_dir, "routes")
+    write_labelled(routed, path, "route")
+    assert diff(spark_table(spark.read.parquet(path).select(*routed.columns)), spark_table(routed)) is None
+    for route in ("high", "low", "all"):
+        one = routed.where(F.col("route") == route).drop("route")
+        assert diff(spark_table(spark.read.parquet(f"{path}/route={route}").select(*one.columns)), spark_table(one)) is None
 
 
 def test_fanout_writes_each_label(spark, readings, scratch_dir):
@@ -194,8 +244,6 @@ def test_event_window_report_job(spark, data_root, scratch_dir):
 
 
 def test_word_totals_table_across_restart(spark, data_root, scratch_dir):
-    from streamkeel.sinks.tables import latest_version
-
     lines = tables.word_lines(spark, os.path.join(data_root, "sf0.001"))
     staging, landing = os.path.join(scratch_dir, "staging"), os.path.join(scratch_dir, "landing")
     root, ckpt = os.path.join(scratch_dir, "totals"), os.path.join(scratch_dir, "ckpt")
@@ -208,7 +256,7 @@ def test_word_totals_table_across_restart(spark, data_root, scratch_dir):
         os.rename(p, os.path.join(landing, os.path.basename(p)))
     jobs.word_totals_table(stream_of(spark, landing, schema), root, ckpt).awaitTermination()
     want = words.word_count(lines, how="nonword")
-    assert diff(spark_table(latest_version(spark, root).select("word", "cnt")), spark_table(want)) is None
+    assert diff(spark_table(jobs.latest_totals(spark, root)), spark_table(want)) is None
 
 
 def test_text_files_are_taken_up_once(spark, scratch_dir):
@@ -310,23 +358,23 @@ def test_message_ingest_stream_equals_batch(spark, data_root, scratch_dir):
 
 
 def test_upsert_lines_stream_equals_batch(spark, data_root, scratch_dir):
+    from streamkeel.operators.upsert import merge_latest
     from streamkeel.plans.messages import latest_temperature_upsert
-    from streamkeel.sinks.tables import latest_version
 
     d = os.path.join(data_root, "sf0.001")
     lines = tables.sensor_lines(spark, d)
     sink = tables.sensor_sink(spark, d)
     staging, landing = os.path.join(scratch_dir, "staging"), os.path.join(scratch_dir, "landing")
-    root, bad, ckpt = (os.path.join(scratch_dir, p) for p in ("target", "bad", "ckpt"))
+    updates, bad, ckpt = (os.path.join(scratch_dir, p) for p in ("updates", "bad", "ckpt"))
     paths = land_in_order(lines, staging, "seq")
     os.makedirs(landing)
     schema = tables.SCHEMAS[tables.SENSOR_LINES]
     for i, p in enumerate(paths):
         if i == CHUNKS // 2:
-            jobs.upsert_lines(stream_of(spark, landing, schema), root, bad, sink, ckpt).awaitTermination()
+            jobs.upsert_lines(stream_of(spark, landing, schema), updates, bad, ckpt).awaitTermination()
         os.rename(p, os.path.join(landing, os.path.basename(p)))
-    jobs.upsert_lines(stream_of(spark, landing, schema), root, bad, sink, ckpt).awaitTermination()
-    assert diff(spark_table(latest_version(spark, root)), spark_table(latest_temperature_upsert(spark, d))) is None
+    jobs.upsert_lines(stream_of(spark, landing, schema), updates, bad, ckpt).awaitTermination()
+    assert diff(spark_table(merge_latest(sink, spark.read.parquet(updates))), spark_table(latest_temperature_upsert(spark, d))) is None
     parsed = records.parse_readings(lines, "line", "upsert", keep=("seq",))
     assert spark.read.parquet(bad).count() == parsed.where("not ok").count()
 
