@@ -233,3 +233,17 @@ def test_archive_round_trip(spark, scratch_dir):
     (name,) = [n for n in os.listdir(f"{scratch_dir}/warc") if n.startswith("part-")]
     with open(f"{scratch_dir}/warc/{name}", "rb") as file:
         assert file.read() == found[5].header.encode() + ("é" * 9).encode() + b"\r\n\r\n"
+
+
+def test_word_ids_equal_the_whole_tokenizer_on_odd_texts():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as file:
+        tokenizer = file.read()
+    # made-up texts: stops, contractions, control characters, other scripts, special token strings
+    texts = ["", None, "   a B", "\x1cab\x1d c", "don't STOP!!! it's 42nd", "ÀÉ été İx ẞ ﬁ", "日本語 текст", "<|endoftext|> x", "..a.. b''s", "x" * 5000]
+    whole = Tokenizer.from_str(tokenizer)
+    want = [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+    found = token_files.WordEncoder(tokenizer, 2).encode(pa.array([t and t.encode() for t in texts], pa.string()).cast(pa.binary()))
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == want
