@@ -126,6 +126,16 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert len(found) == len(texts) and line_dedup.drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_short_pages_of_mostly_menu_lines_lose_them(spark):
+    menu, article = f"Home\n{prose(1, 12)}\n{prose(2, 12)}", f"{prose(3, 9)}\n{prose(4, 9)}"
+    texts = [(i, f"{menu}\nPhoto {i}") for i in range(20)] + [(20 + i, f"Home\n{article}") for i in range(9)]
+    texts += [(30 + i, menu) for i in range(9)]
+    found = {r.doc_id: r for r in line_dedup.drop_boilerplate(documents(spark, texts, source="s"), boilerplate_ratio=0.2).collect()}
+    assert all((found[i].text, found[i].n_dropped_lines) == (f"Photo {i}", 3) for i in range(20))
+    assert all((found[i].text, found[i].n_dropped_lines) == (article, 1) for i in range(20, 29))
+    assert all((found[i].text, found[i].n_dropped_lines) == ("", 3) for i in range(30, 39))
+
+
 def test_byte_bpe_equals_whole_text_encoding(spark):
     import tiktoken
 
