@@ -27,6 +27,11 @@ def _uuid(page_id: Column) -> Column:
     return F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
 
 
+def _field(header: Column, name: str) -> Column:
+    """The value of a header line, empty if there is none."""
+    return F.regexp_extract(header, rf"\r\n{name}: ([^\r\n]*)\r\n", 1)
+
+
 def write_archive(
     pages: DataFrame,
     folder: str,
@@ -85,9 +90,11 @@ def write_archive(
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every archived record with its header and full payload, put together by a join.
 
-    Each stored payload's digest is taken again and must match; a damaged
-    archive fails.  Size and SHA-1 are taken from the stored bytes before the
-    join, so a reader that drops ``payload`` doesn't shuffle it.
+    Each stored payload's digest is taken again and must match.  Record type
+    and SHA-1 come from the header, whose ids, digest and length must fit the
+    record and its payload.  A damaged archive fails, as does a header without
+    its payload.  All this is taken from header and payload before the join, so
+    a reader that drops these two doesn't shuffle them.
     """
     intact = F.sha2("payload", 256) == F.col("content")
     damaged = F.raise_error(F.concat(F.lit("damaged payload "), F.col("content"))).cast("string")
@@ -95,9 +102,35 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         F.when(intact, F.col("content")).otherwise(damaged).alias("content"),
         "payload",
         F.octet_length("payload").cast("long").alias("payload_bytes"),
-        base32(F.sha1("payload")).alias("payload_digest"),
+        base32(F.sha1("payload")).alias("stored_digest"),
+    )
+    header = F.col("header")
+    refers_to = F.when(F.col("refers_to").isNull(), "").otherwise(
+        F.concat(F.lit("<urn:uuid:"), _uuid(F.col("refers_to")), F.lit(">"))
+    )
+    headers = spark.read.parquet(f"{folder}/headers").select(
+        "page_id",
+        _field(header, "WARC-Type").alias("record_type"),
+        "refers_to",
+        "content",
+        "header",
+        F.regexp_extract(_field(header, "WARC-Payload-Digest"), "^sha1:(.*)$", 1).alias("payload_digest"),
+        _field(header, "Content-Length").alias("block_bytes"),
+        (
+            (_field(header, "WARC-Type") == F.col("record_type"))
+            & (_field(header, "WARC-Record-ID") == F.concat(F.lit("<urn:uuid:"), _uuid(F.col("page_id")), F.lit(">")))
+            & (_field(header, "WARC-Refers-To") == refers_to)
+        ).alias("fits_record"),
+    )
+    block_bytes = F.when(F.col("record_type") == "revisit", F.lit(0)).otherwise(F.col("payload_bytes"))
+    fits = (
+        F.col("fits_record")
+        & (F.col("payload_digest") == F.col("stored_digest"))
+        & (F.col("block_bytes") == block_bytes.cast("string"))
     )
-    return spark.read.parquet(f"{folder}/headers").join(payloads, "content")
+    unfit = F.raise_error(F.concat(F.lit("damaged header or no payload for content "), F.col("content"))).cast("boolean")
+    records = headers.join(payloads, "content", "left").where(F.when(fits, F.lit(True)).otherwise(unfit))
+    return records.drop("stored_digest", "block_bytes", "fits_record")
 
 
 def export_warc(records: DataFrame, folder: str) -> None:

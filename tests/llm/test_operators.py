@@ -245,6 +245,26 @@ def test_archive_round_trip(spark, scratch_dir):
         assert file.read() == found[5].header.encode() + ("é" * 9).encode() + b"\r\n\r\n"
 
 
+def test_damaged_headers_fail_when_read(spark, scratch_dir):
+    pages = spark.createDataFrame([(1, "u", "same"), (2, "u", "same")], "page_id long, url string, html string")
+    warc.write_archive(pages, f"{scratch_dir}/whole")
+    headers, payloads = (spark.read.parquet(f"{scratch_dir}/whole/{name}") for name in ("headers", "payloads"))
+    changed = lambda old, new: headers.withColumn("header", F.regexp_replace("header", old, new))
+    # headers damaged on purpose
+    cases = [
+        changed("Length: 4", "Length: 5"),
+        changed("sha1:.", "sha1:1"),
+        changed("Type: revisit", "Type: response"),
+        changed("Refers-To: <urn:uuid:.", "Refers-To: <urn:uuid:x"),
+        headers.withColumn("content", F.lit("none")),
+    ]
+    for i, damaged in enumerate(cases):
+        damaged.write.parquet(f"{scratch_dir}/{i}/headers")
+        payloads.write.parquet(f"{scratch_dir}/{i}/payloads")
+        with pytest.raises(Exception, match="damaged header"):
+            warc.read_archive(spark, f"{scratch_dir}/{i}").select("page_id", "record_type").collect()
+
+
 def test_word_ids_equal_the_whole_tokenizer_on_odd_texts():
     import pyarrow as pa
     from tokenizers import Tokenizer
