@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from streamkeel.llm.bpe import decoded, encode, load_ranks
 from streamkeel.llm.decontaminate import contaminated
+from streamkeel.llm.fill_in_middle import fill_in_middle
+from streamkeel.llm.language_id import language, language_samples
 from streamkeel.llm.line_dedup import drop_boilerplate
+from streamkeel.llm.periodic_runs import periodic_runs
 from streamkeel.llm.quality import quality_score
 from streamkeel.llm.repeats import remove_repeats
 from streamkeel.llm.simhash import near_duplicates
@@ -109,3 +112,35 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the 20-word passages that also start earlier in the corpus."""
     found = remove_repeats(_table(spark, sf_dir, "documents"), window=20)
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document, its longest periodic run, and digests of all its runs and of the text with each cut to one period."""
+    found = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    return found.withColumn("_longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("_longest.start")).alias("start"),
+        F.col("_longest.length").alias("length"),
+        (-F.col("_longest.period")).alias("period"),
+        F.expr("1000 * _longest.length div -_longest.period").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def rearranged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rearrange half of the documents for fill-in-the-middle training, and restore them, both as digests."""
+    return fill_in_middle(_table(spark, sf_dir, "documents").select("doc_id", "text"), seed=42, with_text=False)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell every document's language, learning from the documents outside the held-out third."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    held_out = is_held_out(F.col("doc_id"))
+    found = language(language_samples(docs.where(~held_out)), F.col("text"))
+    told = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return told.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.sure")
