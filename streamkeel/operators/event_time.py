@@ -5,7 +5,7 @@ largest event time among rows that arrived before it, over all keys, minus a
 fixed delay.  A row is late when the end of its window is at or below the
 watermark it meets, so an old row still counts while its window is open.
 
-On a batch input this is computed exactly with the bucketed ordered scan
+On a batch input this is computed exactly with the ordered scan
 (global prefix maximum without a single-partition window).  On a stream,
 ``withWatermark`` gives Spark's rule instead, which advances once per
 micro-batch (see ``streamkeel.streaming``).
@@ -20,13 +20,13 @@ from .ordered import Running, ordered_scan
 from .time_windows import seconds_to_timestamp
 
 
-def with_watermark_column(df: DataFrame, delay_seconds: int = 5, ts: str = "ts", order: str | tuple[str, ...] = "seq", name: str = "watermark", **scan_kw) -> DataFrame:
+def with_watermark_column(df: DataFrame, delay_seconds: int = 5, ts: str = "ts", order: str | tuple[str, ...] = "seq", name: str = "watermark") -> DataFrame:
     """Attach the watermark each row meets: the largest earlier ``ts`` (nulls ignored) minus the delay, or null.
 
     ``order`` is the arrival order: one column or several (the first numeric).
     """
     orders = [order] if isinstance(order, str) else list(order)
-    scanned = ordered_scan(df, [], orders, [Running("_maxts", "max", ts, inclusive=False)], **scan_kw)
+    scanned = ordered_scan(df, [], orders, [Running("_maxts", "max", ts, inclusive=False)])
     return scanned.withColumn(name, F.try_subtract(F.col("_maxts"), F.lit(delay_seconds))).drop("_maxts")
 
 
@@ -34,30 +34,30 @@ def window_start_seconds(ts: str, size_seconds: int):
     return F.try_subtract(F.col(ts), F.pmod(F.col(ts), F.lit(size_seconds)))
 
 
-def mark_late(df: DataFrame, size_seconds: int = 10, delay_seconds: int = 5, ts: str = "ts", order: str | tuple[str, ...] = "seq", **scan_kw) -> DataFrame:
+def mark_late(df: DataFrame, size_seconds: int = 10, delay_seconds: int = 5, ts: str = "ts", order: str | tuple[str, ...] = "seq") -> DataFrame:
     """Rows with a non-null ts, each with its ``watermark`` and ``late`` flag for ``size_seconds`` windows."""
     kept = df.where(F.col(ts).isNotNull())
-    marked = with_watermark_column(kept, delay_seconds, ts, order, **scan_kw)
+    marked = with_watermark_column(kept, delay_seconds, ts, order)
     end = F.try_add(window_start_seconds(ts, size_seconds), F.lit(size_seconds))
     return marked.withColumn("late", F.coalesce(end <= F.col("watermark"), F.lit(False)))
 
 
-def late_rows(df: DataFrame, size_seconds: int = 10, delay_seconds: int = 5, ts: str = "ts", order: str = "seq", key: str = "id", **scan_kw) -> DataFrame:
+def late_rows(df: DataFrame, size_seconds: int = 10, delay_seconds: int = 5, ts: str = "ts", order: str = "seq", key: str = "id") -> DataFrame:
     """The rows a windowed count drops as late, with the watermark each met."""
-    return mark_late(df, size_seconds, delay_seconds, ts, order, **scan_kw).where("late").select(order, key, ts, "watermark")
+    return mark_late(df, size_seconds, delay_seconds, ts, order).where("late").select(order, key, ts, "watermark")
 
 
-def late_counts(df: DataFrame, size_seconds: int = 10, delay_seconds: int = 5, ts: str = "ts", order: str | tuple[str, ...] = "seq", key: str = "id", **scan_kw) -> DataFrame:
+def late_counts(df: DataFrame, size_seconds: int = 10, delay_seconds: int = 5, ts: str = "ts", order: str | tuple[str, ...] = "seq", key: str = "id") -> DataFrame:
     """Per key, late rows beside all rows with a ts."""
-    marked = mark_late(df, size_seconds, delay_seconds, ts, order, **scan_kw)
+    marked = mark_late(df, size_seconds, delay_seconds, ts, order)
     return marked.groupBy(key).agg(
         F.sum(F.col("late").cast("long")).alias("late"), F.count(F.lit(1)).alias("total")
     )
 
 
-def event_window_count(df: DataFrame, size_seconds: int = 10, delay_seconds: int = 5, ts: str = "ts", order: str | tuple[str, ...] = "seq", key: str = "id", **scan_kw) -> DataFrame:
+def event_window_count(df: DataFrame, size_seconds: int = 10, delay_seconds: int = 5, ts: str = "ts", order: str | tuple[str, ...] = "seq", key: str = "id") -> DataFrame:
     """Per key and event-time window, the rows that were not late; every window with one is emitted."""
-    marked = mark_late(df, size_seconds, delay_seconds, ts, order, **scan_kw).where(~F.col("late"))
+    marked = mark_late(df, size_seconds, delay_seconds, ts, order).where(~F.col("late"))
     start = window_start_seconds(ts, size_seconds)
     return (
         marked.groupBy(key, start.alias("_start"))
@@ -90,10 +90,10 @@ def split_marked(marked: DataFrame, size_seconds: int = 10, ts: str = "ts", orde
 
 
 def window_counts_with_late_rows(df: DataFrame, size_seconds: int = 10, delay_seconds: int = 5, ts: str = "ts", order: str = "seq",
-                                 key: str = "id", **scan_kw) -> tuple[DataFrame, DataFrame]:
+                                 key: str = "id") -> tuple[DataFrame, DataFrame]:
     """The window count and its side output of late rows, both from one marked frame.
 
     To write both, checkpoint the marked frame first (see
     ``plans.event_time.write_window_counts_and_late_rows``) so the watermark is computed once.
     """
-    return split_marked(mark_late(df, size_seconds, delay_seconds, ts, order, **scan_kw), size_seconds, ts, order, key)
+    return split_marked(mark_late(df, size_seconds, delay_seconds, ts, order), size_seconds, ts, order, key)

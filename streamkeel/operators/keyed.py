@@ -10,25 +10,26 @@ from pyspark.sql import functions as F
 from .ordered import Running, ordered_scan, position_in_key
 
 
-def rolling_reduce(df: DataFrame, key: str = "id", order: str = "seq", ts: str = "ts", **scan_kw) -> DataFrame:
+def rolling_reduce(df: DataFrame, key: str = "id", order: str = "seq", ts: str = "ts") -> DataFrame:
     """The keyed fold ``(x.id, x.ts + 1, y.temperature)`` emitted at every reading.
 
     The n-th reading of a key comes out as ``(id, first ts + n - 1, its own
     temperature)``: the closed form of the fold, computed with the skew-safe
-    ordered scan instead of a sequential pass per key.
+    ordered scan instead of a sequential pass per key.  A sum beyond the last
+    BIGINT gives null.
     """
-    scanned = ordered_scan(df, [key], [order], [Running("n", "count"), Running("_first_ts", "first", ts)], **scan_kw)
-    return scanned.withColumn(ts, F.col("_first_ts") + F.col("n") - 1).drop("_first_ts")
+    scanned = ordered_scan(df, [key], [order], [Running("n", "count"), Running("_first_ts", "first", ts)])
+    return scanned.withColumn(ts, F.try_add(F.col("_first_ts"), F.col("n") - 1)).drop("_first_ts")
 
 
-def retract_changelog(df: DataFrame, key: str = "id", order: str = "seq", count_name: str = "cn", **scan_kw) -> DataFrame:
+def retract_changelog(df: DataFrame, key: str = "id", order: str = "seq", count_name: str = "cn") -> DataFrame:
     """The changelog of a per-key running count, as a retract stream.
 
     A key's first row gives ``(is_add=true, key, 1)``; its n-th gives
     ``(false, key, n - 1)`` then ``(true, key, n)``.  N rows over K keys give
     2N - K changes; applying them in ``(order, is_add)`` order leaves each key's count.
     """
-    numbered = position_in_key(df.select(order, key), [key], [order], name="_n", **scan_kw)
+    numbered = position_in_key(df.select(order, key), [key], [order], name="_n")
     retract = F.struct(F.lit(False).alias("is_add"), (F.col("_n") - 1).alias(count_name))
     add = F.struct(F.lit(True).alias("is_add"), F.col("_n").alias(count_name))
     changes = F.when(F.col("_n") == 1, F.array(add)).otherwise(F.array(retract, add))
@@ -45,21 +46,20 @@ def reduce_rolling(
     order: str = "seq",
     fields: tuple[str, ...] = ("id", "ts", "temperature"),
     associative: bool = False,
-    **scan_kw,
 ) -> DataFrame:
     """Fold a caller's two-argument ``reducer`` over each key's rows in arrival order, emitting every step.
 
     ``reducer(acc, row) -> acc`` works on tuples of ``fields``; the output row
     for each input row is ``(order, *acc)``.  With ``associative=True`` the fold
-    runs bucket by bucket in parallel (the combine of bucket totals is again the
-    reducer), so a hot key is split across tasks; otherwise rows are hash
-    partitioned by key, sorted, and folded in one pass per partition with the
-    accumulator carried between a key's rows (memory stays one row per key).
+    runs range by range in parallel (the combine of range totals is again the
+    reducer), so a hot key is split across tasks; otherwise a key's rows meet in
+    one task.  Either way rows stream through in order, and memory holds one
+    accumulator.
     """
     from .udf_reduce import fold_associative, fold_sequential
 
     fn = fold_associative if associative else fold_sequential
-    return fn(df, reducer, schema, key, order, fields, **scan_kw)
+    return fn(df, reducer, schema, key, order, fields)
 
 
 def reduce_windows(

@@ -1,89 +1,43 @@
-"""Running (prefix) aggregates per key in arrival order, without hot-key tasks.
+"""Running aggregates per key in arrival order, without hot-key tasks.
 
 Many jobs need, for every row, a value that depends on all earlier rows of the
 same key: its position ``n`` among the key's rows, the largest event time seen
-so far, the first reading's ``ts``.  The direct plan is a window
-``partitionBy(key).orderBy(seq)``, which sends every row of a key to one task;
-a sensor holding a third of all rows would then run in a single task.
-
-``ordered_scan`` splits the order into equi-depth *buckets* instead:
-
-1. A counting job lists the hot keys, those holding more than
-   ``rows_per_bucket`` rows (at most total / ``rows_per_bucket`` of them).  With
-   none, a plain window per key is already bounded and is used as is.
-   Otherwise ``percentile_approx`` cuts the order of the hot keys' rows into
-   equi-depth buckets of about ``rows_per_bucket`` rows; every other key stays
-   whole in bucket 0.  Only the boundaries (at most ``max_buckets`` numbers)
-   and the hot-key list reach the driver; a binary search assigns each row its
-   bucket.
-2. A partial-aggregated ``groupBy(key, bucket)`` summarises every bucket of
-   every key.  The summary has at most one row per (key, bucket).
-3. A window over that summary, ordered by bucket, carries each key's totals
-   from earlier buckets into the next one.
-4. The rows join their bucket's carried totals (a broadcast when adaptive
-   execution finds the summary small, a co-partitioned sort-merge join when it
-   is not), and a window over ``(key, bucket)`` finishes the scan.  No window
-   partition is larger than one bucket.
-
-The result is exact: it equals the single-window plan row for row.  The
-split depends only on the data, so a task re-run after a lost executor
-recomputes the same rows.
+so far, the first reading's ``ts``.  The direct plan, a window
+``partitionBy(key).orderBy(seq)``, sends every row of a key to one task; a sensor
+holding a third of all rows would then run in a single task.
+
+``ordered_scan`` cuts the order into *ranges* and carries totals from range to
+range, all in one plan that Spark runs alike at every size:
+
+1. Keys are dealt to a fixed number of slots by hash.  An aggregate counts each
+   slot's rows and finds the ends of its order.  A slot gets one range per
+   ``ROWS_PER_RANGE`` rows, so ranges stay level as rows grow, and the table of
+   slots, which is broadcast, never has more than ``SLOTS`` rows.
+2. Per key and range, a partial aggregate gives the totals, and a window over
+   these few rows carries each key's totals into its next range.
+3. The carried totals enter the ranges as one row before the others, and a
+   window over ``(key, range)`` finishes the scan.
+
+The result is exact: it equals the single-window plan row for row.  Ranges
+depend only on the data, so a task that a lost executor repeats gives the same
+rows.  The input is read up to three times; while no slot has more rows than one
+range holds, only twice.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-BUCKET = "_bucket"
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-DEFAULT_MAX_BUCKETS = 4096
-# Session settings that override the defaults for every scan of a session.
-ROWS_PER_BUCKET_CONF = "streamkeel.scan.rowsPerBucket"
-MIN_ROWS_PER_BUCKET = 250_000
-MAX_BUCKETS_CONF = "streamkeel.scan.maxBuckets"
-
-
-def spread_ties(major: str, minor: str):
-    """A bucket cut that never decreases along the order (major, minor), for ties in ``major``.
-
-    Returns a function of the frame: it reads the range of ``minor`` (one small
-    job) and gives ``major + (minor - lo) / (hi - lo + 1)``, a double in
-    ``[major, major + 1)`` that grows with ``minor``.  Rows sharing one
-    ``major`` value (many readings stamped with the same second, a long line of
-    tokens) then spread over several buckets.  Rounding to a double keeps the
-    value non-decreasing, which is all bucketing needs; the exact order is
-    restored by sorting on (major, minor) inside each bucket.  The job runs
-    only when the scan actually needs buckets.
-    """
 
-    def cut(df: DataFrame) -> Column:
-        lo, hi = df.agg(F.min(minor), F.max(minor)).first()
-        if lo is None:
-            return F.col(major).cast("double")
-        span = float(hi) - float(lo) + 1.0
-        return F.col(major).cast("double") + (F.col(minor).cast("double") - F.lit(float(lo))) / F.lit(span)
+RANGE = "_range"
+SLOTS = 1 << 16
+ROWS_PER_RANGE = 1 << 20
+# A session setting for the rows of one range.
+ROWS_PER_RANGE_CONF = "streamkeel.scan.rowsPerRange"
 
-    return cut
-
-
-def _partitions(df: DataFrame) -> int:
-    """The session's shuffle partition count, or its default parallelism when that is not a number."""
-    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", None)
-    try:
-        return int(value)
-    except (TypeError, ValueError):
-        return df.sparkSession.sparkContext.defaultParallelism
-
-
-def _setting(df: DataFrame, key: str, default: int) -> int:
-    value = df.sparkSession.conf.get(key, None)
-    return int(value) if value else default
+_TOTALS = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min, "first": F.first}
 
 
 @dataclass(frozen=True)
@@ -101,324 +55,76 @@ class Running:
     inclusive: bool = True
 
     def column(self) -> Column:
-        if self.expr is None:
-            return F.lit(1)
+        if self.kind not in _TOTALS:
+            raise ValueError(f"unknown running aggregate kind {self.kind!r}")
+        if self.kind == "count":
+            return F.lit(1).cast("long")
         return F.col(self.expr) if isinstance(self.expr, str) else self.expr
 
 
-def bucket_count(
-    df: DataFrame,
-    order_col: str | Column,
-    rows_per_bucket: int | None = None,
-    max_buckets: int | None = None,
-    min_buckets: int = 1,
-    keys: list[str] | None = None,
-) -> int:
-    """How many buckets a scan of ``df`` needs, from one counting job.
-
-    With ``keys``, only the largest key matters: a plain window per key holds
-    one key at a time, so buckets are needed only when some key has more than
-    ``rows_per_bucket`` rows, and then enough of them that the hot key's share
-    of each (equi-depth) bucket fits.  Without keys every row is in one group.
-    At most ``max_buckets``; at least ``min_buckets`` (of at least
-    ``MIN_ROWS_PER_BUCKET`` rows each) for scans that would otherwise run in
-    one partition.
-    """
-    if rows_per_bucket is None:
-        rows_per_bucket = _setting(df, ROWS_PER_BUCKET_CONF, DEFAULT_ROWS_PER_BUCKET)
-    if max_buckets is None:
-        max_buckets = _setting(df, MAX_BUCKETS_CONF, DEFAULT_MAX_BUCKETS)
-    if keys:
-        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-        row = per_key.agg(F.sum("_rows").alias("n"), F.max("_rows").alias("hot")).first()
-        n, hottest = int(row["n"] or 0), int(row["hot"] or 0)
-    else:
-        n = hottest = df.select(_as_col(order_col)).count()
-    wanted = math.ceil(hottest / rows_per_bucket) if hottest > rows_per_bucket else 1
-    return min(max_buckets, max(wanted, min(min_buckets, n // MIN_ROWS_PER_BUCKET)))
-
-
-def _as_col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def split_points(df: DataFrame, order_col: str | Column, buckets: int) -> list[float]:
-    """Equi-depth split points cutting ``order_col`` into ``buckets`` ranges (one ``percentile_approx`` job)."""
-    if buckets <= 1:
-        return []
-    grid = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10_000, 50 * buckets)
-    q = df.agg(F.percentile_approx(_as_col(order_col).cast("double"), grid, accuracy)).first()[0]
-    return sorted({float(p) for p in (q or []) if p is not None})
-
-
-def bucket_bounds(
-    df: DataFrame,
-    order_col: str | Column,
-    rows_per_bucket: int | None = None,
-    max_buckets: int | None = None,
-    min_buckets: int = 1,
-    keys: list[str] | None = None,
-) -> list[float]:
-    """Equi-depth split points of ``order_col`` so each bucket holds about ``rows_per_bucket`` rows.
-
-    Counts the rows first; only when more than one bucket is needed does a
-    second job find the split points.  Returns an empty list when one bucket
-    suffices.  Only the split points (at most ``max_buckets`` numbers) reach the driver.
-    """
-    return split_points(df, order_col, bucket_count(df, order_col, rows_per_bucket, max_buckets, min_buckets, keys))
-
-
-def with_bucket(df: DataFrame, order_col: str | Column, bounds: list[float]) -> DataFrame:
-    """Add the index of the bucket holding ``order_col``: the number of split points at or below it.
-
-    Monotone in the order column, so every bucket is a contiguous range.  The
-    lookup is Spark ML's ``Bucketizer``, a binary search on the JVM.
-    """
-    if not bounds:
-        return df.withColumn(BUCKET, F.lit(0))
-    from pyspark.ml.feature import Bucketizer
-
-    tmp = "_bucket_order"
-    splits = [-math.inf, *bounds, math.inf]
-    staged = df.withColumn(tmp, _as_col(order_col).cast("double"))
-    out = Bucketizer(splits=splits, inputCol=tmp, outputCol=BUCKET, handleInvalid="keep").transform(staged)
-    return out.withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(tmp)
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written once to the session's checkpoint folder (``spark.checkpoint.dir``) and read back.
+def with_ranges(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Add the number of the range of ``order`` that holds each row, and whether its key may have several.
 
-    Returns ``df`` unchanged when no checkpoint folder is configured.
+    Ranges are even steps of the first order column, which must be a number.
+    Rows that tie in it share a range.  Their number never falls along the
+    order; a range holds ``ROWS_PER_RANGE`` rows of a slot where the order is
+    evenly filled, and more where rows crowd.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            return df
-        sc.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
-    joined = left.join(r, cond, "left")
-    return joined.drop(*[f"_r_{k}" for k in keys])
-
-
-# At most this many hot keys are bucketed one by one; beyond it every key is bucketed.
-MAX_HOT_KEYS = 100_000
-
-
-@dataclass(frozen=True)
-class ScanPlan:
-    """How a scan splits its rows: split points of ``cut``, and which keys they apply to.
-
-    ``hot`` holds the keys with more than ``rows_per_bucket`` rows; only their
-    rows are spread over buckets, every other key stays whole in bucket 0
-    (its window is bounded anyway).  ``hot=None`` buckets every key.
-    """
-
-    bounds: list[float]
-    cut: Column
-    hot: DataFrame | None = None
-
-
-def plan_scan(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    *,
-    rows_per_bucket: int | None = None,
-    max_buckets: int | None = None,
-    bucket_by=None,
-    materialize: bool = False,
-) -> tuple[DataFrame, ScanPlan]:
-    """Decide how to split a scan; returns the (possibly checkpointed) input and the plan.
-
-    One job counts rows per key.  Keys holding more than ``rows_per_bucket``
-    rows are hot; there are at most total rows / ``rows_per_bucket`` of them,
-    so their list is small and is broadcast.  Split points are equi-depth over
-    the hot keys' rows only, enough that each (hot key, bucket) holds about
-    ``rows_per_bucket`` rows.  A keyless scan treats all rows as one key and
-    uses at least one bucket per shuffle partition above a few hundred
-    thousand rows.
-    """
-    if rows_per_bucket is None:
-        rows_per_bucket = _setting(df, ROWS_PER_BUCKET_CONF, DEFAULT_ROWS_PER_BUCKET)
-    if max_buckets is None:
-        max_buckets = _setting(df, MAX_BUCKETS_CONF, DEFAULT_MAX_BUCKETS)
-    cut = bucket_by if isinstance(bucket_by, Column) else F.col(order[0])
-    lazy_cut = bucket_by is not None and not isinstance(bucket_by, Column)
-    if not keys:
-        n = df.select(cut).count()
-        wanted = math.ceil(n / rows_per_bucket) if n > rows_per_bucket else 1
-        buckets = min(max_buckets, max(wanted, min(_partitions(df), n // MIN_ROWS_PER_BUCKET)))
-        if buckets <= 1:
-            return df, ScanPlan([], cut)
-        if materialize:
-            df = checkpointed(df)
-        if lazy_cut:
-            cut = bucket_by(df)
-        return df, ScanPlan(split_points(df, cut, buckets), cut)
-
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot_flag = F.col("_rows") > F.lit(rows_per_bucket)
-    # one job lists the hot keys with their row counts (at most MAX_HOT_KEYS + 1 of them)
-    listed = per_key.where(hot_flag).limit(MAX_HOT_KEYS + 1).collect()
-    if not listed:
-        return df, ScanPlan([], cut)
-    if materialize:
-        df = checkpointed(df)
-    hot = None
-    hot_rows_df = df
-    if len(listed) <= MAX_HOT_KEYS:
-        hot_rows = sum(r["_rows"] for r in listed)
-        key_schema = StructType([StructField(f.name, f.dataType, True) for f in df.select(*keys).schema.fields])
-        hot = df.sparkSession.createDataFrame([tuple(r[k] for k in keys) for r in listed], key_schema)
-        hot_rows_df = _null_safe_join(df, F.broadcast(hot.withColumn("_is_hot", F.lit(True))), keys).where("_is_hot")
-    else:
-        hot_rows = int(per_key.where(hot_flag).agg(F.sum("_rows")).first()[0])
-    buckets = min(max_buckets, math.ceil(hot_rows / rows_per_bucket))
-    if lazy_cut:
-        cut = bucket_by(hot_rows_df)
-    return df, ScanPlan(split_points(hot_rows_df, cut, buckets), cut, hot)
-
-
-def assign_buckets(df: DataFrame, keys: list[str], plan: ScanPlan) -> DataFrame:
-    """Add the bucket column of ``plan``: hot keys spread over buckets, every other key in bucket 0."""
-    data = with_bucket(df, plan.cut, plan.bounds)
-    if plan.hot is None:
-        return data
-    flagged = _null_safe_join(data, F.broadcast(plan.hot.withColumn("_is_hot", F.lit(True))), keys)
-    return flagged.withColumn(BUCKET, F.when(F.col("_is_hot"), F.col(BUCKET)).otherwise(F.lit(0))).drop("_is_hot")
+    rows = int(df.sparkSession.conf.get(ROWS_PER_RANGE_CONF, None) or ROWS_PER_RANGE)
+    place = F.col(order[0]).cast("double")
+    slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS)) if keys else F.lit(0).cast("long")
+    marked = df.withColumn("_slot", slot)
+    crowded = (
+        marked.groupBy("_slot")
+        .agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("_low"), F.max(place).alias("high"))
+        .where(F.col("n") > rows)
+        .select("_slot", "_low", ((F.col("high") - F.col("_low")) / F.ceil(F.col("n") / rows)).alias("_step"))
+    )
+    found = F.when(F.col("_step") > 0, F.floor((place - F.col("_low")) / F.col("_step")))
+    return (
+        marked.join(F.broadcast(crowded), "_slot", "left")
+        .withColumn(RANGE, F.coalesce(found, F.lit(0)))
+        .withColumn("_split", F.col("_step").isNotNull())
+        .drop("_slot", "_low", "_step")
+    )
 
 
-def ordered_scan(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    aggregates: list[Running],
-    *,
-    rows_per_bucket: int | None = None,
-    max_buckets: int | None = None,
-    plan: ScanPlan | None = None,
-    materialize: bool = False,
-    bucket_by=None,
-) -> DataFrame:
+def ordered_scan(df: DataFrame, keys: list[str], order: list[str], aggregates: list[Running]) -> DataFrame:
     """Add one column per running aggregate, computed per ``keys`` in ``order``.
 
-    ``order`` must be a total order within a key (for example a unique ``seq``);
-    its first column must be numeric and drives the bucketing.  Null keys form
-    one group.  ``plan`` (from :func:`plan_scan`) may be passed to reuse one
-    split across scans.
-    Bucket size defaults to the session setting ``streamkeel.scan.rowsPerBucket``
-    (else 2,000,000 rows), capped at ``streamkeel.scan.maxBuckets`` buckets.
-    ``materialize=True`` writes the input once to the checkpoint folder when the
-    scan is bucketed, so the split-point, summary and final passes read it
-    instead of recomputing an expensive input (tokens, parsed lines); it also
-    cuts the lineage a lost executor would have to replay.
-    ``bucket_by`` is the numeric value buckets cut (default: the first order
-    column), or a function of the frame returning it (see :func:`spread_ties`);
-    it must never decrease along ``order``.
+    ``order`` must be a total order within a key (for example a unique ``seq``),
+    its first column a number.  Null keys form one group; without keys all rows
+    do.
     """
-    if plan is None:
-        df, plan = plan_scan(
-            df, keys, order, rows_per_bucket=rows_per_bucket, max_buckets=max_buckets,
-            bucket_by=bucket_by, materialize=materialize,
-        )
-    if not plan.bounds:
-        return _direct_scan(df, keys, order, aggregates)
-    data = assign_buckets(df, keys, plan)
-    part = [*keys, BUCKET]
-
-    # 2. per-(key, bucket) summaries; partial aggregation keeps the shuffle small
-    summary_aggs: list[Column] = []
-    for a in aggregates:
-        c = a.column()
-        if a.kind == "count":
-            summary_aggs.append(F.count(F.lit(1)).alias(f"_b_{a.name}"))
-        elif a.kind == "sum":
-            summary_aggs.append(F.sum(c).alias(f"_b_{a.name}"))
-        elif a.kind == "max":
-            summary_aggs.append(F.max(c).alias(f"_b_{a.name}"))
-        elif a.kind == "min":
-            summary_aggs.append(F.min(c).alias(f"_b_{a.name}"))
-        elif a.kind == "first":
-            summary_aggs.append(
-                F.min_by(c, F.struct(*[F.col(o) for o in order])).alias(f"_b_{a.name}")
-            )
-        else:
-            raise ValueError(f"unknown running aggregate kind {a.kind!r}")
-    summary = data.groupBy(*part).agg(*summary_aggs)
-
-    # 3. carry totals of earlier buckets of the same key
-    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    carried_cols: list[Column] = []
-    for a in aggregates:
-        b = F.col(f"_b_{a.name}")
-        if a.kind in ("count", "sum"):
-            carried_cols.append(F.sum(b).over(before).alias(f"_c_{a.name}"))
-        elif a.kind == "max":
-            carried_cols.append(F.max(b).over(before).alias(f"_c_{a.name}"))
-        elif a.kind == "min":
-            carried_cols.append(F.min(b).over(before).alias(f"_c_{a.name}"))
-        else:
-            carried_cols.append(F.first(b).over(whole).alias(f"_c_{a.name}"))
-    carried = summary.select(*part, *carried_cols)
-
-    # 4. finish inside each (key, bucket)
-    joined = _null_safe_join(data, carried, part) if keys else data.join(carried, BUCKET, "left")
-    ordered = Window.partitionBy(*part).orderBy(*order)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    prior = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    out = joined
-    for a in aggregates:
-        c, carry = a.column(), F.col(f"_c_{a.name}")
-        frame = upto if a.inclusive else prior
-        if a.kind == "count":
-            local = F.row_number().over(ordered) - (0 if a.inclusive else 1)
-            value = F.coalesce(carry, F.lit(0)) + local
-        elif a.kind == "sum":
-            value = F.coalesce(carry, F.lit(0)) + F.coalesce(F.sum(c).over(frame), F.lit(0))
-        elif a.kind == "max":
-            value = F.greatest(carry, F.max(c).over(frame))
-        elif a.kind == "min":
-            value = F.least(carry, F.min(c).over(frame))
-        else:
-            value = carry
-        out = out.withColumn(a.name, value)
-    return out.drop(BUCKET, *[f"_c_{a.name}" for a in aggregates])
-
-
-def _direct_scan(df: DataFrame, keys: list[str], order: list[str], aggregates: list[Running]) -> DataFrame:
-    """The scan as plain windows per key, used when the whole input fits in one bucket."""
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    prior = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    out = df
+    data = with_ranges(df, keys, order)
+    values = {a.name: f"_v_{a.name}" for a in aggregates}
+    part = [*keys, RANGE]
+
+    def total(a: Running) -> Column:
+        if a.kind == "first":
+            return F.min_by(a.column(), F.struct(*order))
+        return _TOTALS[a.kind](a.column())
+
+    totals = data.where("_split").groupBy(*part).agg(*[total(a).alias(values[a.name]) for a in aggregates])
+    ranges = Window.partitionBy(*keys).orderBy(RANGE)
+    earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(
+        *part,
+        *[_TOTALS[a.kind](values[a.name]).over(earlier).alias(values[a.name]) for a in aggregates],
+        F.row_number().over(ranges).alias("_nth"),
+    ).where("_nth > 1")
+
+    rows = data.drop("_split").select("*", *[a.column().alias(values[a.name]) for a in aggregates], F.lit(True).alias("_row"))
+    both = rows.unionByName(carried.drop("_nth").withColumn("_row", F.lit(False)), allowMissingColumns=True)
+    ordered = Window.partitionBy(*part).orderBy("_row", *order)
+    found = {}
     for a in aggregates:
-        c = a.column()
-        frame = upto if a.inclusive else prior
-        if a.kind == "count":
-            value = F.row_number().over(ordered) - (0 if a.inclusive else 1)
-        elif a.kind == "sum":
-            value = F.coalesce(F.sum(c).over(frame), F.lit(0))
-        elif a.kind == "max":
-            value = F.max(c).over(frame)
-        elif a.kind == "min":
-            value = F.min(c).over(frame)
-        else:
-            value = F.first(c).over(whole)
-        out = out.withColumn(a.name, value)
-    return out
+        last = 0 if a.inclusive or a.kind == "first" else -1
+        value = _TOTALS[a.kind](values[a.name]).over(ordered.rowsBetween(Window.unboundedPreceding, last))
+        found[a.name] = F.coalesce(value, F.lit(0)) if a.kind in ("count", "sum") else value
+    return both.withColumns(found).where("_row").drop(RANGE, "_row", *values.values())
 
 
-def position_in_key(df: DataFrame, keys: list[str], order: list[str], name: str = "n", **kw) -> DataFrame:
+def position_in_key(df: DataFrame, keys: list[str], order: list[str], name: str = "n") -> DataFrame:
     """Number each key's rows 1, 2, ... in ``order`` (the running count)."""
-    return ordered_scan(df, keys, order, [Running(name, "count")], **kw)
+    return ordered_scan(df, keys, order, [Running(name, "count")])

@@ -2,18 +2,17 @@
 
 Tumbling and sliding windows are ``groupBy(key, window(...))`` aggregates, so a
 hot key is spread over its many windows and combined map-side.  Session
-windows are found with the skew-safe ordered scan (see ``sessions``) rather
-than Spark's session-window operator, whose batch plan sorts every row of a
+windows are found among the distinct seconds of a key (see ``sessions``) rather
+than with Spark's session-window operator, whose batch plan sorts every row of a
 key in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.predicates import above, nan_aware_min
-from .ordered import Running, ordered_scan, plan_scan, spread_ties
 
 
 # The whole seconds that a TIMESTAMP, a 64-bit count of microseconds, can hold.
@@ -82,10 +81,12 @@ def event_windows_first_min(
     """
     slide = slide_seconds or size_seconds
     last = window_start(ts, slide)
-    steps = F.array(*[F.lit(i * slide) for i in reversed(range((size_seconds - 1) // slide + 1))])
-    exploded = df.where(F.col(ts).isNotNull()).select(
-        key, order, ts, temperature, F.explode(F.transform(steps, lambda step: F.try_subtract(last, step))).alias("_start")
-    )
+    known = df.where(F.col(ts).isNotNull()).withColumn("_start", last)
+    steps = range(0, size_seconds, slide)
+    if len(steps) > 1:
+        starts = F.array(*[F.try_subtract(F.col("_start"), F.lit(step)) for step in steps])
+        known = known.withColumn("_start", F.explode(starts))
+    exploded = known.select(key, order, ts, temperature, "_start")
     if size_seconds % slide:
         exploded = exploded.where(F.coalesce(F.try_subtract(F.col(ts), F.col("_start")) < size_seconds, F.lit(True)))
     return (
@@ -171,40 +172,34 @@ def sessions(
     ts: str = "ts",
     order: str = "seq",
     temperature: str = "temperature",
-    **scan_kw,
 ) -> DataFrame:
     """Per key, event-time sessions that end after ``gap_seconds`` without a reading.
 
-    Rows sorted by ts start a new session where ts exceeds the previous ts by
-    more than the gap, so rows exactly one gap apart share a session, and a
-    session spans ``[first ts, last ts + gap)``.  Two ordered scans find the
-    sessions: the largest earlier ts of the key (a row with a larger gap opens
-    a session), then the running count of openings numbers the sessions.  The
-    scans share bucket split points; the final aggregate groups on
-    ``(key, session)`` and is combined map-side.
+    A session starts where ts exceeds the previous ts by more than the gap, so
+    readings exactly one gap apart share a session, and a session spans
+    ``[first ts, last ts + gap)``.  Readings are first reduced to one row per key
+    and second, combined map-side.  The windows that then find the sessions hold
+    at most one row per second of event time, however many readings a sensor sends.
     """
-    rows = df.select(key, ts, order, temperature)
-    order_cols = [ts, order]
-    sizes = {k: v for k, v in scan_kw.items() if k in ("rows_per_bucket", "max_buckets")}
-    rows, plan = plan_scan(rows, [key], order_cols, bucket_by=spread_ties(ts, order), **sizes)
-    prev = ordered_scan(rows, [key], order_cols, [Running("_prev", "max", ts, inclusive=False)], plan=plan)
-    opens = prev.withColumn(
-        "_open", (F.col("_prev").isNull() | (F.col(ts) - F.col("_prev") > gap_seconds)).cast("long")
+    seconds = df.groupBy(key, ts).agg(
+        F.min(order).alias("_order"), nan_aware_min(temperature).alias(temperature), F.count(F.lit(1)).alias("cnt")
     )
-    numbered = ordered_scan(opens, [key], order_cols, [Running("_session", "sum", "_open")], plan=plan)
+    by_time = Window.partitionBy(key).orderBy(F.col(ts))
+    opens = F.coalesce(F.try_subtract(F.col(ts), F.lag(ts).over(by_time)) <= gap_seconds, F.lit(False))
+    numbered = seconds.withColumn("_open", (~opens).cast("long")).withColumn("_session", F.sum("_open").over(by_time))
     return (
         numbered.groupBy(key, "_session")
         .agg(
             F.min(ts).alias("_first"),
             F.max(ts).alias("_last"),
-            F.min_by(ts, order).alias(ts),
+            F.min_by(ts, "_order").alias(ts),
             nan_aware_min(temperature).alias(temperature),
-            F.count(F.lit(1)).alias("cnt"),
+            F.sum("cnt").alias("cnt"),
         )
         .select(
             key,
             seconds_to_timestamp("_first").alias("session_start"),
-            seconds_to_timestamp(F.col("_last") + gap_seconds).alias("session_end"),
+            seconds_to_timestamp(F.try_add(F.col("_last"), F.lit(gap_seconds))).alias("session_end"),
             ts,
             temperature,
             "cnt",
@@ -212,16 +207,16 @@ def sessions(
     )
 
 
-def pauses(df: DataFrame, min_gap_seconds: int = 600, key: str = "id", ts: str = "ts", order: str = "seq", **scan_kw) -> DataFrame:
+def pauses(df: DataFrame, min_gap_seconds: int = 600, key: str = "id", ts: str = "ts") -> DataFrame:
     """Per key, gaps in event time longer than ``min_gap_seconds`` between consecutive readings (sorted by ts).
 
-    The previous ts comes from the skew-safe ordered scan, so a hot sensor is
-    split over buckets of event time like every other.
+    Works on the distinct seconds of a key, so a hot sensor's readings are
+    reduced before they meet.  ``seconds`` is null where a gap exceeds a BIGINT.
     """
-    rows = df.where(F.col(ts).isNotNull()).select(key, ts, order)
-    prev = ordered_scan(rows, [key], [ts, order], [Running("_prev", "max", ts, inclusive=False)], bucket_by=spread_ties(ts, order), **scan_kw)
-    gap = F.col(ts) - F.col("_prev")
-    return prev.where(gap > min_gap_seconds).select(
+    seconds = df.where(F.col(ts).isNotNull()).select(key, ts).distinct()
+    before = seconds.withColumn("_prev", F.lag(ts).over(Window.partitionBy(key).orderBy(ts))).where("_prev is not null")
+    gap = F.try_subtract(F.col(ts), F.col("_prev"))
+    return before.where(F.coalesce(gap > min_gap_seconds, F.lit(True))).select(
         key,
         seconds_to_timestamp("_prev").alias("pause_start"),
         seconds_to_timestamp(ts).alias("pause_end"),

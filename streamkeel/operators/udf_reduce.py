@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from .ordered import BUCKET, _null_safe_join, assign_buckets, plan_scan
+from .ordered import RANGE, with_ranges
 
 
 def _arrow_schema(schema: str) -> pa.Schema:
@@ -44,25 +44,26 @@ def _sorted(table: pa.Table, order: str) -> pa.Table:
     return table.sort_by([(order, "ascending")])
 
 
-def fold_sequential(df: DataFrame, reducer, schema: str, key: str, order: str, fields: tuple[str, ...], **_) -> DataFrame:
-    """Hash-partition by key, sort by (key, order), fold each key's run with ``mapInArrow``.
+def _fold_in_order(df: DataFrame, reducer, schema: str, part: list[str], order: str, fields: tuple[str, ...]) -> DataFrame:
+    """Fold each group of ``part`` as its sorted rows stream through; memory holds one accumulator.
 
-    Keys never split across partitions, and a key's accumulator is carried
-    across Arrow batches, so memory holds one accumulator, not one group.
+    A row with a ``_carry`` comes before a group's other rows and gives the accumulator to start from.
     """
     out_schema = _arrow_schema(schema)
-    cols = list(dict.fromkeys([key, order, *fields]))
-    staged = df.select(*cols).repartition(key).sortWithinPartitions(key, order)
+    staged = df.repartition(*part).sortWithinPartitions(*part, F.col("_carry").isNull(), order)
 
     def run(batches):
-        cur_key, acc = object(), None
+        group, acc = None, None
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            keys, orders = table.column(key).to_pylist(), table.column(order).to_pylist()
+            groups = zip(*(table.column(c).to_pylist() for c in part))
             out = []
-            for k, o, row in zip(keys, orders, _records(table, fields)):
-                if k != cur_key:
-                    cur_key, acc = k, None
+            for at, carry, o, row in zip(groups, table.column("_carry").to_pylist(), table.column(order).to_pylist(), _records(table, fields)):
+                if at != group:
+                    group, acc = at, None
+                if carry is not None:
+                    acc = pickle.loads(carry)
+                    continue
                 acc = row if acc is None else reducer(acc, row)
                 out.append((o, *acc))
             yield from _table(out, out_schema).to_batches()
@@ -70,59 +71,53 @@ def fold_sequential(df: DataFrame, reducer, schema: str, key: str, order: str, f
     return staged.mapInArrow(run, schema=schema)
 
 
-def fold_associative(df: DataFrame, reducer, schema: str, key: str, order: str, fields: tuple[str, ...], **scan_kw) -> DataFrame:
-    """Fold an associative reducer in parallel buckets of the order, then fix up with each bucket's carried prefix.
+def fold_sequential(df: DataFrame, reducer, schema: str, key: str, order: str, fields: tuple[str, ...]) -> DataFrame:
+    """Fold each key's rows in one task: any reducer will do, and a hot key takes one task's time."""
+    rows = df.select(*dict.fromkeys([key, order, *fields])).withColumn("_carry", F.lit(None).cast("binary"))
+    return _fold_in_order(rows, reducer, schema, [key], order, fields)
 
-    1. fold every (key, bucket) run separately and keep its total;
-    2. fold the totals of earlier buckets per key (one row per bucket) into a carried prefix;
-    3. fold each run again, starting from its carried prefix.
-    Only hot keys are split (see ``ordered.plan_scan``); no group is larger
-    than one bucket of one key.
+
+def fold_associative(df: DataFrame, reducer, schema: str, key: str, order: str, fields: tuple[str, ...]) -> DataFrame:
+    """Fold an associative reducer in parallel ranges of the order, each starting from what comes before it.
+
+    1. fold every (key, range) on its own and keep its total;
+    2. fold the totals of earlier ranges per key, one row per range;
+    3. fold each range again, starting from there.
+    Only keys that may have several ranges take part in the first two steps (see ``ordered.with_ranges``).
     """
-    out_schema = _arrow_schema(schema)
-    cols = list(dict.fromkeys([key, order, *fields]))
-    sizes = {k: v for k, v in scan_kw.items() if k in ("rows_per_bucket", "max_buckets")}
-    staged, plan = plan_scan(df.select(*cols), [key], [order], **sizes)
-    bounds = plan.bounds
-    data = assign_buckets(staged, [key], plan) if bounds else staged.withColumn(BUCKET, F.lit(0))
-    key_type = df.schema[key].dataType.simpleString()
-    total_schema = f"{key} {key_type}, {BUCKET} int, _total binary"
-    carry_schema = f"{key} {key_type}, {BUCKET} int, _carry binary"
-    total_arrow, carry_arrow = _arrow_schema(total_schema), _arrow_schema(carry_schema)
-
-    def totals(table: pa.Table) -> pa.Table:
-        table = _sorted(table, order)
-        _, acc = _fold(_records(table, fields), reducer)
-        return _table([(table.column(key)[0].as_py(), table.column(BUCKET)[0].as_py(), pickle.dumps(acc))], total_arrow)
+    rows = with_ranges(df.select(*dict.fromkeys([key, order, *fields])), [key], [order])
+    part = [key, RANGE]
+    carry_schema = f"{key} {df.schema[key].dataType.simpleString()}, {RANGE} long, _carry binary"
+    carry_arrow = _arrow_schema(carry_schema)
+
+    def totals(batches):
+        group, acc = None, None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            out = []
+            for at, row in zip(zip(*(table.column(c).to_pylist() for c in part)), _records(table, fields)):
+                if group is not None and at != group:
+                    out.append((*group, pickle.dumps(acc)))
+                    acc = None
+                group = at
+                acc = row if acc is None else reducer(acc, row)
+            yield from _table(out, carry_arrow).to_batches()
+        if group is not None:
+            yield from _table([(*group, pickle.dumps(acc))], carry_arrow).to_batches()
 
     def carried(table: pa.Table) -> pa.Table:
-        table = table.sort_by([(BUCKET, "ascending")])
         acc, out = None, []
-        for k, b, t in zip(table.column(key).to_pylist(), table.column(BUCKET).to_pylist(), table.column("_total").to_pylist()):
-            out.append((k, b, pickle.dumps(acc)))
-            total = pickle.loads(t)
+        for k, at, total in zip(*(c.to_pylist() for c in table.sort_by(RANGE).columns)):
+            if acc is not None:
+                out.append((k, at, pickle.dumps(acc)))
+            total = pickle.loads(total)
             acc = total if acc is None else reducer(acc, total)
         return _table(out, carry_arrow)
 
-    def finish(table: pa.Table) -> pa.Table:
-        table = _sorted(table, order)
-        start = pickle.loads(table.column("_carry")[0].as_py())
-        outs, _ = _fold(_records(table, fields), reducer, start)
-        return _table([(o, *a) for o, a in zip(table.column(order).to_pylist(), outs)], out_schema)
-
-    def whole_key(table: pa.Table) -> pa.Table:
-        table = _sorted(table, order)
-        outs, _ = _fold(_records(table, fields), reducer)
-        return _table([(o, *a) for o, a in zip(table.column(order).to_pylist(), outs)], out_schema)
-
-    if not bounds:
-        # one bucket holds every row: fold each key in a single pass
-        return data.groupBy(key).applyInArrow(whole_key, schema=schema)
-
-    bucket_totals = data.groupBy(key, BUCKET).applyInArrow(totals, schema=total_schema)
-    carries = bucket_totals.groupBy(key).applyInArrow(carried, schema=carry_schema)
-    joined = _null_safe_join(data, carries, [key, BUCKET])
-    return joined.groupBy(key, BUCKET).applyInArrow(finish, schema=schema)
+    split = rows.where("_split").repartition(*part).sortWithinPartitions(*part, order)
+    carries = split.mapInArrow(totals, carry_schema).groupBy(key).applyInArrow(carried, carry_schema)
+    both = rows.drop("_split").unionByName(carries, allowMissingColumns=True)
+    return _fold_in_order(both, reducer, schema, part, order, fields)
 
 
 def fold_groups(df: DataFrame, reducer, schema: str, window_keys: tuple[str, ...], order: str, fields: tuple[str, ...]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import contains, nonword_tokens, space_tokens
-from .ordered import position_in_key, spread_ties
+from .ordered import position_in_key
 
 TOKENIZERS = {"space": space_tokens, "nonword": nonword_tokens}
 
@@ -26,16 +26,14 @@ def word_count(df: DataFrame, text: str = "value", how: str = "space", word: str
     return tokenize(df, text, how, word=word).groupBy(word).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def running_word_count(df: DataFrame, text: str = "value", order: str = "line_no", how: str = "nonword", word: str = "word", count_name: str = "cnt", **scan_kw) -> DataFrame:
+def running_word_count(df: DataFrame, text: str = "value", order: str = "line_no", how: str = "nonword", word: str = "word", count_name: str = "cnt") -> DataFrame:
     """For every token, the count of that word so far (earlier lines, then this line up to the token).
 
     Uses the skew-safe ordered scan keyed by word, so a word holding a large
-    share of all tokens is still numbered in parallel buckets of lines.
+    share of all tokens is still numbered in parallel ranges of lines.
     """
     tokens = tokenize(df, text, how, keep=(order,), word=word, with_position=True)
-    scan_kw.setdefault("materialize", True)
-    scan_kw.setdefault("bucket_by", spread_ties(order, "pos"))
-    counted = position_in_key(tokens, [word], [order, "pos"], name=count_name, **scan_kw)
+    counted = position_in_key(tokens, [word], [order, "pos"], name=count_name)
     return counted.select(order, "pos", word, F.col(count_name).cast("long").alias(count_name))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.formatting import window_report_line
 from ..operators import event_time, records
+from ..session import stored
 from ..sources import messages, tables
 
 SIZE_SECONDS = 10
@@ -43,7 +44,7 @@ def _line_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window counts over id and ts parsed from landed lines (at least two fields)."""
-    return event_time.event_window_count(_line_readings(spark, data_dir), SIZE_SECONDS, DELAY_SECONDS, materialize=True)
+    return event_time.event_window_count(_line_readings(spark, data_dir), SIZE_SECONDS, DELAY_SECONDS)
 
 
 def event_window_report_lines(counts: DataFrame) -> DataFrame:
@@ -55,15 +56,13 @@ def kafka_event_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window counts over sensor-topic records taken in broker order (time, partition, offset)."""
     recs = messages.topic_readings(tables.sensor_messages(spark, data_dir), messages.SENSOR_TOPIC, "id_ts")
     good = recs.where("ok").select(*messages.BROKER_ORDER, "id", "ts")
-    return event_time.event_window_count(good, SIZE_SECONDS, DELAY_SECONDS, order=messages.BROKER_ORDER, materialize=True)
+    return event_time.event_window_count(good, SIZE_SECONDS, DELAY_SECONDS, order=messages.BROKER_ORDER)
 
 
 def write_window_counts_and_late_rows(spark: SparkSession, data_dir: str, counts_path: str, late_path: str) -> None:
     """Write the window count and, as a side output, the rows it dropped as late; the watermark is computed once."""
-    from ..operators.ordered import checkpointed
-
     r = tables.sensor_readings(spark, data_dir).select("seq", "id", "ts")
-    marked = checkpointed(event_time.mark_late(r, SIZE_SECONDS, DELAY_SECONDS))
+    marked = stored(event_time.mark_late(r, SIZE_SECONDS, DELAY_SECONDS), "marked-readings")
     counts, late = event_time.split_marked(marked, SIZE_SECONDS)
     counts.write.parquet(counts_path)
     late.write.parquet(late_path)

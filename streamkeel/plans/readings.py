@@ -99,12 +99,15 @@ def merged_readings_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clock_fault_readings(spark: SparkSession, data_dir: str, max_offset_seconds: int = 86_400) -> DataFrame:
-    """Readings whose event time is more than a day from their arrival time: reset or runaway sensor clocks."""
+    """Readings whose event time is more than a day from their arrival time: reset or runaway sensor clocks.
+
+    The offset is null where it exceeds a BIGINT.
+    """
     r = tables.sensor_readings(spark, data_dir).where(F.col("ts").isNotNull())
     arrived = F.unix_seconds(F.col("received_at").cast("timestamp"))
-    offset = F.col("ts") - arrived
+    offset = F.try_subtract(F.col("ts"), arrived)
     return r.select("seq", "id", "ts", "received_at", offset.alias("offset_seconds")).where(
-        F.abs(F.col("offset_seconds")) > max_offset_seconds
+        ~F.coalesce(F.col("offset_seconds").between(-max_offset_seconds, max_offset_seconds), F.lit(False))
     )
 
 

@@ -29,7 +29,7 @@ def count_window_min_stream(spark: SparkSession, data_dir: str, size: int = 9, s
     """The sliding count window over readings parsed from landed lines (plain parse)."""
     lines = tables.sensor_lines(spark, data_dir)
     good = records.good_readings(lines, "line", "plain", keep=("seq",))
-    return count_windows.count_window(good, size, slide, materialize=True)
+    return count_windows.count_window(good, size, slide)
 
 
 def time_window_tumbling(spark: SparkSession, data_dir: str, size_seconds: int = 15) -> DataFrame:
@@ -78,7 +78,7 @@ def udf_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold a caller-supplied reducer over each sensor's readings in arrival order, one output per reading.
 
     The reducer here is ``first_ts_min_temperature`` (associative, so the fold
-    runs in parallel buckets of arrival order): each reading comes out with
+    runs in parallel ranges of arrival order): each reading comes out with
     its sensor's first ts and the minimum temperature so far.
     """
     r = _readings_with_values(spark, data_dir)

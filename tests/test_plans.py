@@ -23,20 +23,20 @@ def test_no_python_in_plan(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", ["event_time_watermark", "count_window_sliding", "session_window", "streaming_word_count"])
-def test_bucketed_scans_avoid_single_partition(spark, data_root, name):
-    spark.conf.set("streamkeel.scan.rowsPerBucket", "200")
+def test_split_scans_avoid_single_partition(spark, data_root, name):
+    spark.conf.set("streamkeel.scan.rowsPerRange", "200")
     try:
         df = jobs()[name](spark, os.path.join(data_root, "sf0.001"))
         df.count()
         plan = df._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.unset("streamkeel.scan.rowsPerBucket")
-    # a keyless scan carries totals over its per-bucket summary (one row per bucket) in one partition;
+        spark.conf.unset("streamkeel.scan.rowsPerRange")
+    # a keyless scan carries totals over its totals (one row per range) in one partition;
     # raw rows never go there
     lines = plan.splitlines()
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
-            assert "HashAggregate(keys=[_bucket" in lines[i + 1], "\n".join(lines[i : i + 3])
+            assert "HashAggregate(keys=[_range" in lines[i + 1], "\n".join(lines[i : i + 3])
 
 
 def test_sensor_filter_reaches_scan(spark, data_root):

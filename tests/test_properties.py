@@ -1,4 +1,4 @@
-"""Random small inputs against row-by-row Python models, with the bucketed plan forced by tiny buckets."""
+"""Random small inputs against row-by-row Python models, with small ranges so that scans carry totals."""
 
 import math
 
@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from streamkeel.operators import count_windows, event_time, keyed, records
+from streamkeel.operators import count_windows, event_time, keyed, ordered, records, time_windows
 
 KEYS = st.sampled_from(["hot", "hot", "hot", "a", "b", ""])
 TEMPS = st.one_of(st.floats(min_value=-50, max_value=130, allow_nan=False).map(lambda v: round(v, 1)), st.just(float("nan")))
@@ -20,10 +20,10 @@ def frame(spark, rows):
 
 
 @pytest.fixture
-def tiny_buckets(spark):
-    spark.conf.set("streamkeel.scan.rowsPerBucket", "7")
+def tiny_ranges(spark):
+    spark.conf.set("streamkeel.scan.rowsPerRange", "7")
     yield
-    spark.conf.unset("streamkeel.scan.rowsPerBucket")
+    spark.conf.unset("streamkeel.scan.rowsPerRange")
 
 
 def norm(v):
@@ -45,7 +45,7 @@ def model_count_window(data, size, slide):
 
 @SLOW
 @given(rows=ROWS)
-def test_count_windows_match_model(spark, tiny_buckets, rows):
+def test_count_windows_match_model(spark, tiny_ranges, rows):
     df, data = frame(spark, rows)
     for size, slide in ((9, 3), (5, 5)):
         got = {(r.id, r.n, r.ts, norm(r.temperature)) for r in count_windows.count_window(df, size, slide).collect()}
@@ -54,7 +54,7 @@ def test_count_windows_match_model(spark, tiny_buckets, rows):
 
 @SLOW
 @given(rows=ROWS)
-def test_changelog_and_rolling_reduce_match_model(spark, tiny_buckets, rows):
+def test_changelog_and_rolling_reduce_match_model(spark, tiny_ranges, rows):
     df, data = frame(spark, rows)
     counts, first, changes, rolled = {}, {}, [], {}
     for seq, k, ts, t in data:
@@ -73,7 +73,7 @@ def test_changelog_and_rolling_reduce_match_model(spark, tiny_buckets, rows):
 
 @SLOW
 @given(rows=ROWS)
-def test_late_rows_match_model(spark, tiny_buckets, rows):
+def test_late_rows_match_model(spark, tiny_ranges, rows):
     df, data = frame(spark, rows)
     high, late = None, set()
     for seq, k, ts, t in data:
@@ -93,9 +93,7 @@ def test_python_predicate_filter(spark):
 
 @SLOW
 @given(rows=ROWS)
-def test_sessions_match_model(spark, tiny_buckets, rows):
-    from streamkeel.operators.time_windows import sessions
-
+def test_sessions_match_model(spark, tiny_ranges, rows):
     df, data = frame(spark, rows)
     per_key = {}
     for seq, k, ts, t in data:
@@ -118,32 +116,33 @@ def test_sessions_match_model(spark, tiny_buckets, rows):
             want.add((k, g[0][0], g[-1][0] + 60, first_ts, norm(low), len(g)))
     got = {
         (r.id, int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.ts, norm(r.temperature), r.cnt)
-        for r in sessions(df, 60).collect()
+        for r in time_windows.sessions(df, 60).collect()
     }
     assert got == want
 
 
-def test_rows_with_one_timestamp_spread_over_buckets(spark, tiny_buckets):
-    from pyspark.sql import functions as F
-
-    from streamkeel.operators.ordered import bucket_bounds, spread_ties, with_bucket
-    from streamkeel.operators.time_windows import sessions
-
+def test_a_stuck_clock_gives_one_session(spark):
     # made-up stuck sensor: 300 readings stamped with the same second, with arrival numbers of realistic size
     base = 50_000_000_000_000
     rows = [(base + i * 100_000_000, "stuck", 1_678_060_800, float(i % 7)) for i in range(300)]
     rows += [(base + 10**12 + i, "other", 1_678_065_000 + 100 * i, 1.0) for i in range(5)]
     df = spark.createDataFrame(rows, "seq long, id string, ts long, temperature double")
-    cut = spread_ties("ts", "seq")(df)
-    bounds = bucket_bounds(df, cut, keys=["id"])
-    used = with_bucket(df.where("id = 'stuck'"), cut, bounds).select("_bucket").distinct().count()
-    assert used > 10
-    out = {r.id: (r.cnt, r.temperature) for r in sessions(df, 60).where("id = 'stuck'").collect()}
-    assert out == {"stuck": (300, 0.0)}
-    assert sessions(df, 60).where("id = 'other'").agg(F.sum("cnt")).first()[0] == 5
+    out = [(r.id, r.cnt, r.temperature) for r in time_windows.sessions(df, 60).collect()]
+    assert sorted(out) == [("other", 1, 1.0)] * 5 + [("stuck", 300, 0.0)]
+
 
+def test_ranges_stay_level_as_rows_grow(spark, tiny_ranges):
+    from pyspark.sql import functions as F
 
-def test_null_hot_key_is_bucketed_exactly(spark, tiny_buckets):
+    for rows in (70, 700, 7000):
+        # made-up rows: one key holds them all but for a few
+        df = spark.range(rows).select((F.col("id") * 1000 + 5 * 10**13).alias("seq"), F.when(F.col("id") % 50 > 0, "hot").alias("id"))
+        sizes = ordered.with_ranges(df, ["id"], ["seq"]).where("id = 'hot'").groupBy("_range").count()
+        most, ranges = sizes.agg(F.max("count"), F.count("*")).first()
+        assert most <= 9 and ranges >= rows / 9
+
+
+def test_null_hot_key_is_split_exactly(spark, tiny_ranges):
     # made-up rows: the null id is the hot group
     data = [(10 * (i + 1), None if i % 3 else "a", 100 + i, 1.0) for i in range(90)]
     df = spark.createDataFrame(data, "seq long, id string, ts long, temperature double")
@@ -158,10 +157,20 @@ def test_null_hot_key_is_bucketed_exactly(spark, tiny_buckets):
     assert got == sorted(want, key=lambda r: (r[0], r[1]))
 
 
-def test_many_hot_keys_fall_back_to_bucketing_every_key(spark, tiny_buckets, monkeypatch):
-    from streamkeel.operators import ordered
-
-    monkeypatch.setattr(ordered, "MAX_HOT_KEYS", 0)
-    rows = [("hot" if i % 2 else f"k{i % 5}", i, 1.0) for i in range(80)]
-    df, data = frame(spark, rows)
-    assert {(r.id, r.n, r.ts, norm(r.temperature)) for r in count_windows.count_window(df, 9, 3).collect()} == model_count_window(data, 9, 3)
+def test_scan_over_ties_nulls_and_other_columns(spark, tiny_ranges):
+    # made-up tokens: the order's first column ties, a key and a value are null, and columns of the scan's own names exist
+    rows = [(i // 9, i % 9, None if i % 4 else "k", None if i % 5 == 0 else i * 7 % 31, i) for i in range(200)]
+    df = spark.createDataFrame(rows, "line long, pos long, id string, v long, n long")
+    aggregates = [
+        ordered.Running("rows", "count"), ordered.Running("before", "count", inclusive=False), ordered.Running("total", "sum", "v"),
+        ordered.Running("low", "min", "v"), ordered.Running("high", "max", "v", inclusive=False), ordered.Running("head", "first", "v"),
+    ]
+    got = {r.n: tuple(r)[5:] for r in ordered.ordered_scan(df, ["id"], ["line", "pos"], aggregates).collect()}
+    seen, want = {}, {}
+    for _, _, k, v, n in rows:
+        past = seen.setdefault(k, [])
+        known = [x for x in past if x is not None]
+        upto = known + ([v] if v is not None else [])
+        want[n] = (len(past) + 1, len(past), sum(upto), min(upto, default=None), max(known, default=None), (past + [v])[0])
+        past.append(v)
+    assert got == want

@@ -9,7 +9,7 @@ from streamkeel.plans import reference_sql
 from streamkeel.plans.catalog import jobs
 
 STATEMENTS = reference_sql.statements()
-# jobs built on ordered scans; also run with tiny buckets to exercise the bucketed plan
+# jobs built on ordered scans; also run with tiny ranges to exercise the plan with several ranges
 SCAN_JOBS = [
     "rolling_reduce_stream", "streaming_word_count", "sql_filter_count_retract", "sensor_count_changelog",
     "event_time_watermark", "late_rows_report", "late_rows_per_sensor", "count_window_tumbling",
@@ -39,11 +39,11 @@ def test_matches_reference_odd_rows(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", SCAN_JOBS)
-def test_bucketed_scan_matches_reference(spark, data_root, name):
+def test_split_scan_matches_reference(spark, data_root, name):
     data_dir = os.path.join(data_root, "sf0.001")
-    spark.conf.set("streamkeel.scan.rowsPerBucket", "150")
+    spark.conf.set("streamkeel.scan.rowsPerRange", "150")
     try:
         problem = diff(spark_table(jobs()[name](spark, data_dir)), duckdb_table(STATEMENTS[name], data_dir))
     finally:
-        spark.conf.unset("streamkeel.scan.rowsPerBucket")
+        spark.conf.unset("streamkeel.scan.rowsPerRange")
     assert problem is None, problem

@@ -37,13 +37,13 @@ def _norm(t):
 def test_rolling_fold_matches_python(spark, associative):
     rows = _rows()
     df = spark.createDataFrame(rows, "seq long, id string, ts long, temperature double")
-    spark.conf.set("streamkeel.scan.rowsPerBucket", "40")
+    spark.conf.set("streamkeel.scan.rowsPerRange", "40")
     try:
         out = keyed.reduce_rolling(
             df, first_ts_min_temperature, "seq long, id string, ts long, temperature double", associative=associative
         ).collect()
     finally:
-        spark.conf.unset("streamkeel.scan.rowsPerBucket")
+        spark.conf.unset("streamkeel.scan.rowsPerRange")
     want = _brute(rows, first_ts_min_temperature)
     assert len(out) == len(rows)
     assert {r.seq: _norm((r.id, r.ts, r.temperature)) for r in out} == {k: _norm(v) for k, v in want.items()}
