@@ -66,11 +66,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
+        import zstandard
         from pyspark import TaskContext
 
         pattern = regex.compile(PATTERN)
         block = TaskContext.get().partitionId() << 32
         numbers: dict[str, int] = {}
+        held: list[tuple[list, list[np.ndarray]]] = []
         chars = 0
 
         def rows(found: list[tuple]) -> pa.RecordBatch:
@@ -89,23 +91,33 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                 for g in range(groups) if parts[g]
             ])
 
+        def documents() -> Iterator[pa.RecordBatch]:
+            # the most frequent words get the smallest numbers, which compress best
+            every = np.concatenate([places for _, found in held for places in found])
+            rank = np.empty(len(numbers), np.uint32)
+            rank[np.argsort(-np.bincount(every, minlength=len(numbers)), kind="stable")] = np.arange(len(numbers))
+            numbers.update(zip(numbers, rank.tolist()))
+            for ids, found in held:
+                # the low and high bytes apart compress better
+                data = rank[np.concatenate(found)].view(np.uint8).reshape(-1, 4).T.tobytes()
+                yield rows([(block, block % groups, True, ids, [len(f) for f in found], zstandard.compress(data, 1))])
+
         for batch in batches:
             for start in range(0, len(batch), DOCUMENTS_AT_ONCE):
-                part, places, lengths = batch.slice(start, DOCUMENTS_AT_ONCE), [], []
+                part, places = batch.slice(start, DOCUMENTS_AT_ONCE), []
                 for raw in part["text"]:
                     text = (raw.as_py() or b"").decode("utf-8", "replace")
-                    found = [numbers.setdefault(w, len(numbers)) for w in pattern.findall(text)]
-                    places.append(np.array(found, np.uint32))
-                    lengths.append(len(found))
+                    places.append(np.array([numbers.setdefault(w, len(numbers)) for w in pattern.findall(text)], np.uint32))
                     chars += len(text)
-                # the low and high bytes apart compress better
-                data = np.concatenate(places).view(np.uint8).reshape(-1, 4).T.tobytes()
-                yield rows([(block, block % groups, True, part["id"].to_pylist(), lengths, zlib.compress(data, 1))])
+                held.append((part["id"].to_pylist(), places))
                 if chars >= BLOCK_CHARS:
+                    yield from documents()
                     yield words()
                     numbers.clear()
+                    held.clear()
                     block, chars = block + 1, 0
-        if numbers:
+        if held:
+            yield from documents()
             yield words()
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,6 +141,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
             yield batch.set_column(5, "data", pa.array(data, pa.binary()))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
         block, table = None, []
         for batch in batches:
             for row_block, is_document, ids, lengths, data in zip(
@@ -143,7 +157,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                     for place, word in zip(places.tolist(), words):
                         table[place] = word
                     continue
-                places = np.frombuffer(zlib.decompress(data.as_py()), np.uint8).reshape(4, -1).T.copy().view(np.uint32)
+                places = np.frombuffer(zstandard.decompress(data.as_py()), np.uint8).reshape(4, -1).T.copy().view(np.uint32)
                 found = map(table.__getitem__, places.ravel().tolist())
                 tokens = pa.array([b"".join(islice(found, n)) for n in lengths], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(ids, schema.field("ids").type.value_type), tokens], ["id", "ids"])
@@ -151,7 +165,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     row = _ROWS.format(id=kind)
     return (
         texts.mapInArrow(split, row)
-        .repartition(groups, "group")
+        .repartitionById(groups, F.col("group"))
         .mapInArrow(encode_words, row)
         .repartition(groups, "block")
         .sortWithinPartitions("block", "is_document")  # a block's words come before its documents

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamkeel.llm.sampling import hash_fraction
+
 UNKNOWN = "und"
 PIECE_CHARS = 200
 
@@ -39,8 +41,7 @@ def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str
     # twice what is needed, as copies and short last pieces fall away
     shares = F.create_map(*(F.lit(x) for lang, chars in totals for x in (lang, 2.0 * size / chars)))
     pieces = rows.select("lang", F.explode(F.regexp_extract_all(_letters(F.col("text")), F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))).alias("piece"))
-    order = F.xxhash64("piece").cast("double") / 2.0**64 + 0.5
-    taken = pieces.withColumn("order", order).where(F.col("order") <= shares[F.col("lang")]).distinct().collect()
+    taken = pieces.withColumn("order", hash_fraction("piece")).where(F.col("order") <= shares[F.col("lang")]).distinct().collect()
     taken.sort(key=lambda r: (r["order"], r["piece"]))
     return {lang: " ".join(r["piece"] for r in taken if r["lang"] == lang).encode()[:size] for lang, _ in totals}
 

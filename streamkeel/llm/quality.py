@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamkeel.llm.sampling import hash_fraction
+
 PAIR_BINS = 256
 # one class per byte value: control or space, digit, capital, small letter, other ASCII, start and rest of other characters
 _BYTE_CLASS = np.array(
@@ -71,7 +73,7 @@ def fit_positive_unlabelled(
 def _sampled(ids: DataFrame, rows: int) -> DataFrame:
     """About ``rows`` of the ids, picked by hash; never more than twice as many."""
     share = min(1.0, rows / max(1, ids.count()))
-    return ids.where(F.pmod(F.xxhash64("id", F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000)).limit(2 * rows)
+    return ids.where(hash_fraction("id", F.lit(7)) < share).limit(2 * rows)
 
 
 def quality_score(

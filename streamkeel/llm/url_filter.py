@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamkeel.llm.sampling import hash_fraction
+
 NGRAMS = (3, 4, 5)
 BINS = 1 << 18
 
@@ -96,7 +98,7 @@ def filter_urls(
         host, path = host_and_path(F.col("url"))
         known = labelled.where("verdict is not null").select(host.alias("host"), path.alias("path"), "verdict")
     share = min(1.0, max_labelled / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("host", "path"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = known.where(hash_fraction("host", "path") < share)
     rows = sorted(tuple(r) for r in sample.limit(2 * max_labelled).collect())
     weights = fit_urls([r[:2] for r in rows], [r[2] == "block" for r in rows])
     sent = pages.sparkSession.sparkContext.broadcast(weights)

@@ -16,6 +16,7 @@ from streamkeel.llm import queries
 from streamkeel.llm.fill_in_middle import fill_in_middle
 from streamkeel.llm.language_id import language, language_samples
 from streamkeel.llm.periodic_runs import periodic_runs, runs
+from streamkeel.llm.sampling import hash_fraction
 
 WORD = r"[^\x20\x09-\x0D]+"
 UNITS = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+"
@@ -149,3 +150,13 @@ def test_document_languages_learns_nothing_from_the_held_out_third(spark, scratc
     found = queries.document_languages(spark, scratch_dir).collect()
     assert {r.lang_pred for r in found} == {"ka", "li"} and sum(r.held_out for r in found) > 60
     assert sum(r.lang_pred == ("ka" if r.doc_id % 2 else "li") for r in found) >= 290
+
+
+def test_a_share_of_very_many_rows_is_still_found(spark):
+    ids = spark.range(1_000_000)
+    found = ids.where(hash_fraction("id") < 1e-4).count()
+    assert 50 <= found <= 160
+    # 10,000 of 10^12 rows: of a million rows whose fraction lies below 10^-4 of the range, a ten-thousandth is below 10^-8
+    least, most = ids.agg(queries.F.min(hash_fraction("id")), queries.F.max(hash_fraction("id"))).first()
+    assert 0 < least < 1e-5 and 1 - 1e-5 < most < 1
+    assert ids.where(hash_fraction("id") <= least).count() == 1
