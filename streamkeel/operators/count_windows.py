@@ -14,7 +14,7 @@ temperature, NaN when any reading in the window is NaN.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.predicates import nan_aware_min
@@ -35,12 +35,14 @@ def count_window(
     ts: str = "ts",
     temperature: str = "temperature",
     numbered: bool = False,
+    fires: Column | bool = True,
 ) -> DataFrame:
     """Per key, on every ``slide``-th row, reduce the last ``size`` rows (fewer before the window fills).
 
     With ``slide == size`` this is the tumbling count window: only full blocks fire.
     Returns ``key, n, ts, temperature`` with ``n`` the row count at firing.
     Pass ``numbered=True`` when ``df`` already has the position column ``_n``.
+    Only rows for which ``fires`` holds make a window fire.
     """
     if size < 1 or slide < 1:
         raise ValueError("size and slide must be positive")
@@ -50,10 +52,11 @@ def count_window(
     ends = F.when(
         first_end <= last_end, F.sequence(first_end.cast("long"), last_end.cast("long"), F.lit(slide).cast("long"))
     ).otherwise(F.array().cast("array<long>"))
-    exploded = rows.select(key, "_n", ts, temperature, F.explode(ends).alias("_end"))
+    firing = F.when(fires if isinstance(fires, Column) else F.lit(fires), F.col("_n"))
+    exploded = rows.select(key, "_n", ts, temperature, firing.alias("_firing"), F.explode(ends).alias("_end"))
     fired = (
         exploded.groupBy(key, "_end")
-        .agg(F.max("_n").alias("_last"), *first_ts_min_temperature("_n", ts, temperature))
+        .agg(F.max("_firing").alias("_last"), *first_ts_min_temperature("_n", ts, temperature))
         # a window fires when its last row arrives; ends past the key's last row never fire
         .where(F.col("_last") == F.col("_end"))
     )

@@ -18,7 +18,16 @@ def rolling_reduce(df: DataFrame, key: str = "id", order: str = "seq", ts: str =
     ordered scan instead of a sequential pass per key.  A sum beyond the last
     BIGINT gives null.
     """
-    scanned = ordered_scan(df, [key], [order], [Running("n", "count"), Running("_first_ts", "first", ts)])
+    return rolled(ordered_scan(df, [key], [order], rolling_totals(ts)), ts)
+
+
+def rolling_totals(ts: str = "ts") -> list[Running]:
+    """What :func:`rolled` needs to know at each reading: its position and the key's first ts."""
+    return [Running("n", "count"), Running("_first_ts", "first", ts)]
+
+
+def rolled(scanned: DataFrame, ts: str = "ts") -> DataFrame:
+    """``scanned`` readings as the fold gives them."""
     return scanned.withColumn(ts, F.try_add(F.col("_first_ts"), F.col("n") - 1)).drop("_first_ts")
 
 
@@ -29,11 +38,15 @@ def retract_changelog(df: DataFrame, key: str = "id", order: str = "seq", count_
     ``(false, key, n - 1)`` then ``(true, key, n)``.  N rows over K keys give
     2N - K changes; applying them in ``(order, is_add)`` order leaves each key's count.
     """
-    numbered = position_in_key(df.select(order, key), [key], [order], name="_n")
+    return changes(position_in_key(df.select(order, key), [key], [order], name="_n"), key, order, count_name)
+
+
+def changes(numbered: DataFrame, key: str = "id", order: str = "seq", count_name: str = "cn") -> DataFrame:
+    """The changelog of rows whose position in their key is ``_n``."""
     retract = F.struct(F.lit(False).alias("is_add"), (F.col("_n") - 1).alias(count_name))
     add = F.struct(F.lit(True).alias("is_add"), F.col("_n").alias(count_name))
-    changes = F.when(F.col("_n") == 1, F.array(add)).otherwise(F.array(retract, add))
-    return numbered.select(order, key, F.explode(changes).alias("_c")).select(
+    both = F.when(F.col("_n") == 1, F.array(add)).otherwise(F.array(retract, add))
+    return numbered.select(order, key, F.explode(both).alias("_c")).select(
         order, "_c.is_add", key, F.col(f"_c.{count_name}").cast("long").alias(count_name)
     )
 

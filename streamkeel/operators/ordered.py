@@ -89,12 +89,13 @@ def with_ranges(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     )
 
 
-def ordered_scan(df: DataFrame, keys: list[str], order: list[str], aggregates: list[Running]) -> DataFrame:
+def ordered_scan(df: DataFrame, keys: list[str], order: list[str], aggregates: list[Running], before: DataFrame | None = None) -> DataFrame:
     """Add one column per running aggregate, computed per ``keys`` in ``order``.
 
     ``order`` must be a total order within a key (for example a unique ``seq``),
     its first column a number.  Null keys form one group; without keys all rows
-    do.
+    do.  ``before`` has one row per key with the values that the aggregates had
+    reached before ``df``'s first row, and the scan goes on from there.
     """
     data = with_ranges(df, keys, order)
     values = {a.name: f"_v_{a.name}" for a in aggregates}
@@ -106,16 +107,21 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], aggregates: l
         return _TOTALS[a.kind](a.column())
 
     totals = data.where("_split").groupBy(*part).agg(*[total(a).alias(values[a.name]) for a in aggregates])
+    known = before and before.select(*keys, *[F.col(a.name).alias(values[a.name]) for a in aggregates])
+    if before:
+        totals = totals.unionByName(known.withColumn(RANGE, F.lit(-1)))
     ranges = Window.partitionBy(*keys).orderBy(RANGE)
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
         *part,
         *[_TOTALS[a.kind](values[a.name]).over(earlier).alias(values[a.name]) for a in aggregates],
         F.row_number().over(ranges).alias("_nth"),
-    ).where("_nth > 1")
+    ).where("_nth > 1").drop("_nth")
+    if before:
+        carried = carried.where(F.col(RANGE) > 0).unionByName(known.withColumn(RANGE, F.lit(0)))
 
     rows = data.drop("_split").select("*", *[a.column().alias(values[a.name]) for a in aggregates], F.lit(True).alias("_row"))
-    both = rows.unionByName(carried.drop("_nth").withColumn("_row", F.lit(False)), allowMissingColumns=True)
+    both = rows.unionByName(carried.withColumn("_row", F.lit(False)), allowMissingColumns=True)
     ordered = Window.partitionBy(*part).orderBy("_row", *order)
     found = {}
     for a in aggregates:

@@ -44,67 +44,75 @@ def _sorted(table: pa.Table, order: str) -> pa.Table:
     return table.sort_by([(order, "ascending")])
 
 
-def _fold_in_order(df: DataFrame, reducer, schema: str, part: list[str], order: str, fields: tuple[str, ...]) -> DataFrame:
+def _fold_in_order(df: DataFrame, reducer, schema: str, part: list[str], order: str, fields: tuple[str, ...], totals_only: bool = False) -> DataFrame:
     """Fold each group of ``part`` as its sorted rows stream through; memory holds one accumulator.
 
-    A row with a ``_carry`` comes before a group's other rows and gives the accumulator to start from.
+    A row with a ``_carry`` comes before a group's other rows and gives the
+    accumulator to start from.  Gives every step, or with ``totals_only`` each
+    group's last accumulator as its ``_carry``.
     """
+    if totals_only:
+        schema = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in part) + ", _carry binary"
     out_schema = _arrow_schema(schema)
     staged = df.repartition(*part).sortWithinPartitions(*part, F.col("_carry").isNull(), order)
 
     def run(batches):
-        group, acc = None, None
+        group, acc, folded = None, None, False
         for batch in batches:
             table = pa.Table.from_batches([batch])
             groups = zip(*(table.column(c).to_pylist() for c in part))
             out = []
             for at, carry, o, row in zip(groups, table.column("_carry").to_pylist(), table.column(order).to_pylist(), _records(table, fields)):
                 if at != group:
-                    group, acc = at, None
+                    if totals_only and folded:
+                        out.append((*group, pickle.dumps(acc)))
+                    group, acc, folded = at, None, False
                 if carry is not None:
                     acc = pickle.loads(carry)
                     continue
-                acc = row if acc is None else reducer(acc, row)
-                out.append((o, *acc))
+                acc, folded = row if acc is None else reducer(acc, row), True
+                if not totals_only:
+                    out.append((o, *acc))
             yield from _table(out, out_schema).to_batches()
+        if totals_only and folded:
+            yield from _table([(*group, pickle.dumps(acc))], out_schema).to_batches()
 
     return staged.mapInArrow(run, schema=schema)
 
 
-def fold_sequential(df: DataFrame, reducer, schema: str, key: str, order: str, fields: tuple[str, ...]) -> DataFrame:
-    """Fold each key's rows in one task: any reducer will do, and a hot key takes one task's time."""
+def fold_sequential(df: DataFrame, reducer, schema: str, key: str, order: str, fields: tuple[str, ...],
+                    before: DataFrame | None = None, totals_only: bool = False) -> DataFrame:
+    """Fold each key's rows in one task: any reducer will do, and a hot key takes one task's time.
+
+    ``before`` gives keys an accumulator to go on from, as ``totals_only`` returns them: ``key, _carry``.
+    """
     rows = df.select(*dict.fromkeys([key, order, *fields])).withColumn("_carry", F.lit(None).cast("binary"))
-    return _fold_in_order(rows, reducer, schema, [key], order, fields)
+    if before:
+        rows = rows.unionByName(before, allowMissingColumns=True)
+    return _fold_in_order(rows, reducer, schema, [key], order, fields, totals_only)
 
 
-def fold_associative(df: DataFrame, reducer, schema: str, key: str, order: str, fields: tuple[str, ...]) -> DataFrame:
+def fold_associative(df: DataFrame, reducer, schema: str, key: str, order: str, fields: tuple[str, ...],
+                     before: DataFrame | None = None, totals_only: bool = False) -> DataFrame:
     """Fold an associative reducer in parallel ranges of the order, each starting from what comes before it.
 
     1. fold every (key, range) on its own and keep its total;
     2. fold the totals of earlier ranges per key, one row per range;
     3. fold each range again, starting from there.
-    Only keys that may have several ranges take part in the first two steps (see ``ordered.with_ranges``).
+    Only keys that may have several ranges take part in the first two steps (see
+    ``ordered.with_ranges``).  ``before`` and ``totals_only`` are as in :func:`fold_sequential`.
     """
     rows = with_ranges(df.select(*dict.fromkeys([key, order, *fields])), [key], [order])
+    rows = rows.withColumn("_carry", F.lit(None).cast("binary"))
     part = [key, RANGE]
-    carry_schema = f"{key} {df.schema[key].dataType.simpleString()}, {RANGE} long, _carry binary"
+    totals = _fold_in_order(rows.where("_split"), reducer, schema, part, order, fields, totals_only=True)
+    if before:
+        split = rows.where("_split").select(F.col(key).alias("_k")).distinct()
+        known = before.join(split, before[key].eqNullSafe(split["_k"]), "left_semi")
+        totals = totals.unionByName(known.withColumn(RANGE, F.lit(-1).cast("long")))
+    carry_schema = f"`{key}` {df.schema[key].dataType.simpleString()}, {RANGE} long, _carry binary"
     carry_arrow = _arrow_schema(carry_schema)
 
-    def totals(batches):
-        group, acc = None, None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            out = []
-            for at, row in zip(zip(*(table.column(c).to_pylist() for c in part)), _records(table, fields)):
-                if group is not None and at != group:
-                    out.append((*group, pickle.dumps(acc)))
-                    acc = None
-                group = at
-                acc = row if acc is None else reducer(acc, row)
-            yield from _table(out, carry_arrow).to_batches()
-        if group is not None:
-            yield from _table([(*group, pickle.dumps(acc))], carry_arrow).to_batches()
-
     def carried(table: pa.Table) -> pa.Table:
         acc, out = None, []
         for k, at, total in zip(*(c.to_pylist() for c in table.sort_by(RANGE).columns)):
@@ -114,10 +122,15 @@ def fold_associative(df: DataFrame, reducer, schema: str, key: str, order: str,
             acc = total if acc is None else reducer(acc, total)
         return _table(out, carry_arrow)
 
-    split = rows.where("_split").repartition(*part).sortWithinPartitions(*part, order)
-    carries = split.mapInArrow(totals, carry_schema).groupBy(key).applyInArrow(carried, carry_schema)
+    carries = totals.groupBy(key).applyInArrow(carried, carry_schema)
+    if before:
+        carries = carries.where(F.col(RANGE) > 0).unionByName(before.withColumn(RANGE, F.lit(0).cast("long")))
     both = rows.drop("_split").unionByName(carries, allowMissingColumns=True)
-    return _fold_in_order(both, reducer, schema, part, order, fields)
+    found = _fold_in_order(both, reducer, schema, part, order, fields, totals_only)
+    if totals_only:
+        last = found.groupBy(key).agg(F.max_by("_carry", RANGE).alias("_carry"))
+        return last.select(key, "_carry")
+    return found
 
 
 def fold_groups(df: DataFrame, reducer, schema: str, window_keys: tuple[str, ...], order: str, fields: tuple[str, ...]) -> DataFrame:
