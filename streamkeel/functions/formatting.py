@@ -32,12 +32,12 @@ def record_message(id_: Column | str = "id", ts: Column | str = "ts", temperatur
 
 
 def window_report_line(start: Column | str, end: Column | str, count: Column | str) -> Column:
-    """One text line per window: ``<start>~<end> window holds <n> rows``, times as ``yyyy-MM-dd HH:mm:ss.S``."""
+    """One text line per window: its start and end as ``yyyy-MM-dd HH:mm:ss.S``, and that it holds ``count`` elements in all."""
     fmt = "yyyy-MM-dd HH:mm:ss.S"
     start = F.col(start) if isinstance(start, str) else start
     end = F.col(end) if isinstance(end, str) else end
     count = F.col(count) if isinstance(count, str) else count
     return F.concat(
         F.date_format(start, fmt), F.lit("~"), F.date_format(end, fmt),
-        F.lit(" window holds "), count.cast("string"), F.lit(" rows"),
+        F.lit(" 这段窗口内共有  "), count.cast("string"), F.lit(" 个元素！"),
     )

@@ -21,6 +21,12 @@ def above(temperature: Column | str, threshold: float = DEFAULT_THRESHOLD) -> Co
     return F.coalesce((t > F.lit(threshold)) & ~F.isnan(t), F.lit(False))
 
 
+def finite(temperature: Column | str) -> Column:
+    """True for a number; false for null, NaN and the infinities."""
+    t = F.col(temperature) if isinstance(temperature, str) else temperature
+    return F.coalesce(~F.isnan(t) & (F.abs(t) < float("inf")), F.lit(False))
+
+
 def high_low(temperature: Column | str, threshold: float = DEFAULT_THRESHOLD) -> Column:
     """The routing tag: 'high' above the threshold, otherwise 'low'."""
     return F.when(above(temperature, threshold), F.lit(HIGH)).otherwise(F.lit(LOW))

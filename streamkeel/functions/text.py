@@ -57,10 +57,17 @@ _VALID_UTF8 = (
 )
 
 
+# What one U+FFFD stands for: an encoded surrogate, a sequence of several bytes that is cut short, or any other byte.
+_INVALID_UTF8 = (
+    r"\xED[\xA0-\xBF][\x80-\xBF]|\xE0[\xA0-\xBF]|[\xE1-\xEF][\x80-\xBF]"
+    r"|\xF0[\x90-\xBF][\x80-\xBF]?|[\xF1-\xF3][\x80-\xBF]{1,2}|\xF4[\x80-\x8F][\x80-\xBF]?|[\x80-\xFF]"
+)
+
+
 def decode_utf8(value: Column | str) -> Column:
-    """Decode message bytes as UTF-8; each byte outside a valid sequence becomes one U+FFFD."""
+    """Decode message bytes as UTF-8; each invalid sequence becomes one U+FFFD."""
     text = _col(value).cast("string")
     one_by_one = F.decode(_col(value).cast("binary"), "ISO-8859-1")
-    # step from one invalid byte to the next; U+FFFD is the bytes EF BF BD
-    mended = F.regexp_replace(one_by_one, rf"\G((?:{_VALID_UTF8})*+)[\x80-\xFF]", "$1\u00ef\u00bf\u00bd")
+    # step from one invalid sequence to the next; U+FFFD is the bytes EF BF BD
+    mended = F.regexp_replace(one_by_one, rf"\G((?:{_VALID_UTF8})*+)(?:{_INVALID_UTF8})", "$1\u00ef\u00bf\u00bd")
     return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(mended, "ISO-8859-1").cast("string"))

@@ -13,7 +13,7 @@ micro-batch (see ``streamkeel.streaming``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .ordered import Running, ordered_scan
@@ -34,6 +34,12 @@ def window_start_seconds(ts: str, size_seconds: int):
     return F.try_subtract(F.col(ts), F.pmod(F.col(ts), F.lit(size_seconds)))
 
 
+def bounds(start: str, size_seconds: int) -> list[Column]:
+    """The window starting at the epoch seconds ``start``, as the timestamps ``window_start`` and ``window_end``."""
+    end = F.try_add(F.col(start), F.lit(size_seconds))
+    return [seconds_to_timestamp(start).alias("window_start"), seconds_to_timestamp(end).alias("window_end")]
+
+
 def mark_late(df: DataFrame, size_seconds: int = 10, delay_seconds: int = 5, ts: str = "ts", order: str | tuple[str, ...] = "seq") -> DataFrame:
     """Rows with a non-null ts, each with its ``watermark`` and ``late`` flag for ``size_seconds`` windows."""
     kept = df.where(F.col(ts).isNotNull())
@@ -62,12 +68,7 @@ def event_window_count(df: DataFrame, size_seconds: int = 10, delay_seconds: int
     return (
         marked.groupBy(key, start.alias("_start"))
         .agg(F.count(F.lit(1)).alias("cnt"))
-        .select(
-            key,
-            seconds_to_timestamp("_start").alias("window_start"),
-            seconds_to_timestamp(F.try_add(F.col("_start"), F.lit(size_seconds))).alias("window_end"),
-            "cnt",
-        )
+        .select(key, *bounds("_start", size_seconds), "cnt")
     )
 
 
@@ -78,22 +79,7 @@ def split_marked(marked: DataFrame, size_seconds: int = 10, ts: str = "ts", orde
         marked.where(~F.col("late"))
         .groupBy(key, start.alias("_start"))
         .agg(F.count(F.lit(1)).alias("cnt"))
-        .select(
-            key,
-            seconds_to_timestamp("_start").alias("window_start"),
-            seconds_to_timestamp(F.try_add(F.col("_start"), F.lit(size_seconds))).alias("window_end"),
-            "cnt",
-        )
+        .select(key, *bounds("_start", size_seconds), "cnt")
     )
     late = marked.where("late").select(order, key, ts, "watermark")
     return counts, late
-
-
-def window_counts_with_late_rows(df: DataFrame, size_seconds: int = 10, delay_seconds: int = 5, ts: str = "ts", order: str = "seq",
-                                 key: str = "id") -> tuple[DataFrame, DataFrame]:
-    """The window count and its side output of late rows, both from one marked frame.
-
-    To write both, checkpoint the marked frame first (see
-    ``plans.event_time.write_window_counts_and_late_rows``) so the watermark is computed once.
-    """
-    return split_marked(mark_late(df, size_seconds, delay_seconds, ts, order), size_seconds, ts, order, key)

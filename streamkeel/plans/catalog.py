@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import event_time, messages, readings, tables, windows, words
+from . import event_time, messages, readings, reports, tables, windows, words
 
-_MODULES = (readings, words, windows, event_time, tables, messages)
+_MODULES = (readings, words, windows, event_time, tables, messages, reports)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -52,6 +52,17 @@ def event_window_report_lines(counts: DataFrame) -> DataFrame:
     return counts.select("id", window_report_line("window_start", "window_end", "cnt").alias("line"))
 
 
+def window_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event-window report as text: one line per sensor and 10-second window with its start, end and count."""
+    line = window_report_line("window_start", "window_end", "cnt")
+    return event_window_report(spark, data_dir).select("id", "window_start", line.alias("report"))
+
+
+def write_report_text(report: DataFrame, path: str) -> None:
+    """Write the lines of a :func:`window_report_text` as text files, one line per window."""
+    report.select("report").write.text(path)
+
+
 def kafka_event_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window counts over sensor-topic records taken in broker order (time, partition, offset)."""
     recs = messages.topic_readings(tables.sensor_messages(spark, data_dir), messages.SENSOR_TOPIC, "id_ts")

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.parsing import parse_lines
 from ..operators import keyed, records, upsert, words
+from ..sinks import keyed_tables
+from ..sinks.tables import write_batch
 from ..sources import messages, tables
 
 THRESHOLD = 30.0
@@ -30,6 +33,34 @@ def kafka_threshold_alerts(spark: SparkSession, data_dir: str, threshold: float
     return records.format_records(hot, keep=("partition", "offset"))
 
 
+def topic_quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor-topic records that the typed topic table rejects, with the reading that the trimmed parse finds in them."""
+    return repaired(tables.sensor_messages(spark, data_dir))
+
+
+def repaired(topic_records: DataFrame) -> DataFrame:
+    """Parse the records again that the strict CSV parse rejects; ``value`` keeps their original bytes."""
+    rejected = messages.topic_readings(topic_records, messages.SENSOR_TOPIC, "csv").where("not ok")
+    again = parse_lines(rejected.select("partition", "offset", "raw", "value"), "value", "trimmed", keep=("partition", "offset", "raw"))
+    return again.select("partition", "offset", F.col("raw").alias("value"), F.col("ok").alias("repaired"), "id", "ts", "temperature")
+
+
+def write_repairs(topic_records: DataFrame, quarantine_path: str, table_path: str) -> None:
+    """Add rejected records to the quarantine, and the readings repaired from them to the typed table.
+
+    Records found there already, by partition and offset, are left out: running
+    this again, after a stop too, adds nothing twice.
+    """
+    found, place = repaired(topic_records), ["partition", "offset"]
+    reading = found.where("repaired").select(*place, "id", "ts", "temperature")
+    for rows, path in ((found.select(*place, "value"), quarantine_path), (reading, table_path)):
+        spark, written = rows.sparkSession, keyed_tables.batches(rows.sparkSession, path)
+        if written:
+            rows = rows.join(spark.read.parquet(path).select(*place), place, "left_anti")
+        if not rows.isEmpty():
+            write_batch(rows, path, written[-1] + 1 if written else 0)
+
+
 def kafka_record_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good landed line (plain parse) as a CaseClass(id,ts,temperature) message."""
     good = records.good_readings(tables.sensor_lines(spark, data_dir), "line", "plain", keep=("seq",))

@@ -392,14 +392,6 @@ FROM (SELECT *, {_floor_to('ts', 10)} AS ws FROM sensor_readings WHERE ts IS NOT
 """
 
 
-def statements() -> dict[str, str]:
-    """Job name -> reference SQL, for every job whose result SQL can state."""
-    return {
-        name[: -len("_SQL")].lower(): value
-        for name, value in globals().items()
-        if name.endswith("_SQL") and isinstance(value, str) and name.isupper()
-    }
-
 SENSOR_PAUSES_SQL = """
 SELECT id, to_timestamp(prev) AS pause_start, to_timestamp(ts) AS pause_end, ts - prev AS seconds FROM (
   SELECT id, ts, lag(ts) OVER (PARTITION BY id ORDER BY ts, seq) AS prev FROM sensor_readings WHERE ts IS NOT NULL)
@@ -410,3 +402,103 @@ CLOCK_FAULT_READINGS_SQL = """
 SELECT seq, id, ts, received_at, ts - epoch_us(received_at) // 1000000 AS offset_seconds FROM sensor_readings
 WHERE ts IS NOT NULL AND abs(ts - epoch_us(received_at) // 1000000) > 86400
 """
+
+OVERHEAT_EPISODES_SQL = f"""
+WITH r AS (SELECT id, seq, ts, temperature, {_hot()} AS hot, lead(ts) OVER w AS following,
+                  count(*) FILTER (WHERE NOT {_hot()}) OVER (w ROWS UNBOUNDED PRECEDING) AS cold
+           FROM {READINGS_WITH_VALUES} WINDOW w AS (PARTITION BY id ORDER BY ts, seq))
+SELECT id, first(seq ORDER BY ts, seq) AS first_seq, min(ts) AS start_ts, max(ts) AS last_ts,
+       (max({{'ts': ts, 'seq': seq, 'following': following}})).following AS end_ts, max(temperature) AS peak, count(*) AS cnt
+FROM r WHERE hot GROUP BY id, cold
+"""
+
+MINUTE_TEMPERATURE_SERIES_SQL = f"""
+WITH m AS (SELECT id, {_floor_to('ts', 60)} AS start, last(temperature ORDER BY ts, seq) AS temperature, count(*) AS cnt
+           FROM {READINGS_WITH_VALUES} WHERE NOT {_isnan('temperature')} GROUP BY id, start),
+n AS (SELECT *, lead(start) OVER (PARTITION BY id ORDER BY start) AS following FROM m),
+f AS (SELECT *, unnest(range(0, coalesce(least((following - start) // 60, 11), 1))) AS carried FROM n)
+SELECT id, to_timestamp(start + 60 * carried) AS minute, temperature, CASE WHEN carried = 0 THEN cnt ELSE 0 END AS cnt FROM f
+"""
+
+HOURLY_TOP_WORDS_SQL = f"""
+WITH w AS (SELECT date_trunc('hour', "timestamp") AS window_start, unnest({_split(DECODED, NONWORD)}) AS word
+           FROM sensor_messages WHERE topic = 'text-lines' AND value IS NOT NULL),
+c AS (SELECT window_start, word, count(*) AS cnt FROM w WHERE word <> '' GROUP BY window_start, word)
+SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt
+FROM c QUALIFY rank <= 10
+"""
+
+FILE_KEYWORDS_SQL = f"""
+WITH w AS (SELECT file, lower(unnest({_split('value', NONWORD)})) AS word FROM word_lines),
+c AS (SELECT file, word, count(*) AS cnt FROM w WHERE word <> '' GROUP BY file, word),
+s AS (SELECT *, count(*) OVER (PARTITION BY word) AS files, (SELECT count(DISTINCT file) FROM word_lines) AS every FROM c),
+r AS (SELECT *, round(cnt * ln(every / files), 6) AS score FROM s)
+SELECT file, CAST(row_number() OVER (PARTITION BY file ORDER BY score DESC, cnt DESC, word) AS INTEGER) AS rank, word, cnt, files, score
+FROM r QUALIFY rank <= 10
+"""
+
+DAILY_SENSOR_SUMMARY_SQL = f"""
+SELECT id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day, count(*) AS cnt, min(temperature) AS lowest, max(temperature) AS highest,
+       avg(temperature) AS mean, median(temperature) AS median
+FROM (SELECT DISTINCT id, ts, temperature FROM ({_trimmed_parsed('sensor_lines', 'line', 'seq')})
+      WHERE ok AND NOT {_isnan('temperature')} AND NOT isinf(temperature))
+GROUP BY id, day
+"""
+
+SENSOR_TEMPERATURE_HISTORY_SQL = f"""
+WITH e AS (
+  SELECT {BROKER_COLUMNS}, id, temperature FROM ({_upsert_good(SENSOR_VALUES, 'value', BROKER_COLUMNS)})
+  UNION ALL
+  SELECT {BROKER_COLUMNS}, decode(key), NULL FROM sensor_messages WHERE topic = 'sensor-csv' AND value IS NULL AND key IS NOT NULL),
+p AS (SELECT *, lag(temperature) OVER (PARTITION BY id ORDER BY {BROKER_COLUMNS}) AS earlier FROM e),
+c AS (SELECT *, lead("timestamp") OVER (PARTITION BY id ORDER BY {BROKER_COLUMNS}) AS valid_to
+      FROM p WHERE temperature IS DISTINCT FROM earlier)
+SELECT "partition", "offset", id, temperature, "timestamp" AS valid_from, valid_to FROM c WHERE temperature IS NOT NULL
+"""
+
+WINDOW_COUNT_CORRECTIONS_SQL = f"""
+SELECT id, to_timestamp(ws) AS window_start, to_timestamp(ws + 10) AS window_end, count(*) FILTER (WHERE NOT late) AS reported, count(*) AS cnt
+FROM (SELECT *, {_floor_to('ts', 10)} AS ws FROM ({_late(f"({_id_ts_good('sensor_lines', 'line', 'seq')})")}))
+GROUP BY id, ws HAVING bool_or(late)
+"""
+
+WINDOW_MEDIAN_SPIKES_SQL = f"""
+WITH wm AS (SELECT *, {_floor_to('ts', 600)} AS ws, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5 AS watermark
+            FROM {READINGS_WITH_VALUES} WHERE NOT {_isnan('temperature')} AND NOT isinf(temperature)),
+kept AS (SELECT *, median(temperature) OVER (PARTITION BY id, ws) AS middle FROM wm WHERE watermark IS NULL OR ws + 600 > watermark)
+SELECT id, to_timestamp(ws) AS window_start, to_timestamp(ws + 600) AS window_end, count(*) AS cnt, any_value(middle) AS median,
+       coalesce(list(seq ORDER BY seq) FILTER (WHERE abs(temperature - middle) > 20), []) AS spikes
+FROM kept GROUP BY id, ws
+"""
+
+UPSERT_TARGET_AUDIT_SQL = f"""
+WITH latest AS (SELECT id, last(temperature ORDER BY seq) AS expected FROM ({_upsert_good('sensor_lines', 'line', 'seq')}) GROUP BY id),
+ids AS (SELECT id FROM latest UNION SELECT id FROM sensor_sink WHERE id IS NOT NULL)
+SELECT id, any_value(expected) AS expected, count(s.held) AS target_rows,
+       count(*) FILTER (WHERE s.held AND expected IS NOT NULL AND s.temperature IS DISTINCT FROM expected) AS wrong_rows
+FROM ids LEFT JOIN latest USING (id) LEFT JOIN (SELECT *, true AS held FROM sensor_sink) s USING (id) GROUP BY id
+"""
+
+WINDOW_REPORT_TEXT_SQL = f"""
+SELECT id, window_start, strftime(window_start AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.0') || '~'
+       || strftime(window_end AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.0') || ' 这段窗口内共有  ' || cnt || ' 个元素！' AS report
+FROM ({_event_window_count(f"({_id_ts_good('sensor_lines', 'line', 'seq')})", 'seq')})
+"""
+
+_RAW_VALUES = f"""(SELECT "partition", "offset", value AS raw, {DECODED} AS value
+    FROM sensor_messages WHERE topic = 'sensor-csv' AND value IS NOT NULL)"""
+_PLACE = '"partition", "offset"'
+TOPIC_QUARANTINE_REPAIR_SQL = f"""
+SELECT "partition", "offset", raw AS value, ok AS repaired, id, ts, temperature
+FROM ({_trimmed_parsed(_RAW_VALUES, 'value', f'{_PLACE}, raw')}) t
+WHERE NOT EXISTS (SELECT 1 FROM ({_csv_good(SENSOR_VALUES, 'value', _PLACE)}) g WHERE g."partition" = t."partition" AND g."offset" = t."offset")
+"""
+
+
+def statements() -> dict[str, str]:
+    """Job name -> reference SQL, for every job whose result SQL can state."""
+    return {
+        name[: -len("_SQL")].lower(): value
+        for name, value in globals().items()
+        if name.endswith("_SQL") and isinstance(value, str) and name.isupper()
+    }

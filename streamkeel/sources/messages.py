@@ -40,12 +40,12 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
 
 
 def decoded(df: DataFrame, topics: list[str] | None = None) -> DataFrame:
-    """Records of ``topics`` with the value decoded as UTF-8 text (``value`` STRING; null stays null)."""
+    """Records of ``topics`` with the value decoded as UTF-8 text (``value`` STRING; null stays null); ``raw`` has its bytes."""
     if topics:
         df = df.where(F.col("topic").isin(*topics))
     return df.select(
         "topic", "partition", "offset", "timestamp",
-        decode_utf8("value").alias("value"),
+        decode_utf8("value").alias("value"), F.col("value").alias("raw"),
         # broker time in microseconds, the first part of the broker order
         F.unix_micros(F.col("timestamp").cast("timestamp")).alias("_broker_us"),
     )
@@ -58,8 +58,14 @@ def topic_values(df: DataFrame, topic: str) -> DataFrame:
 
 def topic_readings(df: DataFrame, topic: str = SENSOR_TOPIC, mode: str = "plain") -> DataFrame:
     """Parsed readings of a CSV topic, with ``ok`` and the record position."""
-    vals = topic_values(df, topic).select("partition", "offset", "_broker_us", "value", F.col("value").alias("_v"))
-    return parse_lines(vals, "_v", mode, keep=("partition", "offset", "_broker_us", "value"))
+    vals = topic_values(df, topic).select("partition", "offset", "_broker_us", "value", "raw", F.col("value").alias("_v"))
+    return parse_lines(vals, "_v", mode, keep=("partition", "offset", "_broker_us", "value", "raw"))
+
+
+def deletions(df: DataFrame) -> DataFrame:
+    """Deletion markers, records without a value, with the ``id`` that their key holds as text."""
+    marks = df.where(F.col("value").isNull() & F.col("key").isNotNull()).withColumn("id", decode_utf8("key"))
+    return marks.select("partition", "offset", F.unix_micros(F.col("timestamp").cast("timestamp")).alias("_broker_us"), "id")
 
 
 def csv_topic_table(records: DataFrame, name: str, topic: str = SENSOR_TOPIC) -> tuple[DataFrame, DataFrame]:

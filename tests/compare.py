@@ -37,7 +37,9 @@ def spark_table(df) -> pa.Table:
     return df.toArrow()
 
 
-def _norm(v):
+def _norm(v, digits=None):
+    if isinstance(v, float) and digits is not None and math.isfinite(v):
+        return round(v, digits)
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if isinstance(v, dt.datetime):
@@ -49,16 +51,16 @@ def _norm(v):
     return v
 
 
-def rows(table: pa.Table) -> Counter:
+def rows(table: pa.Table, digits: int | None = None) -> Counter:
     cols = [table.column(i).to_pylist() for i in range(table.num_columns)]
-    return Counter(tuple(_norm(c[i]) for c in cols) for i in range(table.num_rows))
+    return Counter(tuple(_norm(c[i], digits) for c in cols) for i in range(table.num_rows))
 
 
-def diff(spark: pa.Table, reference: pa.Table, limit: int = 5) -> str | None:
+def diff(spark: pa.Table, reference: pa.Table, limit: int = 5, digits: int | None = None) -> str | None:
     """None when equal as multisets with equal column names; otherwise a short description."""
     if spark.column_names != reference.column_names:
         return f"columns differ: {spark.column_names} vs {reference.column_names}"
-    a, b = rows(spark), rows(reference)
+    a, b = rows(spark, digits), rows(reference, digits)
     if a == b:
         return None
     only_a = list((a - b).items())[:limit]

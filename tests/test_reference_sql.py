@@ -14,8 +14,11 @@ SCAN_JOBS = [
     "rolling_reduce_stream", "streaming_word_count", "sql_filter_count_retract", "sensor_count_changelog",
     "event_time_watermark", "late_rows_report", "late_rows_per_sensor", "count_window_tumbling",
     "count_window_sliding", "count_window_min_stream", "session_window", "event_window_count",
-    "event_window_report", "kafka_event_window_count", "sensor_pauses",
+    "event_window_report", "kafka_event_window_count", "overheat_episodes", "sensor_temperature_history",
+    "window_count_corrections", "window_median_spikes", "window_report_text",
 ]
+# a mean of doubles depends in its last digits on the order they are added in
+DIGITS = {"daily_sensor_summary": 9}
 
 
 def test_every_statement_names_a_job():
@@ -25,7 +28,7 @@ def test_every_statement_names_a_job():
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_matches_reference_sf001(spark, data_root, name):
     data_dir = os.path.join(data_root, "sf0.01")
-    problem = diff(spark_table(jobs()[name](spark, data_dir)), duckdb_table(STATEMENTS[name], data_dir))
+    problem = diff(spark_table(jobs()[name](spark, data_dir)), duckdb_table(STATEMENTS[name], data_dir), digits=DIGITS.get(name))
     assert problem is None, problem
 
 
@@ -34,7 +37,7 @@ def test_matches_reference_odd_rows(spark, data_root, name):
     data_dir = os.path.join(data_root, "odd")
     if not os.path.isdir(data_dir):
         pytest.skip("no odd-row tables beside the scale folders")
-    problem = diff(spark_table(jobs()[name](spark, data_dir)), duckdb_table(STATEMENTS[name], data_dir))
+    problem = diff(spark_table(jobs()[name](spark, data_dir)), duckdb_table(STATEMENTS[name], data_dir), digits=DIGITS.get(name))
     assert problem is None, problem
 
 
@@ -43,7 +46,7 @@ def test_split_scan_matches_reference(spark, data_root, name):
     data_dir = os.path.join(data_root, "sf0.001")
     spark.conf.set("streamkeel.scan.rowsPerRange", "150")
     try:
-        problem = diff(spark_table(jobs()[name](spark, data_dir)), duckdb_table(STATEMENTS[name], data_dir))
+        problem = diff(spark_table(jobs()[name](spark, data_dir)), duckdb_table(STATEMENTS[name], data_dir), digits=DIGITS.get(name))
     finally:
         spark.conf.unset("streamkeel.scan.rowsPerRange")
     assert problem is None, problem

@@ -240,7 +240,7 @@ def test_event_window_report_job(spark, data_root, scratch_dir):
     counts, report, raw = (spark.read.parquet(p) for p in paths)
     assert raw.count() == lines.count()
     assert report.count() == counts.count() > 0
-    assert report.where(F.col("line").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d~.* window holds \d+ rows$")).count() == report.count()
+    assert report.where(F.col("line").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d~.* 这段窗口内共有  \d+ 个元素！$")).count() == report.count()
 
 
 def test_word_totals_table_across_restart(spark, data_root, scratch_dir):
