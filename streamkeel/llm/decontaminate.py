@@ -154,13 +154,15 @@ def contaminated(
     arrow_type = pa.list_(pa.struct([
         ("item_id", benchmark.select(item_col).limit(0).toArrow().schema.field(0).type), ("coverage", pa.float64())
     ]))
-    sent = [spark.sparkContext.broadcast(Items(b, min_words)) for b in item_blocks(benchmark, item_col, "text")]
+    sent = [spark.sparkContext.broadcast(b) for b in item_blocks(benchmark, item_col, "text")]
 
-    def leaks_of(items):
+    def leaks_of(block):
         @F.arrow_udf(f"array<struct<item_id:{item_type},coverage:double>>")
-        def leaks(text: pa.Array) -> pa.Array:
-            found = (items.value.matches(t.as_py(), min_coverage) for t in text)
-            return pa.array([[{"item_id": i, "coverage": c} for i, c in f] for f in found], arrow_type)
+        def leaks(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            items = Items(block.value, min_words)
+            for text in texts:
+                found = (items.matches(t.as_py(), min_coverage) for t in text)
+                yield pa.array([[{"item_id": i, "coverage": c} for i, c in f] for f in found], arrow_type)
 
         return leaks(F.col(text_col))
 

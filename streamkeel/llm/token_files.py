@@ -131,9 +131,12 @@ class WordEncoder:
 
     @staticmethod
     def _parts(word: bytes) -> tuple[bytes, bytes]:
-        """Letters and the stops after them, which the tokenizer parts; capitals don't count for it."""
+        """Letters and the stops after them, which the tokenizer parts; capitals don't count for it.
+
+        A capital whose small form has an accent of its own stays with the stops, as the accent does.
+        """
         core = word.rstrip(STOPS)
-        if core.isalpha() or core.decode("utf-8", "replace").isalpha():
+        if core.isalpha() or core.decode("utf-8", "replace").lower().isalpha():
             return core.lower(), word[len(core) :]
         return word, b""
 
@@ -161,15 +164,25 @@ class WordEncoder:
         return [bytes(joined[s:e]) for s, e in zip(ends, ends[1:])]
 
 
+def check_tokenizer(tokenizer_json: str) -> None:
+    """Refuse a tokenizer that doesn't treat words as :class:`WordEncoder` does."""
+    encoder = WordEncoder(tokenizer_json, 4)
+    for text in ("One TWO, three's (4.5) five-six!", " na\u00efve  \u0130. \u6f22\u5b57\n\tend ", "a  b\n\nc"):
+        found = np.frombuffer(encoder.encode(pa.array([text.encode()]))[0], "<u4").tolist()
+        if found != encoder.tokenizer.encode(text, add_special_tokens=False).ids:
+            raise ValueError("this tokenizer doesn't encode words one by one, in small letters and apart from stops")
+
+
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
     """Encode every text whole, add ``end_id``, and write the ids in ascending order of the documents' ids.
 
-    ``folder`` must not exist yet.  Null texts count as empty: they have the
+    The tokenizer must fit :func:`check_tokenizer`.  ``folder`` must not exist yet.  Null texts count as empty: they have the
     end id alone.  Rows without an id come first; the order among rows of equal
     id is open.  Files hold about ``FILE_IDS`` ids, or one longer document.
     """
+    check_tokenizer(tokenizer_json)
     top = max([end_id, *json.loads(tokenizer_json)["model"]["vocab"].values()])
     id_bytes = 2 if top < 1 << 16 else 4
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer_json)

@@ -277,3 +277,19 @@ def test_word_ids_equal_the_whole_tokenizer_on_odd_texts():
     want = [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
     found = token_files.WordEncoder(tokenizer, 2).encode(pa.array([t and t.encode() for t in texts], pa.string()).cast(pa.binary()))
     assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == want
+
+
+def test_capitals_whose_small_form_has_an_accent(spark, scratch_dir):
+    from tokenizers import Tokenizer
+
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    with open(path, encoding="utf-8") as file:
+        tokenizer = file.read()
+    texts = ["YENİ.", "İ, İstanbul! Aİ", "GÜL."]
+    token_files.write_token_files(documents(spark, list(enumerate(texts))), f"{scratch_dir}/ids", tokenizer, end_id=1)
+    found = {r.doc_id: (r.n_tokens, r.ids_crc32) for r in token_files.read_token_files(spark, f"{scratch_dir}/ids").collect()}
+    for i, text in enumerate(texts):
+        ids = Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).ids + [1]
+        assert found[i] == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as file, pytest.raises(ValueError):
+        token_files.check_tokenizer(file.read())
