@@ -14,12 +14,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ..functions.predicates import DEFAULT_THRESHOLD
 from ..operators import records
 from ..operators.time_windows import seconds_to_timestamp
 from ..session import checkpoint_root
+from ..sinks import keyed_tables
 from ..sinks import tables as table_sinks
 from ..sources import messages
 
@@ -47,13 +50,21 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str, partition_by:
 
 
 def _land_parsed(parsed: DataFrame, good, bad, good_path: str, quarantine_path: str, checkpoint: str,
-                 partition_by: tuple[str, ...], available_now: bool) -> StreamingQuery:
-    """Write the rows that ``good`` and ``bad`` pick from each parsed micro-batch, which is computed once."""
+                 partition_by: tuple[str, ...], available_now: bool, latest_by: tuple[str, ...] = ()) -> StreamingQuery:
+    """Write the rows that ``good`` and ``bad`` pick from each parsed micro-batch, which is computed once.
+
+    With ``latest_by``, the good rows update a keyed table: per id, the last one in that order counts.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            table_sinks.write_batch(good(batch.where("ok")), good_path, batch_id, partition_by)
+            rows = good(batch.where("ok"))
+            if latest_by:
+                changed = keyed_tables.newest(rows, ["id"], list(latest_by))
+                keyed_tables.write_updates(changed, good_path, batch_id, ["id"], list(latest_by))
+            else:
+                table_sinks.write_batch(rows, good_path, batch_id, partition_by)
             table_sinks.write_batch(bad(batch.where("not ok")), quarantine_path, batch_id)
         finally:
             batch.unpersist()
@@ -87,18 +98,19 @@ def parse_and_quarantine(stream: DataFrame, good_path: str, quarantine_path: str
 
 def land_topic_readings(stream: DataFrame, good_path: str, quarantine_path: str, checkpoint: str, mode: str = "csv",
                         topic: str = messages.SENSOR_TOPIC, available_now: bool = True) -> StreamingQuery:
-    """Readings carried in a topic's values, with their place in broker order; bad records go to the quarantine.
-
-    The quarantine keeps each bad record's partition, offset and text.
-    """
+    """Readings carried in a topic's values, with their place in broker order; bad records go to the quarantine."""
     return _land_parsed(
         messages.topic_readings(stream, topic, mode),
         lambda batch: batch.select(*messages.BROKER_ORDER, "id", "ts", "temperature"),
-        lambda batch: batch.select("partition", "offset", F.col("value").alias("text")),
-        good_path, quarantine_path, checkpoint, (), available_now,
+        _bad_records, good_path, quarantine_path, checkpoint, (), available_now,
     )
 
 
+def _bad_records(batch: DataFrame) -> DataFrame:
+    """What the quarantine keeps of a bad record: its place, its text and its original bytes."""
+    return batch.select("partition", "offset", F.col("value").alias("text"), F.col("raw").alias("value"))
+
+
 def threshold_alerts(stream: DataFrame, alerts_path: str, quarantine_path: str, checkpoint: str,
                      threshold: float = DEFAULT_THRESHOLD, available_now: bool = True) -> StreamingQuery:
     """Landed lines in, trimmed parse, alerts for readings above the threshold, bad lines quarantined."""
@@ -197,14 +209,14 @@ def count_window_report(lines: DataFrame, windows_path: str, input_path: str, ch
 
 def word_totals_table(lines: DataFrame, path: str, checkpoint: str, text: str = "value", how: str = "nonword",
                       available_now: bool = True) -> StreamingQuery:
-    """Append the new total of each word that a micro-batch changed; :func:`latest_totals` reads the table.
+    """Keep a table of each word's total; :func:`latest_totals` reads it.
 
     The running aggregate's state is in the checkpoint, so a restart or a
     replayed batch leaves exact totals.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table_sinks.write_batch(batch, path, batch_id)
+        keyed_tables.write_updates(batch, path, batch_id, ["word"], ["cnt"])
 
     totals = word_totals(lines, text, how)
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -213,7 +225,7 @@ def word_totals_table(lines: DataFrame, path: str, checkpoint: str, text: str =
 
 def latest_totals(spark: SparkSession, path: str) -> DataFrame:
     """The current total per word; totals only grow, so it is the largest one written."""
-    return spark.read.parquet(path).groupBy("word").agg(F.max("cnt").alias("cnt"))
+    return keyed_tables.read_current(spark, path, "word string, cnt long", ["word"], ["cnt"])
 
 
 def sql_over_stream(stream: DataFrame, view: str, sql: str, args: dict | None = None) -> DataFrame:
@@ -228,19 +240,65 @@ def sql_over_stream(stream: DataFrame, view: str, sql: str, args: dict | None =
 
 def upsert_lines(lines: DataFrame, updates_path: str, quarantine_path: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
-    """Landed lines in; good updates of the target table appended with their arrival order, bad lines quarantined.
+    """Landed lines in; each id's latest update kept in a keyed table, bad lines quarantined.
 
-    The table itself is ``operators.upsert.merge_latest(initial, updates)``: the
-    last update in order wins, in whichever micro-batch it came, and no batch
-    rewrites the table.
+    The target table is ``operators.upsert.merge_latest(initial, latest_updates(...))``:
+    the last update in arrival order wins, in whichever micro-batch it came.
     """
-    return parse_and_quarantine(lines, updates_path, quarantine_path, checkpoint, "upsert", ("seq", "file"), available_now=available_now)
+    parsed = records.parse_readings(lines, "line", "upsert", keep=("seq", "file", "line"))
+    return _land_parsed(
+        parsed, lambda batch: batch.select("seq", "id", "temperature"), lambda batch: batch.select("seq", "file", F.col("line").alias("text")),
+        updates_path, quarantine_path, checkpoint, (), available_now, ("seq",),
+    )
 
 
 def upsert_records(stream: DataFrame, updates_path: str, quarantine_path: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
-    """Like :func:`upsert_lines` for topic records; merge the updates with ``order=sources.messages.BROKER_ORDER``."""
-    return land_topic_readings(stream, updates_path, quarantine_path, checkpoint, "upsert", available_now=available_now)
+    """Like :func:`upsert_lines` for topic records, in broker order."""
+    return _land_parsed(
+        messages.topic_readings(stream, messages.SENSOR_TOPIC, "upsert"),
+        lambda batch: batch.select(*messages.BROKER_ORDER, "id", "temperature"),
+        _bad_records, updates_path, quarantine_path, checkpoint, (), available_now, messages.BROKER_ORDER,
+    )
+
+
+def latest_updates(spark: SparkSession, updates_path: str, order: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Each id's latest update, read from the last snapshot and what came after it; records have ``order=BROKER_ORDER``."""
+    kinds = {"partition": "int"}
+    schema = ", ".join(f"`{c}` {kinds.get(c, 'long')}" for c in order) + ", id string, temperature double"
+    return keyed_tables.read_current(spark, updates_path, schema, ["id"], list(order))
+
+
+def process_windows(stream: DataFrame, fn, schema: str, size: str = "10 seconds", delay: str = "5 seconds", key: str = "id", ts: str = "ts",
+                    order: str = "seq") -> DataFrame:
+    """Hand every row of each (key, event-time window) to ``fn`` once, after the watermark passes the window's end.
+
+    ``fn(key, start, end, rows: pandas.DataFrame) -> pandas.DataFrame`` is the
+    function that ``operators.time_windows.process_windows`` takes for tables; it
+    may return any number of rows of ``schema``.  Open windows keep their rows as
+    a list in the state store, so they go on after a restart.  Run it in append mode.
+    """
+    columns = [order, *[c for c in stream.columns if c != order]]
+    timed = stream.where(F.col(ts).isNotNull()).withColumn("_event_time", seconds_to_timestamp(ts)).where("_event_time is not null")
+    closed = (
+        timed.withWatermark("_event_time", delay)
+        .groupBy(F.col(key).alias("_key"), F.window("_event_time", size).alias("_window"))
+        .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("_rows"))
+        .select("_key", F.col("_window.start").alias("_start"), F.col("_window.end").alias("_end"), "_rows")
+    )
+    found = to_arrow_schema(StructType.fromDDL(schema))
+
+    def hand_over(batches):
+        import pandas as pd
+        import pyarrow as pa
+
+        for batch in batches:
+            for k, start, end, rows in zip(*(column.to_pylist() for column in batch.columns)):
+                given = pd.DataFrame(rows, columns=columns)
+                out = fn(k, pd.Timestamp(start).tz_localize(None), pd.Timestamp(end).tz_localize(None), given)
+                yield from pa.Table.from_pandas(out, schema=found, preserve_index=False).to_batches()
+
+    return closed.mapInArrow(hand_over, schema)
 
 
 def windowed_first_min(stream: DataFrame, size: str = "15 seconds", slide: str | None = None, delay: str = "5 seconds",

@@ -170,7 +170,7 @@ def test_an_earlier_record_in_a_later_batch_does_not_win(spark, scratch_dir):
         rows.write.mode("append").parquet(landing)
         jobs.upsert_records(stream_of(spark, landing, schema), updates, bad, ckpt).awaitTermination()
     target = spark.createDataFrame([("s1", 1.0), ("s2", 2.0)], "id string, temperature double")
-    merged = merge_latest(target, spark.read.parquet(updates), order=BROKER_ORDER)
+    merged = merge_latest(target, jobs.latest_updates(spark, updates, BROKER_ORDER), order=BROKER_ORDER)
     assert sorted(merged.collect()) == [("s1", 20.0), ("s2", 2.0)]
     assert spark.read.parquet(bad).select("partition", "offset", "text").collect() == [(1, 4, "s1,1,n/a")]
 
@@ -374,7 +374,7 @@ def test_upsert_lines_stream_equals_batch(spark, data_root, scratch_dir):
             jobs.upsert_lines(stream_of(spark, landing, schema), updates, bad, ckpt).awaitTermination()
         os.rename(p, os.path.join(landing, os.path.basename(p)))
     jobs.upsert_lines(stream_of(spark, landing, schema), updates, bad, ckpt).awaitTermination()
-    assert diff(spark_table(merge_latest(sink, spark.read.parquet(updates))), spark_table(latest_temperature_upsert(spark, d))) is None
+    assert diff(spark_table(merge_latest(sink, jobs.latest_updates(spark, updates))), spark_table(latest_temperature_upsert(spark, d))) is None
     parsed = records.parse_readings(lines, "line", "upsert", keep=("seq",))
     assert spark.read.parquet(bad).count() == parsed.where("not ok").count()
 
@@ -430,3 +430,22 @@ def test_topic_alert_messages_stream_equals_batch(spark, data_root, scratch_dir)
     got = run_twice(spark, scratch_dir, msgs, "_pos", build, tables.SCHEMAS[tables.SENSOR_MESSAGES] + ", _pos BIGINT")
     want = kafka_threshold_alerts(spark, d)
     assert diff(spark_table(got.select(*want.columns)), spark_table(want)) is None
+
+
+def test_every_window_is_handed_over_once_after_it_closed(spark, readings, scratch_dir):
+    import pandas as pd
+
+    from streamkeel.operators.time_windows import process_windows
+
+    def widest_steps(key, start, end, rows):
+        """Any number of rows per window: none for single readings, else first and last seq."""
+        assert (rows["id"] == key).all() and end - start == pd.Timedelta(minutes=10) and rows["seq"].is_monotonic_increasing
+        ends = rows["seq"].iloc[[0, -1]] if len(rows) > 1 else rows["seq"].iloc[:0]
+        return pd.DataFrame([(key, str(start), seq, len(rows)) for seq in ends], columns=["id", "start", "seq", "n"], dtype=object)
+
+    out = "id string, start string, seq long, n long"
+    ordered, with_sentinel = _in_event_order_with_sentinel(spark, readings)
+    got = run_twice(spark, scratch_dir, with_sentinel, "seq", lambda s: jobs.process_windows(s, widest_steps, out, "10 minutes"),
+                    "seq long, id string, ts long, temperature double")
+    want = process_windows(ordered, widest_steps, out, 600)
+    assert diff(spark_table(got), spark_table(want)) is None
