@@ -57,8 +57,9 @@ def filled_series(df: DataFrame, step_seconds: int = 60, longest_carry: int = 10
         F.max_by(temperature, F.struct(ts, order)).alias(temperature), F.count(F.lit(1)).alias("cnt")
     )
     following = steps.withColumn("_next", F.lead("_step").over(Window.partitionBy(key).orderBy("_step")))
+    # a key's last step has no next one, and nothing is carried from it; least() skips a gap beyond a BIGINT
     empty = F.least(F.try_subtract(F.col("_next"), F.col("_step") + 1), F.lit(longest_carry))
-    offsets = F.sequence(F.lit(0).cast("long"), F.coalesce(empty, F.lit(0)))
+    offsets = F.sequence(F.lit(0).cast("long"), F.when(F.col("_next").isNotNull(), empty).otherwise(0))
     filled = following.withColumn("_offset", F.explode(offsets))
     start = F.try_multiply(F.col("_step") + F.col("_offset"), F.lit(step_seconds))
     return filled.select(

@@ -416,7 +416,7 @@ MINUTE_TEMPERATURE_SERIES_SQL = f"""
 WITH m AS (SELECT id, {_floor_to('ts', 60)} AS start, last(temperature ORDER BY ts, seq) AS temperature, count(*) AS cnt
            FROM {READINGS_WITH_VALUES} WHERE NOT {_isnan('temperature')} GROUP BY id, start),
 n AS (SELECT *, lead(start) OVER (PARTITION BY id ORDER BY start) AS following FROM m),
-f AS (SELECT *, unnest(range(0, coalesce(least((following - start) // 60, 11), 1))) AS carried FROM n)
+f AS (SELECT *, unnest(range(0, CASE WHEN following IS NULL THEN 1 ELSE least((following - start) // 60, 11) END)) AS carried FROM n)
 SELECT id, to_timestamp(start + 60 * carried) AS minute, temperature, CASE WHEN carried = 0 THEN cnt ELSE 0 END AS cnt FROM f
 """
 
