@@ -46,7 +46,6 @@ def same(got, want):
 
 def test_a_stream_of_one_word_uses_several_tasks(spark, scratch_dir):
     lines = spark.range(400).select(F.col("id").alias("line_no"), F.when(F.col("id") % 97 == 0, "another word").otherwise("the the the").alias("value"))
-    tasks = []
 
     def start(stream, out, progress):
         return scans.scan_stream(
