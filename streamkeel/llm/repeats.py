@@ -5,10 +5,15 @@ shorter run in it repeats, so first runs of half the length are counted, and
 just the windows whose run occurs again are compared whole.  Of the runs in a
 window, only the one with the smallest hash is counted (its anchor): equal
 windows have equal anchors, and neighbouring windows mostly share theirs.
+
+The texts are stored once in buckets by id.  Each later step joins what it
+found to them, and only that side moves.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import zip_longest
@@ -19,10 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamkeel.llm.decontaminate import rolling_hashes
-from streamkeel.session import stored
+from streamkeel.session import checkpoint_root, stored
 
-#: A stored join side of up to this many bytes goes to every task; a larger one is joined by an exchange of both sides.
-BROADCAST_BYTES = 64 << 20
 #: Stands for a missing id.
 NO_ID = -(1 << 63)
 
@@ -41,8 +44,10 @@ def word_hashes(text: bytes) -> np.ndarray:
     if not len(starts):
         return np.zeros(0, np.uint64)
     place = np.arange(starts[0], len(raw)) - np.repeat(starts, np.diff(np.r_[starts, len(raw)]))
-    turned = value[starts[0] :] * _PLACE[place & (len(_PLACE) - 1)] + (place >> 12).astype(np.uint64) * inside[starts[0] :]
-    hashes = np.add.reduceat(turned, starts - starts[0])
+    hashes = np.add.reduceat(value[starts[0] :] * _PLACE[place % len(_PLACE)], starts - starts[0])
+    for i in np.flatnonzero(np.add.reduceat(inside[starts[0] :], starts - starts[0], dtype=np.int64) > len(_PLACE)):
+        word = text[starts[i] :].split(None, 1)[0]
+        hashes[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
     hashes ^= hashes >> np.uint64(29)
     return hashes * np.uint64(0xBF58476D1CE4E5B9)
 
@@ -61,11 +66,18 @@ def _alive(words: np.ndarray, window: int, length: int, repeated: np.ndarray | N
     return np.isin(anchors(words, window, length), repeated)
 
 
-def _joined(docs: DataFrame, side: DataFrame, column: str, how: str) -> DataFrame:
-    """``docs`` with the column of ``side``, one row per id, joined as its measured size allows."""
-    width = F.octet_length(column) if side.schema[column].dataType.typeName() == "binary" else 8 * F.size(column)
-    size = side.agg(F.count(F.lit(1)) * 32 + F.coalesce(F.sum(width), F.lit(0))).first()[0]
-    return docs.join(F.broadcast(side) if size <= BROADCAST_BYTES else side, "id", how)
+def _by_id(docs: DataFrame) -> DataFrame:
+    """``docs`` stored in buckets by ``id``, as many as the session's shuffle partitions."""
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    table = f"texts_{uuid.uuid4().hex}"
+    writer = docs.repartition(buckets, "id").write.bucketBy(buckets, "id").option("compression", "zstd")
+    writer.option("path", f"{checkpoint_root(docs.sparkSession).rstrip('/')}/{table}").saveAsTable(table)
+    return docs.sparkSession.table(table)
+
+
+def _joined(docs: DataFrame, side: DataFrame, how: str) -> DataFrame:
+    """``docs``, stored by id, with the columns of ``side``: each bucket meets a hash table of its share of ``side``."""
+    return docs.join(side.hint("shuffle_hash"), "id", how)
 
 
 def _int64(column: pa.Array) -> Iterator[np.ndarray | None]:
@@ -105,7 +117,7 @@ def repeated_windows(docs: DataFrame, window: int, first_length: int) -> DataFra
         repeated = stored(
             runs_of.join(again, "run", "left_semi").groupBy("id").agg(F.collect_list("run").alias("repeated")), "alive"
         )
-        alive = _joined(docs, repeated, "repeated", "inner")
+        alive = _joined(docs, repeated, "inner")
         last, length = length, 2 * length
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,11 +127,12 @@ def repeated_windows(docs: DataFrame, window: int, first_length: int) -> DataFra
                 at = np.flatnonzero(_alive(words, window, last, None if repeated is None else repeated.view(np.uint64)))
                 if len(at):
                     hashes = rolling_hashes(words, window)[at].view(np.int64)
+                    checks = rolling_hashes(words ^ (words >> np.uint64(31)) * _PLACE[0], window)[at] >> np.uint64(32)
                     again = np.ones(len(at), bool)
                     again[np.unique(hashes, return_index=True)[1]] = False
                     yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(i, len(at)), pa.array(at.astype(np.int32)), pa.array(hashes), pa.array(again)],
-                        ["id", "start", "window", "again"],
+                        [pa.repeat(i, len(at)), pa.array(at.astype(np.int32)), pa.array(hashes), pa.array(checks.astype(np.uint32).view(np.int32)), pa.array(again)],
+                        ["id", "start", "window", "check", "again"],
                     )
 
     @F.arrow_udf("binary")
@@ -132,10 +145,10 @@ def repeated_windows(docs: DataFrame, window: int, first_length: int) -> DataFra
             out.append(zlib.compress(np.packbits(np.cumsum(edges)[:-1] > 0).tobytes()))
         return pa.array(out, pa.binary())
 
-    found = stored(alive.mapInArrow(windows, "id long, start int, window long, again boolean"), "windows")
-    shared = found.where("not again").groupBy("window").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    found = stored(alive.mapInArrow(windows, "id long, start int, window long, check int, again boolean"), "windows")
+    shared = found.where("not again").groupBy("window", "check").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
     first = stored(shared.where("n > 1").drop("n"), "first")
-    later = found.where("not again").join(first, "window").where("id > first").select("id", "start")
+    later = found.where("not again").join(first, ["window", "check"]).where("id > first").select("id", "start")
     starts = later.union(found.where("again").select("id", "start")).groupBy("id").agg(F.collect_list("start").alias("starts"))
     return starts.select("id", covered("starts").alias("gone"))
 
@@ -151,19 +164,19 @@ def remove_repeats(
     times a power of two.  Null and empty texts have no words.  Rows that
     repeat an id are versions of one document: a word's place is removed from
     all of them, or from none.  Rows without an id form one such document,
-    which comes before all others.  Equality is judged by 64-bit hashes.
+    which comes before all others.  Equality is judged by 96 bits of hashes.
 
     Exact copies of a whole text need no search: all words go if there are
     enough for one window.
     """
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), text.alias("text"))
+    rows = _by_id(docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), text.alias("text")))
     texts = rows.select("id", F.sha2("text", 256).alias("content"))
     firsts = stored(texts.groupBy("content").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "copied")
     copies = stored(
         texts.join(firsts, "content").where("id > first").select("id", F.lit(b"").alias("gone")).distinct(), "copies"
     )
-    originals = _joined(rows, copies, "gone", "left").where("gone is null").select("id", "text")
+    originals = _joined(rows, copies, "left_anti")
     gone = stored(repeated_windows(originals, window, first_length).union(copies), "gone")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,5 +197,5 @@ def remove_repeats(
                 ["id", "kept", "n_words", "n_removed"],
             )
 
-    done = _joined(rows, gone, "gone", "left").mapInArrow(cut, "id long, kept binary, n_words long, n_removed long")
+    done = _joined(rows, gone, "left").mapInArrow(cut, "id long, kept binary, n_words long, n_removed long")
     return done.select(F.nullif("id", F.lit(NO_ID)).alias(id_col), F.col("kept").cast("string").alias("kept"), "n_words", "n_removed")

@@ -225,6 +225,18 @@ def test_repeats_equal_brute_force(spark):
     assert repeats.remove_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_long_words_with_swapped_halves_differ(spark):
+    left, right = "ab" * 2048, "cd" * 2048
+    texts = [(1, f"{left}{right} {prose(1, 19)}"), (2, f"{right}{left} {prose(1, 19)}"), (3, f" {left}{right}\t{prose(1, 19)} end")]
+    found = repeats.remove_repeats(documents(spark, texts))
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {1: 0, 2: 0, 3: 20}
+
+
+def test_texts_stay_in_place_when_repeats_are_removed(spark):
+    plan = repeats.remove_repeats(documents(spark, ODD))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+
+
 def test_archive_round_trip(spark, scratch_dir):
     import base64
 
