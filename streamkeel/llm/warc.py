@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CRLF = "\r\n"
+#: Says of a revisit record that its payload's digest equals that of the record it refers to.
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def base32(hex_digits: Column) -> Column:
@@ -72,7 +74,7 @@ def write_archive(
         F.lit(f"{CRLF}WARC-Record-ID: <urn:uuid:"), _uuid(F.col("page_id")),
         F.lit(f">{CRLF}WARC-Date: {captured_at}{CRLF}WARC-Target-URI: "), target,
         F.lit(f"{CRLF}WARC-Payload-Digest: sha1:"), F.col("digest"),
-        F.when(revisit, F.concat(F.lit(f"{CRLF}WARC-Refers-To: <urn:uuid:"), _uuid(F.col("first_id")), F.lit(">")))
+        F.when(revisit, F.concat(F.lit(f"{CRLF}WARC-Profile: {PROFILE}{CRLF}WARC-Refers-To: <urn:uuid:"), _uuid(F.col("first_id")), F.lit(">")))
         .otherwise(""),
         F.lit(f"{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
         F.when(revisit, F.lit(0)).otherwise(F.col("size")).cast("string"),

@@ -251,6 +251,8 @@ def test_archive_round_trip(spark, scratch_dir):
         assert found[i].payload_digest == base64.b32encode(hashlib.sha1(body).digest()).decode()
     assert {i: r.refers_to for i, r in found.items()} == {1: None, 2: None, 3: 1, 4: 2, 5: None}
     assert found[3].record_type == "revisit" and "\r\nX:" not in found[3].header
+    profile = "\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n"
+    assert {i for i, r in found.items() if profile in r.header} == {3, 4}
     warc.export_warc(records.coalesce(1).where("page_id = 5"), f"{scratch_dir}/warc")
     (name,) = [n for n in os.listdir(f"{scratch_dir}/warc") if n.startswith("part-")]
     with open(f"{scratch_dir}/warc/{name}", "rb") as file:
