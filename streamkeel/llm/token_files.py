@@ -3,10 +3,11 @@
 A file holds the documents of one range of ids, in ascending order.  Names sort
 in that order too.  Layout:
 
-``TOKENS01``; unsigned 64-bit big-endian: documents, documents without an id
-(they come first), token ids, bytes per token id (2 or 4); then, little-endian,
-the document ids as signed 64-bit integers, the ends of the documents as an
-Elias-Fano sequence, and the token ids.  Spark's text writer adds a line break, which readers ignore.
+``TOKENS02``; 64-bit big-endian: documents, documents without an id (they come
+first), token ids, bytes per token id (2 or 4), the smallest document id; then
+two Elias-Fano sequences, the document ids less the smallest and the ends of
+the documents; then the token ids, little-endian.  Spark's text writer adds a
+line break, which readers ignore.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import string
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-MAGIC = b"TOKENS01"
-HEAD = ">8s4Q"
+MAGIC = b"TOKENS02"
+HEAD = ">8s4Qq"
 HEAD_BYTES = struct.calcsize(HEAD)
 FILE_IDS = 1 << 24
+FILE_DOCS = 1 << 20
 KNOWN_WORDS = 1 << 19
 WORDS_AT_ONCE = 256
 #: All ASCII punctuation but the apostrophe, which can belong to a word.
@@ -49,12 +51,15 @@ class EliasFano:
 
     @classmethod
     def encode(cls, values: np.ndarray) -> EliasFano:
+        values = values.astype(np.uint64)
         n, top = len(values), int(values[-1]) if len(values) else 0
         low_bits = max(0, (top // max(1, n)).bit_length() - 1)
-        low = (values[:, None] >> np.arange(low_bits)) & 1
+        low = np.empty((n, low_bits), np.uint8)
+        for bit in range(low_bits):
+            low[:, bit] = values >> np.uint64(bit) & np.uint64(1)
         high = np.zeros((top >> low_bits) + n + 1, np.uint8)
-        high[(values >> low_bits) + np.arange(n)] = 1
-        return cls(n, low_bits, np.packbits(low.astype(np.uint8)).tobytes(), np.packbits(high).tobytes())
+        high[(values >> np.uint64(low_bits)).astype(np.int64) + np.arange(n)] = 1
+        return cls(n, low_bits, np.packbits(low).tobytes(), np.packbits(high).tobytes())
 
     def select(self, i: int) -> int:
         """The i-th number."""
@@ -63,14 +68,17 @@ class EliasFano:
         one = 512 * block + int(np.flatnonzero(bits)[i - int(self.before[block])])
         first = i * self.low_bits
         bits = np.unpackbits(np.frombuffer(self.low[first // 8 : (first + self.low_bits) // 8 + 1], np.uint8))
-        low = bits[first % 8 : first % 8 + self.low_bits]
-        return (one - i << self.low_bits) + int((low.astype(np.int64) << np.arange(self.low_bits)).sum())
+        low = np.packbits(bits[first % 8 : first % 8 + self.low_bits], bitorder="little")
+        return (one - i << self.low_bits) + int.from_bytes(low.tobytes(), "little")
 
     def values(self) -> np.ndarray:
         """All numbers."""
         ones = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, np.uint8)))
         low = np.unpackbits(np.frombuffer(self.low, np.uint8), count=self.n * self.low_bits).reshape(self.n, self.low_bits)
-        return (ones - np.arange(self.n) << self.low_bits) + (low.astype(np.int64) << np.arange(self.low_bits)).sum(axis=1)
+        found = (ones - np.arange(self.n)).astype(np.uint64) << np.uint64(self.low_bits)
+        for bit in range(self.low_bits):
+            found |= low[:, bit].astype(np.uint64) << np.uint64(bit)
+        return found
 
     def to_bytes(self) -> bytes:
         return struct.pack("<4Q", self.n, self.low_bits, len(self.low), len(self.high)) + self.low + self.high
@@ -84,21 +92,25 @@ class EliasFano:
 
 
 def pack_file(doc_ids: list[int | None], tokens: list[bytes], id_bytes: int) -> bytes:
-    """One file of the documents' token ids, given as integers of ``id_bytes`` bytes."""
+    """One file of the documents' token ids, given as integers of ``id_bytes`` bytes; ``doc_ids`` rise, nulls first."""
     ends = np.array(list(accumulate(len(t) // id_bytes for t in tokens)), np.int64)
-    head = struct.pack(HEAD, MAGIC, len(doc_ids), doc_ids.count(None), int(ends[-1]) if len(ends) else 0, id_bytes)
-    numbers = np.array([i or 0 for i in doc_ids], "<i8").tobytes()
-    return b"".join([head, numbers, EliasFano.encode(ends).to_bytes(), *tokens])
+    missing = doc_ids.count(None)
+    numbers = np.array(doc_ids[missing:], np.int64)
+    least = int(numbers[0]) if len(numbers) else 0
+    head = struct.pack(HEAD, MAGIC, len(doc_ids), missing, int(ends[-1]) if len(ends) else 0, id_bytes, least)
+    above = numbers.view(np.uint64) - np.int64(least).view(np.uint64)
+    return b"".join([head, EliasFano.encode(above).to_bytes(), EliasFano.encode(ends).to_bytes(), *tokens])
 
 
-def unpack_file(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
+def unpack_file(data: bytes) -> tuple[list[int | None], EliasFano, np.ndarray]:
     """Document ids, the documents' ends, and all token ids of one file."""
-    magic, docs, missing, ids, id_bytes = struct.unpack_from(HEAD, data)
+    magic, _, missing, ids, id_bytes, least = struct.unpack_from(HEAD, data)
     if magic != MAGIC:
         raise ValueError("not a token file")
-    doc_ids = np.frombuffer(data, "<i8", docs, HEAD_BYTES).tolist()
-    ends, at = EliasFano.from_bytes(data, HEAD_BYTES + 8 * docs)
-    return [None] * missing + doc_ids[missing:], ends.values(), np.frombuffer(data, f"<u{id_bytes}", ids, at)
+    above, at = EliasFano.from_bytes(data, HEAD_BYTES)
+    ends, at = EliasFano.from_bytes(data, at)
+    doc_ids = (above.values() + np.int64(least).view(np.uint64)).view(np.int64)
+    return [None] * missing + doc_ids.tolist(), ends, np.frombuffer(data, f"<u{id_bytes}", ids, at)
 
 
 class WordEncoder:
@@ -180,7 +192,8 @@ def write_token_files(
 
     The tokenizer must fit :func:`check_tokenizer`.  ``folder`` must not exist yet.  Null texts count as empty: they have the
     end id alone.  Rows without an id come first; the order among rows of equal
-    id is open.  Files hold about ``FILE_IDS`` ids, or one longer document.
+    id is open.  Files hold about ``FILE_IDS`` ids, or one longer
+    document, and at most ``FILE_DOCS`` documents.
     """
     check_tokenizer(tokenizer_json)
     top = max([end_id, *json.loads(tokenizer_json)["model"]["vocab"].values()])
@@ -197,7 +210,7 @@ def write_token_files(
                     doc_ids.append(i)
                     tokens.append(ids + end)
                     size += len(tokens[-1])
-                    if size >= FILE_IDS * id_bytes:
+                    if size >= FILE_IDS * id_bytes or len(doc_ids) == FILE_DOCS:
                         yield pa.RecordBatch.from_arrays([pa.array([pack_file(doc_ids, tokens, id_bytes)])], ["file"])
                         doc_ids, tokens, size = [], [], 0
         if doc_ids:
@@ -220,10 +233,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             for path, content in zip(batch["path"], batch["content"]):
                 data = content.as_py()
                 doc_ids, ends, ids = unpack_file(data)
-                starts = np.r_[0, ends[:-1]]
-                crc = [zlib.crc32(ids[s:e].astype("<u4").tobytes()) for s, e in zip(starts.tolist(), ends.tolist())]
+                bounds = np.array([0, *map(ends.select, range(ends.n))])
+                starts = bounds[:-1]
+                crc = [zlib.crc32(ids[s:e].astype("<u4").tobytes()) for s, e in pairwise(bounds.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(path, len(crc)), pa.array(doc_ids, pa.int64()), pa.array(starts), pa.array(ends - starts), pa.array(crc, pa.int64())],
+                    [pa.repeat(path, len(crc)), pa.array(doc_ids, pa.int64()), pa.array(starts), pa.array(np.diff(bounds)), pa.array(crc, pa.int64())],
                     ["path", "doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 

@@ -150,13 +150,21 @@ def test_byte_bpe_equals_whole_text_encoding(spark):
 
 
 def test_elias_fano_keeps_every_number():
-    for values in ([], [0], [5, 5, 5], [0, 1, 2, 1 << 20], np.cumsum(np.random.default_rng(2).integers(0, 900, 5000))):
-        values = np.array(values, np.int64)
+    for values in ([], [0], [5, 5, 5], [0, 1, 2, 1 << 20], [0, 3, 2**64 - 1], np.cumsum(np.random.default_rng(2).integers(0, 900, 5000))):
+        values = np.array(values, np.uint64)
         coded, _ = token_files.EliasFano.from_bytes(token_files.EliasFano.encode(values).to_bytes(), 0)
         assert coded.values().tolist() == values.tolist()
         assert [coded.select(i) for i in range(0, len(values), 7)] == values[::7].tolist()
 
 
+def test_token_files_keep_document_ids_in_few_bits():
+    for doc_ids in ([None, None, -(2**63), -1, 0, 0, 2**63 - 1], [None], []):
+        found, ends, ids = token_files.unpack_file(token_files.pack_file(doc_ids, [b"\7\0\1\0"] * len(doc_ids), 2))
+        assert found == doc_ids and ids.tolist() == [7, 1] * len(doc_ids)
+        assert [ends.select(i) for i in range(ends.n)] == list(range(2, 2 * len(doc_ids) + 1, 2))
+    assert len(token_files.pack_file(list(range(10**12, 10**12 + 80_000, 8)), [b"\1\0"] * 10_000, 2)) < 20_000 + 10_000
+
+
 def test_token_files_round_trip(spark, scratch_dir):
     from tokenizers import Tokenizer
 
