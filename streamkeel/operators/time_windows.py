@@ -9,6 +9,8 @@ key in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,33 +75,34 @@ def event_windows_first_min(
 ) -> DataFrame:
     """Per key and event-time window of epoch seconds ``[start, start + size)``: first-arrived ts, minimum, count.
 
-    Windows start at multiples of ``slide_seconds`` (default: tumbling).  Each
-    row is exploded into the starts of the windows holding it and the result
-    is a grouped aggregate on (key, start), computed on integers; only the
-    output bounds become timestamps, so every row counts even when its clock
-    is corrupt (its bounds are then null).
+    Windows start at multiples of ``slide_seconds`` (default: tumbling).  The
+    windows that overlap one another are grouped apart, each in a pass of its own
+    over ``df``, so a task that combines rows never holds more groups than it
+    reads rows.  Starts are computed on integers; only the output bounds become
+    timestamps, so every row counts even when its clock is corrupt (its bounds
+    are then null).
     """
     slide = slide_seconds or size_seconds
-    last = window_start(ts, slide)
-    known = df.where(F.col(ts).isNotNull()).withColumn("_start", last)
-    steps = range(0, size_seconds, slide)
-    if len(steps) > 1:
-        starts = F.array(*[F.try_subtract(F.col("_start"), F.lit(step)) for step in steps])
-        known = known.withColumn("_start", F.explode(starts))
-    exploded = known.select(key, order, ts, temperature, "_start")
-    if size_seconds % slide:
-        exploded = exploded.where(F.coalesce(F.try_subtract(F.col(ts), F.col("_start")) < size_seconds, F.lit(True)))
-    return (
-        exploded.groupBy(key, "_start")
-        .agg(F.min_by(ts, order).alias(ts), nan_aware_min(temperature).alias(temperature), F.count(F.lit(1)).alias("cnt"))
-        .select(
-            key,
-            seconds_to_timestamp("_start").alias("window_start"),
-            seconds_to_timestamp(F.try_add(F.col("_start"), F.lit(size_seconds))).alias("window_end"),
-            ts,
-            temperature,
-            "cnt",
+    overlapping = -(-size_seconds // slide)
+    every = overlapping * slide
+    known = df.where(F.col(ts).isNotNull())
+
+    def disjoint_windows(first: int) -> DataFrame:
+        """The windows that start at ``first`` seconds and at every ``every`` seconds before and after."""
+        since_start = F.pmod(F.pmod(ts, F.lit(every)) - F.lit(first), F.lit(every))
+        return (
+            known.where(since_start < size_seconds)
+            .groupBy(key, F.try_subtract(F.col(ts), since_start).alias("_start"))
+            .agg(F.min_by(ts, order).alias(ts), nan_aware_min(temperature).alias(temperature), F.count(F.lit(1)).alias("cnt"))
         )
+
+    return reduce(DataFrame.unionAll, map(disjoint_windows, range(0, every, slide))).select(
+        key,
+        seconds_to_timestamp("_start").alias("window_start"),
+        seconds_to_timestamp(F.try_add(F.col("_start"), F.lit(size_seconds))).alias("window_end"),
+        ts,
+        temperature,
+        "cnt",
     )
 
 
