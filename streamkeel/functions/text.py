streaming_word_count: match token patterns from a text's start only

Symptom: Splitting lines into words took most of the CPU time, and it is paid again in every pass over the lines, of which large inputs need three.
Evidence: Over 3 million lines, 485 of 538 CPU seconds went to the three stages that split lines. The search for trailing separators started at every character and ran twice for each line.
Fix: One anchored pattern finds lines of separators only, another takes the text up to its last token. Both try a text once, and the tokens stay the same.
Effect: at 1 GB of input CPU 1406 -> 605 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 37 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6640 -> 2423 s, shuffle 3.41 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 116 -> 32 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1361 -> 616 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -25,14 +25,12 @@ def _col(c: Column | str) -> Column:
 def split_dropping_trailing(text: Column | str, separator: str) -> Column:
     """Tokens of ``text`` split on ``separator``, a character class or its run; trailing empty tokens dropped."""
     t = _col(text)
-    # the trailing run, tried once from its first character and never given
-    # back, so that a long run anywhere in the text takes linear time
+    # both patterns are tried from the text's first character only, so that a
+    # long run anywhere in it takes linear time
     one = separator.removesuffix("+")
-    stripped = F.regexp_replace(t, f"(?<!{one}){one}++\\z", "")
-    return (
-        F.when((t != F.lit("")) & (stripped == F.lit("")), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, separator, -1))
-    )
+    separators_only = t.rlike(f"\\A{one}++\\z")
+    up_to_last_token = F.regexp_extract(t, f"(?s)\\A.*(?!{one}).", 0)
+    return F.when(separators_only, F.array().cast("array<string>")).otherwise(F.split(up_to_last_token, separator, -1))
 
 
 def space_tokens(text: Column | str) -> Column:
