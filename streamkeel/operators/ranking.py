file_keywords: count each file's words once for counts and spread

Symptom: The words of all files were split, counted and shuffled twice: once for the counts in each file, once for the number of files that contain a word.
Evidence: The plan had two equal counting stages whose shuffles differed in one unused column, so Spark could not share them. Over 3 million lines they wrote 202 and 233 MB of the 773 MB shuffled.
Fix: The number of files is now counted over the same column that the scores use, so both read one shuffle. The join is unchanged: it still goes by word, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1078 -> 351 s, shuffle 0.96 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.12 GB, longest task 41 -> 11 s, peak JVM execution memory of a task 201 -> 235 MB; at 6 GB of input CPU 5383 -> 1282 s, shuffle 5.52 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 0.74 GB, longest task 122 -> 28 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 899 -> 406 s, shuffle 0.96 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.12 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 201 -> 235 MB.

@@ -30,7 +30,8 @@ def keywords(df: DataFrame, group: str = "file", text: str = "value", k: int = 1
     """
     words = tokenize(df, text, "nonword", keep=(group,)).where("word <> ''").select(group, F.lower("word").alias("word"))
     counts = words.groupBy(group, "word").agg(F.count(F.lit(1)).alias("cnt"))
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    # reads cnt as the join does, so that both use one shuffle of the counts
+    spread = counts.groupBy("word").agg(F.count_if(F.col("cnt") > 0).alias("files"))
     everything = df.select(group).distinct().agg(F.count(F.lit(1)).alias("_all"))  # one row
     score = F.round(F.col("cnt") * F.log(F.col("_all") / F.col("files")), 6)
     scored = counts.join(spread, "word").crossJoin(F.broadcast(everything)).withColumn("score", score)

@@ -55,6 +55,19 @@ def test_top_words_rank_ties_by_word_and_cut_rows_before_the_exchange(spark):
         ("f", 1, "b", 2, 1, 2.197225), ("f", 2, "c", 1, 1, 1.098612), ("h", 1, "a", 2, 2, 0.81093)]
 
 
+def test_keywords_split_and_exchange_the_words_once(spark):
+    lines = spark.createDataFrame([("f", "b a b"), ("f", None), (None, "a c"), ("g", ""), ("g", "A"), ("g", "A")], "file string, value string")
+    found = ranking.keywords(lines, k=2)
+    # the null file and lines that come twice count; 'a' is in all three files
+    assert rows(found, F.asc_nulls_first("file"), "rank") == [
+        (None, 1, "c", 1, 1, 1.098612), (None, 2, "a", 1, 3, 0.0),
+        ("f", 1, "b", 2, 1, 2.197225), ("f", 2, "a", 1, 3, 0.0), ("g", 1, "a", 2, 3, 0.0),
+    ]
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Generate explode") == 1 and "ReusedExchange" in plan, plan
+
+
 def test_a_history_leaves_out_what_changes_nothing(spark):
     spark.conf.set("streamkeel.scan.rowsPerRange", "2")
     try:
