@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegralType, StringType
 
 from ..functions.predicates import DEFAULT_THRESHOLD, above
 
@@ -62,11 +62,12 @@ def dedup_first(df: DataFrame, keys: tuple[str, ...] = ("id", "ts", "temperature
     """Keep, from each group of rows agreeing on ``keys``, the row first in ``order``, all columns unchanged.
 
     Null equals null and NaN equals NaN.  ``order`` must be unique within a
-    group.  Text keys are taken from the group and each other column from its
-    first row, so that fixed-width columns need no sort to aggregate.
+    group.  Keys of text and whole numbers are the same in all its rows and are
+    taken from the group.  Each other column comes from its first row, even a
+    floating-point key, since 0.0 and -0.0 agree.
     """
     names = {k: f"_k{i}" for i, k in enumerate(keys)}
-    texts = {k for k in keys if df.schema[k].dataType == StringType()}
-    firsts = [F.min_by(c, order).alias(c) for c in df.columns if c not in texts and c != order]
+    same = {k for k in keys if df.schema[k].dataType == StringType() or isinstance(df.schema[k].dataType, IntegralType)}
+    firsts = [F.min_by(c, order).alias(c) for c in df.columns if c not in same and c != order]
     found = df.groupBy(*[F.col(k).alias(n) for k, n in names.items()]).agg(F.min(order).alias(order), *firsts)
-    return found.select(*[F.col(names[c]).alias(c) if c in texts else F.col(c) for c in df.columns])
+    return found.select(*[F.col(names[c]).alias(c) if c in same else F.col(c) for c in df.columns])

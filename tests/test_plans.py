@@ -93,3 +93,16 @@ def test_deduplication_hashes_rows_instead_of_sorting_them(spark, data_root):
 
     plan = plan_text(dedup_readings(spark, os.path.join(data_root, "sf0.001")))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_deduplication_carries_no_copy_of_whole_number_keys(spark):
+    from streamkeel.operators.aggregates import dedup_first
+
+    nan = float("nan")
+    data = [(7, "a", 1, 0.0, 70), (3, "a", 1, -0.0, 30), (4, None, None, None, 40), (5, None, None, None, 50), (6, "a", None, nan, 60), (8, "a", None, nan, 80), (9, "", 1, 0.0, None)]
+    found = dedup_first(spark.createDataFrame(data, "seq long, id string, ts long, temperature double, received_at long"))
+    assert [str(tuple(r)) for r in found.orderBy("seq").collect()] == [
+        "(3, 'a', 1, -0.0, 30)", "(4, None, None, None, 40)", "(6, 'a', None, nan, 60)", "(9, '', 1, 0.0, None)",
+    ]
+    plan = plan_text(found)
+    assert "min_by(received_at" in plan and "min_by(ts" not in plan, plan
