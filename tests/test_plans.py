@@ -39,6 +39,24 @@ def test_split_scans_avoid_single_partition(spark, data_root, name):
             assert "HashAggregate(keys=[_range" in lines[i + 1], "\n".join(lines[i : i + 3])
 
 
+def test_running_word_count_carries_totals_past_empty_and_null_lines(spark):
+    from streamkeel.operators.words import running_word_count
+
+    lines = [(i, text) for i, text in enumerate(["a b a", "", None, "--", "a", "", "b a", " a", "a a a a a a a a", "b"])] + [(None, "a b")]
+    spark.conf.set("streamkeel.scan.rowsPerRange", "2")
+    try:
+        found = running_word_count(spark.createDataFrame(lines, "line_no long, value string"))
+        got = [tuple(r) for r in found.orderBy("line_no", "pos").collect()]
+    finally:
+        spark.conf.unset("streamkeel.scan.rowsPerRange")
+    so_far, want = {}, []
+    tokens = [(None, "a b"), (0, "a b a"), (1, ""), (4, "a"), (5, ""), (6, "b a"), (7, " a"), (8, "a a a a a a a a"), (9, "b")]
+    for line_no, pos, word in [(n, i, w) for n, text in tokens for i, w in enumerate(text.split(" "), 1)]:
+        so_far[word] = so_far.get(word, 0) + 1
+        want.append((line_no, pos, word, so_far[word]))
+    assert got == want
+
+
 def test_sensor_filter_reaches_scan(spark, data_root):
     plan = plan_text(jobs()["sql_select_where"](spark, os.path.join(data_root, "sf0.001")))
     assert "EqualTo(id,sensor_1)" in plan
